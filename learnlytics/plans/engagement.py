@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from learnlytics.operators import coviewing as C
 from learnlytics.operators import engagement as E
+from learnlytics.operators import models as M
 from learnlytics.sources.sinks import materialize
 from learnlytics.sources.tables import read_table
 
@@ -108,6 +110,40 @@ def chapter_view_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return E.chapter_view_counts(_views(spark, data_dir))
 
 
+def course_coviewing_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Course pairs with the number of viewers who watched both."""
+    return C.coviewing_pairs(C.course_viewers(_views(spark, data_dir), _chapters(spark, data_dir)))
+
+
+def course_coview_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weighted PageRank of every viewed course in the co-viewing graph."""
+    viewers = C.course_viewers(_views(spark, data_dir), _chapters(spark, data_dir)).persist()
+    vertices = viewers.select("course_id").distinct()
+    ranks = C.weighted_pagerank(vertices, C.coviewing_pairs(viewers))
+    return materialize(spark, ranks, "course_coview_rank")
+
+
+def approx_course_viewers(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
+    """Approximate distinct known viewers per course (HyperLogLog++ sketches)."""
+    attached = E.views_with_course(
+        E.known_viewer_views(_views(spark, data_dir)).select("user_id", "chapter_id"),
+        _chapters(spark, data_dir))
+    return attached.groupBy("course_id").agg(
+        F.approx_count_distinct("user_id", rsd).alias("approx_viewers"))
+
+
+def course_recommendations(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Up to ``k`` courses each viewer has not started, scored by implicit-feedback ALS."""
+    progress = E.user_course_progress(_views(spark, data_dir), _chapters(spark, data_dir))
+    return M.course_recommendations(progress, k=k)
+
+
+def course_completion_predictor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Completion probability of every (course, user) from the user's first three views."""
+    features = M.first_view_features(_views(spark, data_dir), _chapters(spark, data_dir))
+    return M.completion_predictor(features)
+
+
 # Per-user progress in SQL; the points use strict bands on a truncated percentage.
 USER_COURSE_PROGRESS_SQL = """
 WITH pairs AS (
@@ -203,3 +239,13 @@ CHAPTER_VIEW_COUNTS_SQL = """
 SELECT chapter_id, count(*) AS views, count(DISTINCT user_id) AS viewers
 FROM chapter_views GROUP BY chapter_id
 """
+
+COURSE_COVIEWING_PAIRS_SQL = """
+WITH uc AS (
+  SELECT DISTINCT v.user_id, c.course_id
+  FROM chapter_views v JOIN chapters c ON v.chapter_id = c.chapter_id
+  WHERE v.user_id IS NOT NULL)
+SELECT a.course_id AS course_a, b.course_id AS course_b, count(*) AS shared_viewers
+FROM uc a JOIN uc b ON a.user_id = b.user_id AND a.course_id < b.course_id
+GROUP BY 1, 2
+"""

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from learnlytics.operators import keywords as K
+from learnlytics.operators import models as M
 from learnlytics.sources.sinks import materialize
 from learnlytics.sources.tables import read_table
 
@@ -80,6 +81,16 @@ def top_keywords_by_language(spark: SparkSession, data_dir: str, k: int = 10) ->
     return K.top_words_per_group(K.word_counts(words, ["lang"]), ["lang"], k)
 
 
+def subtitle_course_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out caption lines with the course a naive Bayes model predicts for them."""
+    captions = K.caption_lines(_lines(spark, data_dir))
+    tokens = K.tokenize(captions, ("track_id", "line_no", "course_id")).drop("position")
+    words = K.drop_noise_tokens(tokens)
+    per_line = words.groupBy("track_id", "line_no", "course_id").agg(
+        F.collect_list("word").alias("words"))
+    return M.caption_classifier(per_line)
+
+
 _CLEAN = "regexp_replace(line, '\\r$', '')"
 _SPLIT = (f"CASE WHEN {_CLEAN} <> '' AND rtrim({_CLEAN}, ' ') = '' THEN []::VARCHAR[] "
           f"ELSE string_split(rtrim({_CLEAN}, ' '), ' ') END")
