@@ -144,3 +144,16 @@ def catalogue_gaps(chapters: DataFrame, titles: DataFrame) -> DataFrame:
             .select("course_id",
                     F.when(F.col("_t").isNull(), F.lit("untitled"))
                     .otherwise(F.lit("no_chapters")).alias("gap")))
+
+
+def split_valid_views(views: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(valid, invalid) views: valid rows have a viewer and a well-formed real view time.
+
+    Valid rows become (user_id, chapter_id, viewed_at) with the time read as UTC; invalid
+    rows are returned unchanged. Every input row is in exactly one of the two.
+    """
+    tagged = views.withColumn("_viewed_at", view_time("date_and_time"))
+    ok = F.col("user_id").isNotNull() & F.col("_viewed_at").isNotNull()
+    valid = tagged.where(ok).select("user_id", "chapter_id", F.col("_viewed_at").alias("viewed_at"))
+    invalid = tagged.where(~ok | ok.isNull()).drop("_viewed_at")
+    return valid, invalid

@@ -102,19 +102,45 @@ def invalid_rows(exams: DataFrame) -> DataFrame:
             .select(*EXAM_COLUMNS, "reason"))
 
 
-def score_quantiles(exams: DataFrame, accuracy: int = 10_000) -> DataFrame:
-    """Per non-NULL subject: counted scores, approximate median and 90th percentile.
-
-    ``percentile_approx`` keeps a bounded sketch per subject and merges sketches across
-    tasks, so a large subject never gathers its scores in one place.
+def score_quantiles(exams: DataFrame, accuracy: int = 10_000,
+                    targets: Sequence[float] = (0.5, 0.9)) -> DataFrame:
+    """Per non-NULL subject: counted scores and approximate quantiles ``p50``, ``p90``.
+
+    Pass 1 keeps a bounded ``percentile_approx`` sketch per subject (merged across
+    tasks) and reads a few candidate values around each target from it. Pass 2 counts,
+    per subject, the scores at or below each candidate, and keeps the candidate whose
+    rank is closest to ``target x n``. Scores repeat a lot, and the smallest value
+    reaching a rank can sit many ranks past the target while the value below it is
+    close; the second pass sees that.
     """
     scored = (exams.where(F.col("subject").isNotNull())
               .withColumn("_score", counted_score("score"))
-              .where(F.col("_score").isNotNull()))
-    q = F.percentile_approx("_score", [0.5, 0.9], accuracy)
-    return (scored.groupBy("subject")
-            .agg(F.count(F.lit(1)).alias("scored"), q.alias("_q"))
-            .select("subject", "scored", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90")))
+              .where(F.col("_score").isNotNull())
+              .select("subject", "_score"))
+    offsets = (-0.0099, -0.005, 0.0, 0.005)
+    probes = [min(max(q + d, 0.0), 1.0) for q in targets for d in offsets]
+    sketch = (scored.groupBy("subject")
+              .agg(F.count(F.lit(1)).alias("scored"),
+                   F.percentile_approx("_score", probes, accuracy).alias("_c")))
+    # One sketch row per subject; adaptive execution broadcasts it once its size is known.
+    ranks = scored.join(sketch, "subject").groupBy("subject", "scored", "_c").agg(
+        *[F.sum(F.when(F.col("_score") <= F.col("_c")[i], 1).otherwise(0)).alias(f"_r{i}")
+          for i in range(len(probes))])
+    columns = []
+    for t, q in enumerate(targets):
+        best_value, best_gap = None, None
+        for j in range(len(offsets)):
+            i = t * len(offsets) + j
+            gap = F.abs(F.col(f"_r{i}") - F.lit(q) * F.col("scored"))
+            value = F.col("_c")[i]
+            if best_value is None:
+                best_value, best_gap = value, gap
+            else:
+                better = gap < best_gap
+                best_value = F.when(better, value).otherwise(best_value)
+                best_gap = F.when(better, gap).otherwise(best_gap)
+        columns.append(best_value.alias(f"p{int(round(q * 100))}"))
+    return ranks.select("subject", "scored", *columns)
 
 
 def student_summary(exams: DataFrame) -> DataFrame:

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from learnlytics.operators import coviewing as C
 from learnlytics.operators import engagement as E
 from learnlytics.operators import models as M
-from learnlytics.sources.sinks import materialize
+from learnlytics.session import new_run_path
+from learnlytics.sources.sinks import materialize, write_result
 from learnlytics.sources.tables import read_table
 
 
@@ -144,6 +145,19 @@ def course_completion_predictor(spark: SparkSession, data_dir: str) -> DataFrame
     return M.completion_predictor(features)
 
 
+def ingest_chapter_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed views of known users with readable times; other rows go to a quarantine table.
+
+    Both tables are written below one run folder (``views`` and ``quarantine``); the
+    typed views table is returned.
+    """
+    root = new_run_path(spark, "ingest_chapter_views")
+    valid, invalid = E.split_valid_views(_views(spark, data_dir))
+    write_result(invalid, f"{root}/quarantine")
+    write_result(valid, f"{root}/views")
+    return spark.read.schema(valid.schema).parquet(f"{root}/views")
+
+
 # Per-user progress in SQL; the points use strict bands on a truncated percentage.
 USER_COURSE_PROGRESS_SQL = """
 WITH pairs AS (
@@ -249,3 +263,11 @@ SELECT a.course_id AS course_a, b.course_id AS course_b, count(*) AS shared_view
 FROM uc a JOIN uc b ON a.user_id = b.user_id AND a.course_id < b.course_id
 GROUP BY 1, 2
 """
+
+INGEST_CHAPTER_VIEWS_SQL = """
+SELECT user_id, chapter_id, strptime(date_and_time, '%Y-%m-%d %H:%M:%S') AS viewed_at
+FROM chapter_views
+WHERE user_id IS NOT NULL
+  AND regexp_full_match(date_and_time, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+  AND try_strptime(date_and_time, '%Y-%m-%d %H:%M:%S') IS NOT NULL
+"""
