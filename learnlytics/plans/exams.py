@@ -115,16 +115,16 @@ FROM (SELECT subject, year, {_SCORE} AS s FROM exam_results) GROUP BY subject, y
 """
 
 EXAM_PASS_RATES_SQL = f"""
-SELECT subject, year, count(p) AS graded, CAST(count_if(p) AS BIGINT) AS passed,
-       CASE WHEN count(p) > 0 THEN count_if(p) / count(p) END AS pass_rate
+SELECT subject, year, count(p) AS graded, count(CASE WHEN p THEN 1 END) AS passed,
+       CASE WHEN count(p) > 0 THEN count(CASE WHEN p THEN 1 END) / count(p) END AS pass_rate
 FROM (SELECT subject, year, {_PASSED} AS p FROM exam_results
       WHERE subject IS NOT NULL AND year IS NOT NULL)
 GROUP BY subject, year
 """
 
 EXAM_CENTER_PASS_RATES_SQL = f"""
-SELECT exam_center_id, count(p) AS graded, CAST(count_if(p) AS BIGINT) AS passed,
-       CASE WHEN count(p) > 0 THEN count_if(p) / count(p) END AS pass_rate
+SELECT exam_center_id, count(p) AS graded, count(CASE WHEN p THEN 1 END) AS passed,
+       CASE WHEN count(p) > 0 THEN count(CASE WHEN p THEN 1 END) / count(p) END AS pass_rate
 FROM (SELECT exam_center_id, {_PASSED} AS p FROM exam_results WHERE exam_center_id IS NOT NULL)
 GROUP BY exam_center_id
 """
@@ -145,6 +145,6 @@ SELECT * FROM (
 """
 
 STUDENT_EXAM_SUMMARY_SQL = f"""
-SELECT student_id, count(*) AS exams, CAST(count_if(p) AS BIGINT) AS passed, avg(s) AS score_average
+SELECT student_id, count(*) AS exams, count(CASE WHEN p THEN 1 END) AS passed, avg(s) AS score_average
 FROM (SELECT student_id, {_PASSED} AS p, {_SCORE} AS s FROM exam_results) GROUP BY student_id
 """
