@@ -41,20 +41,50 @@ def extract_level(line: str | Column, sep: str = ",") -> Column:
     return F.substring_index(_col(line), sep, 1)
 
 
+def _log_time_fields(c: Column) -> list[Column]:
+    """Year, month, day, hour, minute, second of text in the accepted layout.
+
+    Only string slicing (no regular expressions): the layout is checked separately with
+    one ``rlike``. The time is always the last eight characters before an optional 'Z'.
+    """
+    no_zone = F.when(c.endswith("Z"), c.substr(F.lit(1), F.length(c) - 1)).otherwise(c)
+    year = F.substring_index(no_zone, "-", 1)
+    month = F.substring_index(F.substring_index(no_zone, "-", 2), "-", -1)
+    day_and_time = F.substring_index(no_zone, "-", -1)
+    day = day_and_time.substr(F.lit(1), F.length(day_and_time) - 9)
+    clock = F.substring(no_zone, -8, 8)
+    return [year.try_cast("int"), month.try_cast("int"), day.try_cast("int"),
+            F.substring(clock, 1, 2).try_cast("int"), F.substring(clock, 4, 2).try_cast("int"),
+            F.substring(clock, 7, 2).try_cast("int")]
+
+
+def is_readable_log_time(text: str | Column) -> Column:
+    """True when the text is a real date and time in one of the accepted layouts."""
+    c = _col(text)
+    y, mo, d, h, mi, s = _log_time_fields(c)
+    ts = F.try_make_timestamp(y, mo, d, h, mi, s, F.lit("UTC"))
+    return F.coalesce(c.rlike(LOG_DATETIME_PATTERN) & (s < 60) & ts.isNotNull(), F.lit(False))
+
+
+def log_time_field(text: str | Column, field: str) -> Column:
+    """``year``, ``month``, ``day`` or ``hour`` as written; meaningful for readable times.
+
+    Cheap (one split), so filter with ``is_readable_log_time`` first and extract after.
+    """
+    index = {"year": 0, "month": 1, "day": 2, "hour": 3}[field]
+    return _log_time_fields(_col(text))[index]
+
+
 def parse_log_datetime(text: str | Column) -> Column:
     """Struct ``(year, month, day, hour, ts)`` of a readable log time, else NULL.
 
     ``ts`` is the written wall-clock time read as UTC.
     """
     c = _col(text)
-    parts = F.split(c, "[-T :Z]")
-    y, mo, d = (F.try_element_at(parts, F.lit(i)).try_cast("int") for i in (1, 2, 3))
-    h, mi, s = (F.try_element_at(parts, F.lit(i)).try_cast("int") for i in (4, 5, 6))
+    y, mo, d, h, mi, s = _log_time_fields(c)
     ts = F.try_make_timestamp(y, mo, d, h, mi, s, F.lit("UTC"))
-    ok = c.rlike(LOG_DATETIME_PATTERN)
-    valid = ok & (s < 60) & ts.isNotNull()
-    return F.when(valid, F.struct(y.alias("year"), mo.alias("month"), d.alias("day"),
-                                  h.alias("hour"), ts.alias("ts")))
+    return F.when(is_readable_log_time(c), F.struct(
+        y.alias("year"), mo.alias("month"), d.alias("day"), h.alias("hour"), ts.alias("ts")))
 
 
 def month_name(month_number: str | Column) -> Column:
@@ -65,20 +95,21 @@ def month_name(month_number: str | Column) -> Column:
 def parse_line_date(text: str | Column) -> Column:
     """Timestamp of ``EEE MMM dd HH:mm:ss UTC yyyy`` text naming a real time, else NULL.
 
-    The weekday must agree with the date.
+    The layout is checked with one ``rlike``; it is fixed-width, so the fields are then
+    plain substrings. The weekday must agree with the date.
     """
     c = _col(text)
 
-    def group(i: int) -> Column:
-        return F.regexp_extract(c, LINE_DATE_PATTERN, i)
+    def cut(start: int, length: int) -> Column:
+        return F.substring(c, start, length)
 
-    weekday = F.array_position(F.array(*[F.lit(w) for w in WEEKDAY_ABBREVIATIONS]), group(1))
-    month = F.array_position(F.array(*[F.lit(m) for m in MONTH_ABBREVIATIONS]), group(2))
-    day, hour, minute, second, year = (group(i).try_cast("int") for i in (3, 4, 5, 6, 7))
-    ts = F.try_make_timestamp(year, month.cast("int"), day, hour, minute, second, F.lit("UTC"))
-    date = F.try_make_timestamp(year, month.cast("int"), day, F.lit(0), F.lit(0), F.lit(0),
-                                F.lit("UTC"))
-    # dayofweek counts Sunday as 1; computed on the UTC date, independent of session zone.
+    weekday = F.array_position(F.array(*[F.lit(w) for w in WEEKDAY_ABBREVIATIONS]), cut(1, 3))
+    month = F.array_position(F.array(*[F.lit(m) for m in MONTH_ABBREVIATIONS]), cut(5, 3)).cast("int")
+    day, hour, minute, second = (cut(start, 2).try_cast("int") for start in (9, 12, 15, 18))
+    year = cut(25, 4).try_cast("int")
+    ts = F.try_make_timestamp(year, month, day, hour, minute, second, F.lit("UTC"))
+    date = F.try_make_timestamp(year, month, day, F.lit(0), F.lit(0), F.lit(0), F.lit("UTC"))
+    # Sunday is 1; the epoch day 0 (1970-01-01) was a Thursday.
     weekday_of_date = F.pmod(F.floor(F.unix_seconds(date) / 86400) + 4, F.lit(7)) + 1
     valid = c.rlike(LINE_DATE_PATTERN) & (second < 60) & ts.isNotNull() & (weekday == weekday_of_date)
     return F.when(valid, ts)

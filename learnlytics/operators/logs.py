@@ -12,8 +12,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from learnlytics.functions.logs import MONTH_NAMES, extract_level, month_name, parse_log_datetime
-from learnlytics.operators.relational import calendar_order, count_by_key, fill_missing, pivot_fixed
+from learnlytics.functions.logs import (
+    MONTH_NAMES,
+    extract_level,
+    is_readable_log_time,
+    log_time_field,
+    month_name,
+    parse_log_datetime,
+)
+from learnlytics.operators.relational import calendar_order, count_by_key, pivot_fixed
 
 
 def with_log_time(logs: DataFrame, text: str = "datetime") -> DataFrame:
@@ -21,11 +28,13 @@ def with_log_time(logs: DataFrame, text: str = "datetime") -> DataFrame:
     return logs.withColumn("_t", parse_log_datetime(text))
 
 
-def with_month(logs: DataFrame) -> DataFrame:
-    """Readable-time logs with English ``month`` name and ``month_number``."""
-    timed = with_log_time(logs).where(F.col("_t").isNotNull())
-    return (timed.withColumn("month_number", F.col("_t.month"))
-            .withColumn("month", month_name(F.col("_t.month"))).drop("_t"))
+def readable(logs: DataFrame, text: str = "datetime") -> DataFrame:
+    """Entries with a readable time, with ``year``, ``month`` and ``hour`` as written.
+
+    The full validity check runs once, as a filter; the fields come from one split.
+    """
+    ok = logs.where(is_readable_log_time(text))
+    return ok.select("level", *[log_time_field(text, f).alias(f) for f in ("year", "month", "hour")])
 
 
 def month_pivot(logs: DataFrame) -> DataFrame:
@@ -33,36 +42,35 @@ def month_pivot(logs: DataFrame) -> DataFrame:
 
     Every level appears, even one whose entries are all unreadable.
     """
-    labelled = with_log_time(logs).withColumn(
-        "month", F.when(F.col("_t").isNotNull(), month_name(F.col("_t.month"))))
-    pivoted = pivot_fixed(labelled, "level", "month", MONTH_NAMES)
-    return fill_missing(pivoted, 0, MONTH_NAMES).select("level", *MONTH_NAMES)
+    labelled = logs.select("level", F.when(is_readable_log_time("datetime"),
+                                           log_time_field("datetime", "month")).alias("_m"))
+    pivoted = pivot_fixed(labelled, "level", "_m", list(range(1, 13)))
+    named = pivoted.select("level", *[F.coalesce(F.col(str(i + 1)), F.lit(0)).cast("long").alias(name)
+                                      for i, name in enumerate(MONTH_NAMES)])
+    return named
 
 
 def month_totals(logs: DataFrame) -> DataFrame:
     """(level, month name, total) in calendar order, then level order."""
-    counts = with_month(logs).groupBy("level", "month", "month_number").agg(
-        F.count(F.lit(1)).alias("total"))
+    counts = (readable(logs).groupBy("level", F.col("month").alias("month_number"))
+              .agg(F.count(F.lit(1)).alias("total"))
+              .withColumn("month", month_name("month_number")))
     return calendar_order(counts, "month_number", ("level",)).select("level", "month", "total")
 
 
 def year_month_counts(logs: DataFrame) -> DataFrame:
     """Entries per level, year and month of readable entries."""
-    timed = with_log_time(logs).where(F.col("_t").isNotNull())
-    return timed.groupBy("level", F.col("_t.year").alias("year"),
-                         F.col("_t.month").alias("month")).agg(F.count(F.lit(1)).alias("entries"))
+    return readable(logs).groupBy("level", "year", "month").agg(F.count(F.lit(1)).alias("entries"))
 
 
 def hourly_profile(logs: DataFrame) -> DataFrame:
     """Entries per level and hour of day (as written) of readable entries."""
-    timed = with_log_time(logs).where(F.col("_t").isNotNull())
-    return timed.groupBy("level", F.col("_t.hour").alias("hour")).agg(
-        F.count(F.lit(1)).alias("entries"))
+    return readable(logs).groupBy("level", "hour").agg(F.count(F.lit(1)).alias("entries"))
 
 
 def unparsed_entries(logs: DataFrame) -> DataFrame:
     """Entries whose time cannot be read, unchanged."""
-    return with_log_time(logs).where(F.col("_t").isNull()).select("level", "datetime")
+    return logs.where(~is_readable_log_time("datetime")).select("level", "datetime")
 
 
 def level_share(logs: DataFrame) -> DataFrame:
