@@ -108,9 +108,8 @@ def parse_line_date(text: str | Column) -> Column:
     day, hour, minute, second = (cut(start, 2).try_cast("int") for start in (9, 12, 15, 18))
     year = cut(25, 4).try_cast("int")
     ts = F.try_make_timestamp(year, month, day, hour, minute, second, F.lit("UTC"))
-    date = F.try_make_timestamp(year, month, day, F.lit(0), F.lit(0), F.lit(0), F.lit("UTC"))
     # Sunday is 1; the epoch day 0 (1970-01-01) was a Thursday.
-    weekday_of_date = F.pmod(F.floor(F.unix_seconds(date) / 86400) + 4, F.lit(7)) + 1
+    weekday_of_date = F.pmod(F.floor(F.unix_seconds(ts) / 86400) + 4, F.lit(7)) + 1
     valid = c.rlike(LINE_DATE_PATTERN) & (second < 60) & ts.isNotNull() & (weekday == weekday_of_date)
     return F.when(valid, ts)
 

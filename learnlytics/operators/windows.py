@@ -29,9 +29,14 @@ from learnlytics.operators.relational import blocked_running, top_k_per_group
 
 def pane_counts(events: DataFrame, ts: str, key: str, pane_seconds: int,
                 name: str = "count") -> DataFrame:
-    """Events per (pane_start, key), panes ``pane_seconds`` long, aligned to the epoch."""
+    """Events per (pane_start, key), panes ``pane_seconds`` long, aligned to the epoch.
+
+    Events whose time is NULL are dropped after the aggregation, so an expensive time
+    expression is evaluated once per event, as a grouping key.
+    """
     return (events.groupBy(floor_to(ts, pane_seconds).alias("pane_start"), F.col(key))
-            .agg(F.count(F.lit(1)).alias(name)))
+            .agg(F.count(F.lit(1)).alias(name))
+            .where(F.col("pane_start").isNotNull()))
 
 
 def _seconds(ts: Column) -> Column:
@@ -39,12 +44,17 @@ def _seconds(ts: Column) -> Column:
 
 
 def sliding_counts(panes: DataFrame, key: str, size_seconds: int, slide_seconds: int,
-                   measure: str = "count") -> DataFrame:
+                   measure: str = "count", keep_block: bool = False) -> DataFrame:
     """Exact sliding-window sums of pane counts: (window_end, key, measure).
 
     ``panes`` has ``pane_start`` (slide-aligned timestamps), ``key`` and ``measure``.
     The window ending at ``e`` (a multiple of the slide) covers ``[e - size, e)``. One row
     per (window_end, key) with a positive sum.
+
+    The constant stretches are spread over ``spark.sql.shuffle.partitions`` tasks by
+    their block of window ends before they are expanded, because the expansion multiplies
+    rows while the stretches themselves are few bytes. With ``keep_block`` the result
+    keeps that ``_block`` column and partitioning, which ``rank_windows`` reuses.
     """
     size, slide = int(size_seconds), int(slide_seconds)
     if size % slide:
@@ -67,14 +77,18 @@ def sliding_counts(panes: DataFrame, key: str, size_seconds: int, slide_seconds:
                               name="_value")
     block = F.floor(F.col("e") / size).cast("long")
     next_point = F.lead("e").over(Window.partitionBy(key, block).orderBy("e"))
-    stretches = running.withColumn(
-        "_next", F.coalesce(next_point, (block + 1) * size)).where(F.col("_value") > 0)
-    ends = stretches.select(
-        F.col(key), F.col("_value").alias(measure),
+    stretches = (running.withColumn("_block", block)
+                 .withColumn("_next", F.coalesce(next_point, (F.col("_block") + 1) * size))
+                 .where(F.col("_value") > 0))
+    tasks = int(panes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = stretches.repartition(tasks, "_block")
+    ends = spread.select(
+        "_block", F.col(key), F.col("_value").alias(measure),
         F.explode(F.sequence(F.col("e"), F.col("_next") - slide, F.lit(slide).cast("long")))
         .alias("_end"))
-    return ends.select(F.timestamp_seconds("_end").alias("window_end"), key,
-                       F.col(measure).cast("long").alias(measure))
+    out = ends.select("_block", F.timestamp_seconds("_end").alias("window_end"), key,
+                      F.col(measure).cast("long").alias(measure))
+    return out if keep_block else out.drop("_block")
 
 
 def sliding_counts_expanded(panes: DataFrame, key: str, size_seconds: int, slide_seconds: int,
@@ -115,6 +129,11 @@ def tumbling_totals(events: DataFrame, ts: str, key: str, size: str = "2 minutes
 
 
 def rank_windows(counts: DataFrame, key: str, k: int = 10, measure: str = "count") -> DataFrame:
-    """Top ``k`` keys per window end by ``measure`` descending, then key ascending."""
-    ranked = top_k_per_group(counts, ["window_end"], [F.desc(measure), F.asc(key)], k)
+    """Top ``k`` keys per window end by ``measure`` descending, then key ascending.
+
+    When ``counts`` carries the ``_block`` column of ``sliding_counts(keep_block=True)``,
+    ranking groups by (block, window end) and reuses that partitioning: no new shuffle.
+    """
+    groups = ["_block", "window_end"] if "_block" in counts.columns else ["window_end"]
+    ranked = top_k_per_group(counts, groups, [F.desc(measure), F.asc(key)], k)
     return ranked.select("window_end", key, measure, F.col("rank").cast("int").alias("rank"))

@@ -51,8 +51,7 @@ def stream_level_counts_event_time(spark: SparkSession, data_dir: str, location:
     """Sliding two-minute level counts keyed by the time written in each log line."""
     where = _location(spark, "stream_level_counts_event_time", location)
     lines = S.with_event_time(stream_table(spark, data_dir, "log_lines"))
-    timed = lines.where(F.col("logged_at").isNotNull())
-    S.pane_count_stream(timed, where, "level", "logged_at", LEVEL_SLIDE_SECONDS,
+    S.pane_count_stream(lines, where, "level", "logged_at", LEVEL_SLIDE_SECONDS,
                         window_seconds=LEVEL_WINDOW_SECONDS, trigger=trigger)
     panes = S.read_panes(spark, where, "level")
     return sliding_counts(panes, "level", LEVEL_WINDOW_SECONDS, LEVEL_SLIDE_SECONDS)
@@ -66,7 +65,8 @@ def stream_course_leaderboard(spark: SparkSession, data_dir: str, location: str
     S.pane_count_stream(views, where, "course_name", "timestamp", BOARD_SLIDE_SECONDS,
                         window_seconds=BOARD_WINDOW_SECONDS, top=BOARD_SIZE, trigger=trigger)
     panes = S.read_panes(spark, where, "course_name")
-    counts = sliding_counts(panes, "course_name", BOARD_WINDOW_SECONDS, BOARD_SLIDE_SECONDS)
+    counts = sliding_counts(panes, "course_name", BOARD_WINDOW_SECONDS, BOARD_SLIDE_SECONDS,
+                            keep_block=True)
     return rank_windows(counts, "course_name", BOARD_SIZE)
 
 

@@ -27,7 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from learnlytics.functions.logs import LOG_LEVELS, parse_line_date, split_log_line
 from learnlytics.functions.views import decoded_text
-from learnlytics.operators.windows import pane_counts, rank_windows, tumbling_totals, window_at
+from learnlytics.operators.windows import pane_counts, rank_windows, tumbling_totals
 from learnlytics.sources.sinks import (
     BATCH_COLUMN,
     latest_revision,
@@ -59,15 +59,24 @@ def _table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def _snapshot(panes: DataFrame, key: str, pane_seconds: int, window_seconds: int,
-              k: int | None) -> DataFrame | None:
-    """Counts (optionally top ``k``) of the window ending at the newest pane's end."""
-    newest = panes.agg(F.max("pane_start")).first()[0]
+def _snapshot(panes_path: str, batch_panes: DataFrame, batch_id: int, key: str,
+              pane_seconds: int, window_seconds: int, top: int | None) -> DataFrame | None:
+    """Counts (optionally top ``top``) of the window ending at this batch's newest pane.
+
+    Only changelog rows of panes inside that window are read (the pane time filter is
+    pushed into the Parquet scan), so the cost does not grow with the stream's history.
+    """
+    newest = batch_panes.agg(F.max("pane_start")).first()[0]
     if newest is None:
         return None
     end = F.lit(newest) + F.expr(f"INTERVAL {int(pane_seconds)} SECONDS")
-    counts = window_at(panes, key, end, window_seconds).withColumn("window_end", end)
-    return rank_windows(counts, key, k) if k else counts.select("window_end", key, "count")
+    start = end - F.expr(f"INTERVAL {int(window_seconds)} SECONDS")
+    recent = (_table(batch_panes.sparkSession, panes_path)
+              .where((F.col(BATCH_COLUMN) <= batch_id) & (F.col("pane_start") >= start)
+                     & (F.col("pane_start") < end)))
+    counts = recent.groupBy(key).agg(F.sum("count").cast("long").alias("count")).withColumn(
+        "window_end", end)
+    return rank_windows(counts, key, top) if top else counts.select("window_end", key, "count")
 
 
 def pane_count_stream(events: DataFrame, location: str, key: str, time_column: str,
@@ -76,20 +85,19 @@ def pane_count_stream(events: DataFrame, location: str, key: str, time_column: s
     """Count events per ``key`` and pane of ``time_column`` into ``location/panes``.
 
     With ``window_seconds``, after each micro-batch the counts of the window ending at
-    the newest pane edge (top ``top`` keys if given) go to ``location/snapshots``: the
-    live view that refreshes on every trigger.
+    the batch's newest pane edge (top ``top`` keys if given) go to ``location/snapshots``:
+    the live view that refreshes on every trigger.
     """
     panes_path, snapshots_path = f"{location}/panes", f"{location}/snapshots"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch_partition(pane_counts(batch, time_column, key, pane_seconds),
-                              panes_path, batch_id)
+        panes = pane_counts(batch, time_column, key, pane_seconds).persist()
+        write_batch_partition(panes, panes_path, batch_id)
         if window_seconds:
-            upto = _table(batch.sparkSession, panes_path).where(F.col(BATCH_COLUMN) <= batch_id)
-            snap = _snapshot(summed_deltas(upto, ["pane_start", key], "count"), key,
-                             pane_seconds, window_seconds, top)
+            snap = _snapshot(panes_path, panes, batch_id, key, pane_seconds, window_seconds, top)
             if snap is not None:
                 write_batch_partition(snap, snapshots_path, batch_id)
+        panes.unpersist()
 
     return start_foreach_batch(events.select(key, time_column), handle, location, trigger)
 
