@@ -24,6 +24,7 @@ from learnlytics.functions.engagement import (
     view_time,
 )
 from learnlytics.operators.relational import (
+    is_small,
     lookup_join,
     rows_and_distinct,
     top_k,
@@ -40,9 +41,9 @@ def distinct_views(views: DataFrame) -> DataFrame:
     return known_viewer_views(views).select("user_id", "chapter_id").distinct()
 
 
-def views_with_course(views: DataFrame, chapters: DataFrame) -> DataFrame:
+def views_with_course(views: DataFrame, chapters: DataFrame, small: bool | None = None) -> DataFrame:
     """Each view of a catalogued chapter with its course_id (a bag: repeats kept)."""
-    return lookup_join(views, chapters.select("chapter_id", "course_id"), "chapter_id")
+    return lookup_join(views, chapters.select("chapter_id", "course_id"), "chapter_id", small=small)
 
 
 def chapters_per_course(chapters: DataFrame, name: str = "chapters") -> DataFrame:
@@ -50,18 +51,24 @@ def chapters_per_course(chapters: DataFrame, name: str = "chapters") -> DataFram
     return chapters.groupBy("course_id").agg(F.count(F.lit(1)).alias(name))
 
 
-def watched_chapters(views: DataFrame, chapters: DataFrame) -> DataFrame:
+def watched_chapters(views: DataFrame, chapters: DataFrame, small: bool | None = None) -> DataFrame:
     """(course_id, user_id, watched): distinct catalogued chapters each user viewed."""
     attached = views_with_course(
-        known_viewer_views(views).select("user_id", "chapter_id"), chapters)
+        known_viewer_views(views).select("user_id", "chapter_id"), chapters, small=small)
     return (attached.groupBy("course_id", "user_id")
             .agg(F.count_distinct("chapter_id").alias("watched")))
 
 
 def user_course_progress(views: DataFrame, chapters: DataFrame, inclusive: bool = False) -> DataFrame:
-    """Per (course, user): watched, total, truncated percent and completion points."""
+    """Per (course, user): watched, total, truncated percent and completion points.
+
+    The catalogue is counted once; chapters per course is never larger, so the same
+    check decides both broadcasts.
+    """
+    small = is_small(chapters)
     totals = chapters_per_course(chapters, name="total")
-    progress = lookup_join(watched_chapters(views, chapters), totals, "course_id")
+    progress = lookup_join(watched_chapters(views, chapters, small=small), totals, "course_id",
+                           small=small)
     return (progress
             .withColumn("percent", completion_percent("watched", "total"))
             .withColumn("points", completion_points("percent", inclusive=inclusive))

@@ -20,7 +20,7 @@ from learnlytics.functions.exams import (
     exam_year,
     passed,
 )
-from learnlytics.operators.relational import pivot_fixed
+from learnlytics.operators.relational import pivot_fixed, round_measures
 
 EXAM_COLUMNS = ["student_id", "exam_center_id", "subject", "year", "quarter", "score", "grade"]
 # The exam years of the report, in column order.
@@ -58,12 +58,21 @@ def exam_report(exams: DataFrame, years: Sequence[str] = tuple(REPORT_YEARS),
     scored = (exams.where(F.col("year").isin(list(years)))
               .withColumn("_score", counted_score("score")))
     pivoted = pivot_fixed(scored, "subject", "year", list(years),
-                          F.round(F.avg("_score"), scale).alias("score_average"),
-                          F.round(F.stddev_samp("_score"), scale).alias("score_standard_deviation"))
+                          F.avg("_score").alias("score_average"),
+                          F.stddev_samp("_score").alias("score_standard_deviation"))
     columns = ["subject"]
     for y in years:
         columns += [f"{y}_score_average", f"{y}_score_standard_deviation"]
-    return pivoted.select(*columns)
+    return round_measures(pivoted.select(*columns), columns[1:], scale)
+
+
+def filter_subject_year_sql(exams: DataFrame, subject: str = "Modern Art",
+                            min_year: int = 2007) -> DataFrame:
+    """The subject and year filter written as SQL over a temporary view."""
+    query = ("SELECT * FROM exam_rows WHERE subject = :subject "
+             "AND try_cast(trim(year) AS INT) >= :min_year")
+    exams.createOrReplaceTempView("exam_rows")
+    return exams.sparkSession.sql(query, args={"subject": subject, "min_year": int(min_year)})
 
 
 def filter_subject_year(exams: DataFrame, subject: str = "Modern Art", min_year: int = 2007) -> DataFrame:

@@ -20,7 +20,7 @@ from learnlytics.functions.logs import (
     month_name,
     parse_log_datetime,
 )
-from learnlytics.operators.relational import calendar_order, count_by_key, pivot_fixed
+from learnlytics.operators.relational import calendar_order, count_by_key, fill_missing, pivot_fixed
 
 
 def with_log_time(logs: DataFrame, text: str = "datetime") -> DataFrame:
@@ -37,6 +37,12 @@ def readable(logs: DataFrame, text: str = "datetime") -> DataFrame:
     return ok.select("level", *[log_time_field(text, f).alias(f) for f in ("year", "month", "hour")])
 
 
+def with_month(logs: DataFrame) -> DataFrame:
+    """Readable-time entries with the English ``month`` name and ``month_number``."""
+    return (readable(logs).withColumnRenamed("month", "month_number")
+            .withColumn("month", month_name("month_number")))
+
+
 def month_pivot(logs: DataFrame) -> DataFrame:
     """One row per level, one column per month name (years merged), empty cells 0.
 
@@ -45,16 +51,15 @@ def month_pivot(logs: DataFrame) -> DataFrame:
     labelled = logs.select("level", F.when(is_readable_log_time("datetime"),
                                            log_time_field("datetime", "month")).alias("_m"))
     pivoted = pivot_fixed(labelled, "level", "_m", list(range(1, 13)))
-    named = pivoted.select("level", *[F.coalesce(F.col(str(i + 1)), F.lit(0)).cast("long").alias(name)
+    named = pivoted.select("level", *[F.col(str(i + 1)).alias(name)
                                       for i, name in enumerate(MONTH_NAMES)])
-    return named
+    return fill_missing(named, 0, MONTH_NAMES)
 
 
 def month_totals(logs: DataFrame) -> DataFrame:
     """(level, month name, total) in calendar order, then level order."""
-    counts = (readable(logs).groupBy("level", F.col("month").alias("month_number"))
-              .agg(F.count(F.lit(1)).alias("total"))
-              .withColumn("month", month_name("month_number")))
+    counts = (with_month(logs).groupBy("level", "month_number", "month")
+              .agg(F.count(F.lit(1)).alias("total")))
     return calendar_order(counts, "month_number", ("level",)).select("level", "month", "total")
 
 

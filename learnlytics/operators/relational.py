@@ -27,21 +27,48 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 2_000_000
 
 
+def is_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows (runs a count of ``df``).
+
+    Tables derived from ``df`` by aggregation or filtering are no larger, so one check
+    can cover them too.
+    """
+    return df.count() <= max_rows
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """``df`` with a broadcast hint when it has at most ``max_rows`` rows.
 
     The check runs a count of ``df``; use it on catalogue-sized lookup tables.
     """
-    return F.broadcast(df) if df.count() <= max_rows else df
+    return F.broadcast(df) if is_small(df, max_rows) else df
 
 
 def lookup_join(fact: DataFrame, dim: DataFrame, on: str | list[str], how: str = "inner",
-                max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+                max_rows: int = BROADCAST_MAX_ROWS, small: bool | None = None) -> DataFrame:
     """Join a large fact table to a lookup table, broadcasting the lookup when it is small.
 
     A broadcast join leaves the fact table where it is: no shuffle of the large side.
+    Pass ``small`` when the size is already known (for example from the table the
+    lookup was derived from); otherwise the lookup's rows are counted.
+    """
+    if small is None:
+        small = is_small(dim, max_rows)
+    return fact.join(F.broadcast(dim) if small else dim, on, how)
+
+
+def sql_over_view(df: DataFrame, name: str, query: str) -> DataFrame:
+    """Run Spark SQL ``query`` over ``df`` registered as the temporary view ``name``.
+
+    Works for batch and streaming DataFrames alike.
     """
-    return fact.join(broadcast_if_small(dim, max_rows), on, how)
+    df.createOrReplaceTempView(name)
+    return df.sparkSession.sql(query)
+
+
+def round_measures(df: DataFrame, columns: Sequence[str], scale: int = 2) -> DataFrame:
+    """Round ``columns`` half-up to ``scale`` decimals."""
+    return df.select(*[F.round(c, scale).alias(c) if c in columns else F.col(c) for c in df.columns])
 
 
 def count_by_key(df: DataFrame, *keys: str, name: str = "count") -> DataFrame:

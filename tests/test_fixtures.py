@@ -203,3 +203,16 @@ def test_view_ingest_splits_every_row_once(spark):
     assert [tuple(r) for r in valid.collect()] == [
         (1, 2, dt.datetime(2026, 1, 31, 23, 59, 59)), (1, 9, dt.datetime(2026, 3, 1, 0, 0, 59))]
     assert invalid.count() == 5 and invalid.columns == ["user_id", "chapter_id", "date_and_time"]
+
+
+def test_subject_year_filter_in_sql_equals_column_form(exams):
+    sql_rows = X.filter_subject_year_sql(exams, "Modern Art", 2007).collect()
+    assert sql_rows == X.filter_subject_year(exams, "Modern Art", 2007).collect()
+
+
+def test_sql_over_view(spark, log_sample):
+    from learnlytics.operators.relational import sql_over_view
+
+    out = sql_over_view(log_sample, "logs_view",
+                        "SELECT level, count(*) AS n FROM logs_view GROUP BY level ORDER BY level")
+    assert [tuple(r) for r in out.collect()] == [("FATAL", 2), ("INFO", 1), ("WARN", 2)]
