@@ -54,8 +54,12 @@ def course_recommendations(progress: DataFrame, k: int = 10, rank: int = 12,
               rank=rank, maxIter=iterations, regParam=reg, alpha=alpha, seed=SEED,
               coldStartStrategy="drop", nonnegative=True, checkpointInterval=5)
     model = als.fit(ratings)
+    # A user's k best unstarted courses are among their best k + (courses they started),
+    # so asking for k plus the largest number of started courses is exact, and keeps
+    # the candidates per user far below the catalogue size.
+    most_started = progress.groupBy("user_id").count().agg(F.max("count")).first()[0] or 0
     n_items = model.itemFactors.count()
-    scored = (model.recommendForAllUsers(int(n_items))
+    scored = (model.recommendForAllUsers(int(min(n_items, k + most_started)))
               .select(F.col("user").cast("long").alias("user_id"),
                       F.explode("recommendations").alias("r"))
               .select("user_id", F.col("r.item").cast("long").alias("course_id"),
