@@ -66,3 +66,56 @@ def latest_revision(changelog: DataFrame, keys: list[str]) -> DataFrame:
 def summed_deltas(changelog: DataFrame, keys: list[str], measure: str) -> DataFrame:
     """Fold a delta changelog: for each key, the sum of the deltas of every batch."""
     return changelog.groupBy(*keys).agg(F.sum(measure).cast("long").alias(measure))
+
+
+def _fold(rows: DataFrame, keys: list[str], measure: str | None) -> DataFrame:
+    if measure:
+        return summed_deltas(rows, keys, measure)
+    return latest_revision(rows, keys)
+
+
+def _snapshots(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(f"{path}{SNAPSHOT_SUFFIX}")
+    except Exception:
+        return None
+
+
+SNAPSHOT_SUFFIX = "_compacted"
+
+
+def compact_changelog(spark: SparkSession, path: str, keys: list[str], upto_batch: int,
+                      measure: str | None = None) -> None:
+    """Fold the changelog at ``path`` up to ``upto_batch`` into a snapshot.
+
+    The snapshot lands in ``<path>_compacted/upto=<batch>`` (rewritten whole, so a
+    repeated compaction is harmless). With ``measure`` deltas are summed; without it the
+    newest revision of each key is kept. Readers then touch only the snapshot and the
+    batches after it, so read cost stops growing with the stream's age.
+    """
+    current = read_folded(spark, path, keys, measure, upto_batch=upto_batch,
+                          snapshot_before=upto_batch)
+    (current.withColumn(BATCH_COLUMN, F.lit(int(upto_batch)).cast("long"))
+     .write.mode("overwrite").parquet(f"{path}{SNAPSHOT_SUFFIX}/upto={int(upto_batch)}"))
+
+
+def read_folded(spark: SparkSession, path: str, keys: list[str], measure: str | None = None,
+                upto_batch: int | None = None, snapshot_before: int | None = None) -> DataFrame:
+    """The folded changelog: the newest snapshot plus every later batch, folded by key.
+
+    ``upto_batch`` limits the batches read (a micro-batch reads only its predecessors);
+    ``snapshot_before`` ignores snapshots taken at or after that batch.
+    """
+    rows = spark.read.parquet(path)
+    if upto_batch is not None:
+        rows = rows.where(F.col(BATCH_COLUMN) <= upto_batch)
+    snapshots = _snapshots(spark, path)
+    if snapshots is not None:
+        usable = snapshots if upto_batch is None else snapshots.where(F.col("upto") <= upto_batch)
+        if snapshot_before is not None:
+            usable = usable.where(F.col("upto") < snapshot_before)
+        newest = usable.agg(F.max("upto")).first()[0]
+        if newest is not None:
+            base = usable.where(F.col("upto") == newest).drop("upto")
+            rows = base.unionByName(rows.where(F.col(BATCH_COLUMN) > newest))
+    return _fold(rows, keys, measure)

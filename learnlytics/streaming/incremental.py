@@ -8,7 +8,9 @@ seen (a re-sent file, a rewatch) change no chapter set and so no score.
 
 Both tables are changelogs keyed by micro-batch id: a batch reads only what earlier
 batches wrote and overwrites its own partition, so a replay after a failure or restart
-gives the same result as a single run. The newest row per key is the current state.
+gives the same result as a single run. The newest row per key is the current state;
+every ``compact_every`` batches both changelogs are folded into snapshots, so a batch
+reads the newest snapshot and the few batches after it rather than the whole history.
 """
 
 from __future__ import annotations
@@ -19,22 +21,25 @@ from pyspark.sql.streaming import StreamingQuery
 
 from learnlytics.functions.engagement import completion_points
 from learnlytics.operators.engagement import chapters_per_course, known_viewer_views
-from learnlytics.operators.relational import broadcast_if_small
-from learnlytics.sources.sinks import BATCH_COLUMN, latest_revision, write_batch_partition
-from learnlytics.streaming.jobs import REPLAY, start_foreach_batch
+from learnlytics.operators.relational import is_small, lookup_join
+from learnlytics.sources.sinks import compact_changelog, read_folded, write_batch_partition
+from learnlytics.streaming.jobs import COMPACT_EVERY, REPLAY, start_foreach_batch
 
 PROGRESS_KEYS = ["course_id", "user_id"]
 
 
-def _earlier(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
+def _earlier(spark: SparkSession, path: str, keys: list[str], batch_id: int) -> DataFrame | None:
+    """Current rows of a changelog as of the batches before ``batch_id``, if any."""
+    if batch_id == 0:
+        return None
     try:
-        return spark.read.parquet(path).where(F.col(BATCH_COLUMN) < batch_id)
+        return read_folded(spark, path, keys, upto_batch=batch_id - 1)
     except Exception:
         return None
 
 
 def merge_progress(new_pairs: DataFrame, prior: DataFrame | None, totals: DataFrame,
-                   inclusive: bool = False) -> DataFrame:
+                   inclusive: bool = False, small_totals: bool | None = None) -> DataFrame:
     """Merged progress of the (course, user) keys in ``new_pairs``.
 
     ``new_pairs``: (course_id, user_id, chapter_id) seen in this batch. ``prior``: the
@@ -51,7 +56,7 @@ def merge_progress(new_pairs: DataFrame, prior: DataFrame | None, totals: DataFr
                    .withColumn("old_points", F.lit(None).cast("int")))
     merged = touched.withColumn(
         "chapters", F.array_union(F.coalesce("_old", F.array().cast("array<bigint>")), F.col("_new")))
-    merged = merged.join(broadcast_if_small(totals), "course_id")
+    merged = lookup_join(merged, totals, "course_id", small=small_totals)
     merged = (merged.withColumn("watched", F.size("chapters").cast("long"))
               .withColumn("percent", F.expr("CAST((watched * 100) div total AS INT)"))
               .withColumn("points", completion_points("percent", inclusive=inclusive))
@@ -61,7 +66,8 @@ def merge_progress(new_pairs: DataFrame, prior: DataFrame | None, totals: DataFr
 
 
 def course_scores_stream(views: DataFrame, chapters: DataFrame, location: str,
-                         trigger: dict = REPLAY, inclusive: bool = False) -> StreamingQuery:
+                         trigger: dict = REPLAY, inclusive: bool = False,
+                         compact_every: int = COMPACT_EVERY) -> StreamingQuery:
     """Keep ``location/scores`` (course_id, score) current as views stream in.
 
     ``views`` is a stream of (user_id, chapter_id, ...) rows; ``chapters`` the catalogue.
@@ -69,25 +75,23 @@ def course_scores_stream(views: DataFrame, chapters: DataFrame, location: str,
     progress_path, scores_path = f"{location}/progress", f"{location}/scores"
     catalogue = chapters.select("chapter_id", "course_id")
     totals = chapters_per_course(chapters, name="total")
+    # The catalogue does not change while the stream runs: check its size once.
+    small = is_small(catalogue)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        pairs = (known_viewer_views(batch).select("user_id", "chapter_id").distinct()
-                 .join(broadcast_if_small(catalogue), "chapter_id"))
+        pairs = lookup_join(known_viewer_views(batch).select("user_id", "chapter_id").distinct(),
+                            catalogue, "chapter_id", small=small)
         keys = pairs.select(*PROGRESS_KEYS).distinct()
-        earlier = _earlier(spark, progress_path, batch_id)
-        prior = None
-        if earlier is not None:
-            prior = latest_revision(earlier.join(keys, PROGRESS_KEYS, "left_semi"), PROGRESS_KEYS)
-        merged = merge_progress(pairs, prior, totals, inclusive).persist()
+        earlier = _earlier(spark, progress_path, PROGRESS_KEYS, batch_id)
+        prior = None if earlier is None else earlier.join(keys, PROGRESS_KEYS, "left_semi")
+        merged = merge_progress(pairs, prior, totals, inclusive, small_totals=small).persist()
         write_batch_partition(merged.drop("old_points"), progress_path, batch_id)
         deltas = merged.groupBy("course_id").agg(
             F.sum(F.col("points") - F.col("old_points")).cast("long").alias("delta"))
-        earlier_scores = _earlier(spark, scores_path, batch_id)
+        earlier_scores = _earlier(spark, scores_path, ["course_id"], batch_id)
         if earlier_scores is not None:
-            current = latest_revision(
-                earlier_scores.join(deltas.select("course_id"), "course_id", "left_semi"),
-                ["course_id"])
+            current = earlier_scores.join(deltas.select("course_id"), "course_id", "left_semi")
             deltas = deltas.join(current, "course_id", "left")
         else:
             deltas = deltas.withColumn("score", F.lit(None).cast("long"))
@@ -95,11 +99,13 @@ def course_scores_stream(views: DataFrame, chapters: DataFrame, location: str,
             "course_id", (F.coalesce("score", F.lit(0)) + F.col("delta")).cast("long").alias("score"))
         write_batch_partition(scores, scores_path, batch_id)
         merged.unpersist()
+        if compact_every and batch_id % compact_every == compact_every - 1:
+            compact_changelog(spark, progress_path, PROGRESS_KEYS, batch_id)
+            compact_changelog(spark, scores_path, ["course_id"], batch_id)
 
     return start_foreach_batch(views, handle, location, trigger)
 
 
 def read_course_scores(spark: SparkSession, location: str) -> DataFrame:
     """Current score of every course seen so far: (course_id, score)."""
-    return latest_revision(spark.read.parquet(f"{location}/scores"), ["course_id"]).select(
-        "course_id", "score")
+    return read_folded(spark, f"{location}/scores", ["course_id"]).select("course_id", "score")

@@ -29,13 +29,20 @@ from learnlytics.functions.logs import LOG_LEVELS, parse_line_date, split_log_li
 from learnlytics.functions.views import decoded_text
 from learnlytics.operators.windows import pane_counts, rank_windows, tumbling_totals
 from learnlytics.sources.sinks import (
-    BATCH_COLUMN,
-    latest_revision,
-    summed_deltas,
+    compact_changelog,
+    read_folded,
     write_batch_partition,
 )
 
 REPLAY = {"availableNow": True}
+# Micro-batches between two compactions of a changelog table.
+COMPACT_EVERY = 100
+
+
+def _maybe_compact(spark: SparkSession, path: str, keys: list[str], batch_id: int,
+                   every: int, measure: str | None = None) -> None:
+    if every and batch_id % every == every - 1:
+        compact_changelog(spark, path, keys, batch_id, measure)
 
 
 def start_foreach_batch(df: DataFrame, handler: Callable[[DataFrame, int], None], location: str,
@@ -71,9 +78,9 @@ def _snapshot(panes_path: str, batch_panes: DataFrame, batch_id: int, key: str,
         return None
     end = F.lit(newest) + F.expr(f"INTERVAL {int(pane_seconds)} SECONDS")
     start = end - F.expr(f"INTERVAL {int(window_seconds)} SECONDS")
-    recent = (_table(batch_panes.sparkSession, panes_path)
-              .where((F.col(BATCH_COLUMN) <= batch_id) & (F.col("pane_start") >= start)
-                     & (F.col("pane_start") < end)))
+    panes = read_folded(batch_panes.sparkSession, panes_path, ["pane_start", key], "count",
+                        upto_batch=batch_id)
+    recent = panes.where((F.col("pane_start") >= start) & (F.col("pane_start") < end))
     counts = recent.groupBy(key).agg(F.sum("count").cast("long").alias("count")).withColumn(
         "window_end", end)
     return rank_windows(counts, key, top) if top else counts.select("window_end", key, "count")
@@ -81,18 +88,22 @@ def _snapshot(panes_path: str, batch_panes: DataFrame, batch_id: int, key: str,
 
 def pane_count_stream(events: DataFrame, location: str, key: str, time_column: str,
                       pane_seconds: int, window_seconds: int | None = None,
-                      top: int | None = None, trigger: dict = REPLAY) -> StreamingQuery:
+                      top: int | None = None, trigger: dict = REPLAY,
+                      compact_every: int = COMPACT_EVERY) -> StreamingQuery:
     """Count events per ``key`` and pane of ``time_column`` into ``location/panes``.
 
     With ``window_seconds``, after each micro-batch the counts of the window ending at
     the batch's newest pane edge (top ``top`` keys if given) go to ``location/snapshots``:
-    the live view that refreshes on every trigger.
+    the live view that refreshes on every trigger. Every ``compact_every`` batches the
+    pane changelog is folded into a snapshot.
     """
     panes_path, snapshots_path = f"{location}/panes", f"{location}/snapshots"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         panes = pane_counts(batch, time_column, key, pane_seconds).persist()
         write_batch_partition(panes, panes_path, batch_id)
+        _maybe_compact(batch.sparkSession, panes_path, ["pane_start", key], batch_id,
+                       compact_every, "count")
         if window_seconds:
             snap = _snapshot(panes_path, panes, batch_id, key, pane_seconds, window_seconds, top)
             if snap is not None:
@@ -104,7 +115,7 @@ def pane_count_stream(events: DataFrame, location: str, key: str, time_column: s
 
 def read_panes(spark: SparkSession, location: str, key: str) -> DataFrame:
     """Current pane counts (pane_start, key, count) kept by ``pane_count_stream``."""
-    return summed_deltas(_table(spark, f"{location}/panes"), ["pane_start", key], "count")
+    return read_folded(spark, f"{location}/panes", ["pane_start", key], "count")
 
 
 # ---------------------------------------------------------------------------------------
@@ -161,7 +172,7 @@ def decode_view_events(records: DataFrame) -> DataFrame:
 
 def view_totals_stream(records: DataFrame, location: str, size: str = "2 minutes",
                        weight: int = 5, watermark: str | None = None,
-                       trigger: dict = REPLAY) -> StreamingQuery:
+                       trigger: dict = REPLAY, compact_every: int = COMPACT_EVERY) -> StreamingQuery:
     """Weighted view totals per course and tumbling window, upserted into ``location/totals``.
 
     Update mode: each micro-batch emits only the (window, course) groups it changed,
@@ -177,14 +188,15 @@ def view_totals_stream(records: DataFrame, location: str, size: str = "2 minutes
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch_partition(batch, totals_path, batch_id)
+        _maybe_compact(batch.sparkSession, totals_path, ["window_start", "course_name"],
+                       batch_id, compact_every)
 
     return start_foreach_batch(totals, handle, location, trigger, output_mode="update")
 
 
 def read_view_totals(spark: SparkSession, location: str) -> DataFrame:
     """The newest revision of each (window_start, course_name) total."""
-    changelog = _table(spark, f"{location}/totals")
-    latest = latest_revision(changelog, ["window_start", "course_name"])
+    latest = read_folded(spark, f"{location}/totals", ["window_start", "course_name"])
     return latest.select("window_start", "window_end", "course_name", "total")
 
 
@@ -203,7 +215,7 @@ def ingest_view_records(records: DataFrame, location: str, trigger: dict = REPLA
         fresh = batch.select(*columns).dropDuplicates(["partition", "offset"])
         spark = batch.sparkSession
         try:
-            landed = _table(spark, path).where(F.col(BATCH_COLUMN) < batch_id)
+            landed = _table(spark, path).where(F.col("_batch") < batch_id)
         except Exception:
             landed = None
         if landed is not None:
@@ -231,4 +243,4 @@ def ingest_view_records(records: DataFrame, location: str, trigger: dict = REPLA
 
 def read_landed(spark: SparkSession, location: str, table: str = "views") -> DataFrame:
     """A table landed by ``ingest_view_records`` (``views`` or ``quarantine``)."""
-    return _table(spark, f"{location}/{table}").drop(BATCH_COLUMN)
+    return _table(spark, f"{location}/{table}").drop("_batch")

@@ -103,3 +103,36 @@ def test_tumbling_totals_revise_late_windows(spark, scratch_dir):
 
 def test_log_line_schema_is_declared():
     assert [f.name for f in LOG_LINES] == ["line", "received_at"]
+
+
+def test_compaction_keeps_results(spark, sf0001, scratch_dir):
+    from learnlytics.streaming import incremental
+
+    views = read_table(spark, sf0001, "chapter_views")
+    chapters = read_table(spark, sf0001, "chapters")
+    parts = views.randomSplit([1.0] * 5, seed=5)
+    results = []
+    for every in (0, 2):
+        landing = os.path.join(scratch_dir, f"views-{every}")
+        state = os.path.join(scratch_dir, f"scores-{every}")
+        for part in parts:
+            _land(part, landing)
+        incremental.course_scores_stream(stream_folder(spark, landing, "chapter_views", 1),
+                                         chapters, state, compact_every=every)
+        results.append(sorted(map(tuple, incremental.read_course_scores(spark, state).collect())))
+    assert results[0] == results[1]
+    assert os.path.isdir(os.path.join(scratch_dir, "scores-2", "scores_compacted"))
+
+
+def test_pane_compaction_keeps_counts(spark, sf0001, scratch_dir):
+    lines = read_table(spark, sf0001, "log_lines")
+    landing, state = os.path.join(scratch_dir, "in"), os.path.join(scratch_dir, "state")
+    for part in lines.randomSplit([1.0] * 4, seed=9):
+        _land(part, landing)
+    stream = S.with_arrival_level(stream_folder(spark, landing, "log_lines", 1))
+    S.pane_count_stream(stream, state, "level", "received_at", 3, window_seconds=120,
+                        compact_every=2)
+    got = sorted(map(tuple, S.read_panes(spark, state, "level").collect()))
+    want = sorted(map(tuple, pane_counts(S.with_arrival_level(lines), "received_at", "level", 3)
+                      .select("pane_start", "level", "count").collect()))
+    assert got == want
