@@ -91,3 +91,31 @@ def level_share(logs: DataFrame) -> DataFrame:
 def level_counts(lines: DataFrame, sep: str = ",") -> DataFrame:
     """Raw log lines per level, the level being the text before the first ``sep``."""
     return count_by_key(lines.withColumn("level", extract_level("line", sep)), "level")
+
+
+# Levels that count as problems when looking for incident bursts.
+PROBLEM_LEVELS = ["WARN", "ERROR", "FATAL"]
+
+
+def error_bursts(logs: DataFrame, threshold_sigmas: float = 3.0) -> DataFrame:
+    """Hours (as written, years kept) whose problem entries stand out.
+
+    Per hour with readable entries: entries, problems (WARN, ERROR or FATAL, exact
+    text) and the z-score of problems against the mean and standard deviation over all
+    such hours. Only hours with a z-score above ``threshold_sigmas`` are returned.
+    The hourly table is small (one row per hour), so its two statistics are one job.
+    """
+    timed = logs.where(is_readable_log_time("datetime")).select(
+        "level",
+        F.make_timestamp(*[log_time_field("datetime", f) for f in ("year", "month", "day", "hour")],
+                         F.lit(0), F.lit(0), F.lit("UTC")).alias("hour"))
+    hourly = timed.groupBy("hour").agg(
+        F.count(F.lit(1)).alias("entries"),
+        F.count_if(F.col("level").isin(PROBLEM_LEVELS)).cast("long").alias("problems"))
+    stats = hourly.agg(F.avg("problems").alias("m"), F.stddev_pop("problems").alias("s")).first()
+    mean, sd = stats["m"], stats["s"]
+    if mean is None or not sd:
+        return hourly.select("hour", "entries", "problems",
+                             F.lit(None).cast("double").alias("z_score")).where(F.lit(False))
+    scored = hourly.withColumn("z_score", (F.col("problems") - F.lit(mean)) / F.lit(sd))
+    return scored.where(F.col("z_score") > threshold_sigmas)

@@ -158,6 +158,11 @@ def ingest_chapter_views(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(valid.schema).parquet(f"{root}/views")
 
 
+def course_watch_sessions(spark: SparkSession, data_dir: str, gap_minutes: int = 30) -> DataFrame:
+    """Viewing sessions per user: views separated by at most ``gap_minutes``."""
+    return E.watch_sessions(_views(spark, data_dir), gap_minutes)
+
+
 # Per-user progress in SQL; the points use strict bands on a truncated percentage.
 USER_COURSE_PROGRESS_SQL = """
 WITH pairs AS (
@@ -271,3 +276,26 @@ WHERE user_id IS NOT NULL
   AND regexp_full_match(date_and_time, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
   AND try_strptime(date_and_time, '%Y-%m-%d %H:%M:%S') IS NOT NULL
 """
+
+COURSE_WATCH_SESSIONS_SQL = """
+WITH timed AS (
+  SELECT user_id, chapter_id, CAST(epoch(strptime(date_and_time, '%Y-%m-%d %H:%M:%S')) AS BIGINT) AS t
+  FROM chapter_views
+  WHERE user_id IS NOT NULL
+    AND regexp_full_match(date_and_time, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+    AND try_strptime(date_and_time, '%Y-%m-%d %H:%M:%S') IS NOT NULL),
+steps AS (SELECT DISTINCT user_id, t FROM timed),
+marked AS (
+  SELECT user_id, t,
+         CASE WHEN lag(t) OVER (PARTITION BY user_id ORDER BY t) IS NULL
+                OR t - lag(t) OVER (PARTITION BY user_id ORDER BY t) > 1800 THEN 1 ELSE 0 END AS s
+  FROM steps),
+numbered AS (
+  SELECT user_id, t, sum(s) OVER (PARTITION BY user_id ORDER BY t ROWS UNBOUNDED PRECEDING) AS session
+  FROM marked)
+SELECT v.user_id, CAST(n.session AS BIGINT) AS session,
+       to_timestamp(min(v.t))::TIMESTAMP AS session_start, to_timestamp(max(v.t))::TIMESTAMP AS session_end,
+       count(*) AS views, count(DISTINCT v.chapter_id) AS chapters
+FROM timed v JOIN numbered n ON v.user_id = n.user_id AND v.t = n.t
+GROUP BY v.user_id, n.session
+"""

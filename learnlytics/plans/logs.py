@@ -60,6 +60,11 @@ def log_level_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.level_counts(read_table(spark, data_dir, "log_lines").select("line"), ",")
 
 
+def log_error_bursts(spark: SparkSession, data_dir: str, threshold_sigmas: float = 3.0) -> DataFrame:
+    """Hours whose WARN, ERROR and FATAL entries stand out (z-score above the threshold)."""
+    return L.error_bursts(_logs(spark, data_dir), threshold_sigmas)
+
+
 _READABLE = """
   regexp_full_match(datetime, '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}Z?')
   AND try_strptime(regexp_replace(regexp_replace(datetime, 'Z$', ''), 'T', ' '), '%Y-%m-%d %H:%M:%S') IS NOT NULL
@@ -108,3 +113,16 @@ LOG_LEVEL_COUNTS_SQL = """
 SELECT split_part(line, ',', 1) AS level, count(*) AS count FROM log_lines GROUP BY 1
 """
 
+
+LOG_ERROR_BURSTS_SQL = f"""
+WITH hourly AS (
+  SELECT make_timestamp(y, m, CAST({_PARTS}[3] AS INTEGER), h, 0, 0) AS hour, count(*) AS entries,
+         count(CASE WHEN level IN ('WARN', 'ERROR', 'FATAL') THEN 1 END) AS problems
+  FROM (SELECT level, datetime, CAST({_PARTS}[1] AS INTEGER) AS y, CAST({_PARTS}[2] AS INTEGER) AS m,
+               CAST({_PARTS}[4] AS INTEGER) AS h
+        FROM log_entries WHERE {_READABLE})
+  GROUP BY 1),
+stats AS (SELECT avg(problems) AS mu, stddev_pop(problems) AS sd FROM hourly)
+SELECT hour, entries, problems, (problems - mu) / sd AS z_score
+FROM hourly, stats WHERE (problems - mu) / sd > 3.0
+"""
