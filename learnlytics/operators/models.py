@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from learnlytics.functions.engagement import view_time
 from learnlytics.operators.engagement import known_viewer_views, views_with_course
-from learnlytics.operators.relational import top_k_per_group
+from learnlytics.operators.relational import is_small, lookup_join, top_k_per_group
 from learnlytics.session import ensure_checkpoint_root
 
 SEED = 42
@@ -76,12 +76,13 @@ def first_view_features(views: DataFrame, chapters: DataFrame, first: int = FIRS
              .withColumn("viewed_at", view_time("date_and_time"))
              .where(F.col("viewed_at").isNotNull())
              .select("user_id", "chapter_id", "viewed_at"))
-    attached = views_with_course(timed, chapters)
+    small = is_small(chapters)
+    attached = views_with_course(timed, chapters, small=small)
     positions = chapters.select(
         "chapter_id", "course_id",
         F.row_number().over(Window.partitionBy("course_id").orderBy("chapter_id")).alias("position"))
     sizes = chapters.groupBy("course_id").agg(F.count(F.lit(1)).alias("total"))
-    with_pos = attached.join(F.broadcast(positions.drop("course_id")), "chapter_id")
+    with_pos = lookup_join(attached, positions.drop("course_id"), "chapter_id", small=small)
     earliest = top_k_per_group(
         with_pos.withColumn("_h", F.xxhash64("viewed_at", "chapter_id")),
         ["course_id", "user_id"], [F.asc("viewed_at"), F.asc("chapter_id"), F.asc("_h")], first,
@@ -94,7 +95,8 @@ def first_view_features(views: DataFrame, chapters: DataFrame, first: int = FIRS
         .alias("early_span_hours"))
     watched = attached.groupBy("course_id", "user_id").agg(
         F.count_distinct("chapter_id").alias("watched"))
-    joined = early.join(watched, ["course_id", "user_id"]).join(F.broadcast(sizes), "course_id")
+    joined = lookup_join(early.join(watched, ["course_id", "user_id"]), sizes, "course_id",
+                         small=small)
     return joined.select(
         "course_id", "user_id",
         (F.col("early_chapters") / F.col("total")).alias("early_share"),
