@@ -43,6 +43,10 @@ def _seconds(ts: Column) -> Column:
     return F.floor(F.unix_micros(ts) / 1_000_000).cast("long")
 
 
+# Largest window overlap (size / slide) for which panes are simply copied into windows.
+COPY_PANES_UP_TO = 64
+
+
 def sliding_counts(panes: DataFrame, key: str, size_seconds: int, slide_seconds: int,
                    measure: str = "count", keep_block: bool = False) -> DataFrame:
     """Exact sliding-window sums of pane counts: (window_end, key, measure).
@@ -51,6 +55,11 @@ def sliding_counts(panes: DataFrame, key: str, size_seconds: int, slide_seconds:
     The window ending at ``e`` (a multiple of the slide) covers ``[e - size, e)``. One row
     per (window_end, key) with a positive sum.
 
+    Panes are already one row per key and slide, so when a pane lies in few windows
+    (up to ``COPY_PANES_UP_TO``) copying it into each of them is one cheap shuffle. For
+    larger overlaps (an hour sliding every second) the change-point method below keeps
+    the work proportional to the non-empty windows.
+
     The constant stretches are spread over ``spark.sql.shuffle.partitions`` tasks by
     their block of window ends before they are expanded, because the expansion multiplies
     rows while the stretches themselves are few bytes. With ``keep_block`` the result
@@ -59,6 +68,9 @@ def sliding_counts(panes: DataFrame, key: str, size_seconds: int, slide_seconds:
     size, slide = int(size_seconds), int(slide_seconds)
     if size % slide:
         raise ValueError("the window size must be a multiple of the slide")
+    if size // slide <= COPY_PANES_UP_TO and not keep_block:
+        return sliding_counts_expanded(panes, key, size, slide, measure).select(
+            "window_end", key, measure)
     p = _seconds(F.col("pane_start"))
     changes = panes.select(
         F.col(key), F.explode(F.array(
@@ -93,10 +105,7 @@ def sliding_counts(panes: DataFrame, key: str, size_seconds: int, slide_seconds:
 
 def sliding_counts_expanded(panes: DataFrame, key: str, size_seconds: int, slide_seconds: int,
                             measure: str = "count") -> DataFrame:
-    """The same result as ``sliding_counts`` by copying each pane into its windows.
-
-    Costs ``size / slide`` rows per pane; kept as the plain reference formulation.
-    """
+    """Sliding-window sums by copying each pane into the ``size / slide`` windows it lies in."""
     n = int(size_seconds) // int(slide_seconds)
     p = _seconds(F.col("pane_start"))
     copies = panes.select(

@@ -21,10 +21,12 @@ def test_sliding_counts_equal_expansion(spark, seed):
              rng.randrange(1, 5)) for _ in range(60)]
     panes = (spark.createDataFrame(rows, "key string, pane_start timestamp, count long")
              .groupBy("key", "pane_start").agg(F.sum("count").alias("count")))
-    for size, slide in ((120, 3), (30, 3), (3, 3)):
-        fast = sorted(tuple(r) for r in sliding_counts(panes, "key", size, slide).collect())
+    for size, slide in ((120, 3), (30, 3), (3, 3), (600, 3)):
+        changes = sliding_counts(panes, "key", size, slide, keep_block=True).drop("_block")
         plain = sliding_counts_expanded(panes, "key", size, slide).select("window_end", "key", "count")
-        assert fast == sorted(tuple(r) for r in plain.collect())
+        expected = sorted(tuple(r) for r in plain.collect())
+        assert sorted(tuple(r) for r in changes.collect()) == expected
+        assert sorted(tuple(r) for r in sliding_counts(panes, "key", size, slide).collect()) == expected
 
 
 @pytest.mark.parametrize("how,include", [("sum", True), ("sum", False), ("max", True), ("max", False)])
