@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 TIMING_MARKER = "-->"
 # Characters deleted from every token after lower-casing.
 DELETED_CHARACTERS = ".,"
-INT32_PATTERN = r"^[+-]?[0-9]+$"
 
 
 def _col(c: str | Column) -> Column:
@@ -46,9 +45,15 @@ def normalize_token(token: str | Column) -> Column:
 
 
 def is_int32(token: str | Column) -> Column:
-    """True when the token is a signed 32-bit integer written in ASCII digits."""
+    """True when the token is a signed 32-bit integer written in ASCII digits.
+
+    Without a regular expression: removing the ASCII digits must leave nothing or a
+    lone sign (no spaces, tabs or other characters), and the integer cast checks the
+    sign's place and the range.
+    """
     c = _col(token)
-    return c.rlike(INT32_PATTERN) & c.try_cast("int").isNotNull()
+    rest = F.translate(c, "0123456789", "")
+    return rest.isin("", "+", "-") & c.try_cast("int").isNotNull()
 
 
 def is_noise_token(token: str | Column) -> Column:

@@ -24,8 +24,9 @@ from learnlytics.functions.text import (
     strip_carriage_return,
 )
 from learnlytics.operators.relational import (
-    broadcast_if_small,
     distinct_count,
+    is_small,
+    lookup_join,
     top_k,
     top_k_per_group,
 )
@@ -68,9 +69,12 @@ def candidate_words(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 
 def remove_stop_words(words: DataFrame, stop_words: DataFrame) -> DataFrame:
-    """Words not equal to any stop-word entry (exact, untrimmed comparison)."""
-    stops = broadcast_if_small(stop_words.select("word").distinct())
-    return words.join(stops, "word", "left_anti")
+    """Words not equal to any stop-word entry (exact, untrimmed comparison).
+
+    The size check counts the list as given; its distinct entries are no more.
+    """
+    stops = stop_words.select("word").distinct()
+    return lookup_join(words, stops, "word", how="left_anti", small=is_small(stop_words))
 
 
 def meaningful_words(lines: DataFrame, stop_words: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

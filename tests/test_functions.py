@@ -41,7 +41,8 @@ def test_one_carriage_return_removed(spark, line, cleaned):
 @pytest.mark.parametrize("token,noise", [
     ("12", True), ("-7", True), ("+5", True), ("2147483647", True), ("-2147483648", True),
     ("2147483648", False), ("1e3", False), ("0x1f", False), ("", False), ("it's", True),
-    ("3.2", False), ("plan?", False), ("007:", False),
+    ("3.2", False), ("plan?", False), ("007:", False), ("007", True), ("5-", False),
+    ("+", False), ("-", False), ("\t5", False), ("5\t", False), ("+-5", False), ("١٢", False),
 ])
 def test_noise_tokens(spark, token, noise):
     assert _one(spark, token, is_noise_token("v")) is noise
