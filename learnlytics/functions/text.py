@@ -1,6 +1,6 @@
 """Column expressions for subtitle text: line cleanup, splitting and token rules.
 
-Splitting follows the classic Java ``String.split(" ")`` contract that subtitle
+Splitting follows the classic Java ``String.split(" ")`` behaviour that subtitle
 keyword jobs have always used: split on the single space character, keep leading and
 inner empty tokens, drop trailing empty tokens. An empty line yields one empty token
 and a line of only spaces yields none. Tabs are not separators.

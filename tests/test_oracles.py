@@ -1,4 +1,4 @@
-"""Every job with a reference SQL statement gives the same rows as DuckDB running it.
+"""Every job with an equivalent SQL statement gives the same rows as DuckDB running it.
 
 Runs on the sf0.01 tables and on the odd tables (nulls, repeated rows, repeated keys).
 """
@@ -33,7 +33,7 @@ CASES = list(_cases())
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("module,name", CASES, ids=[c[1] for c in CASES])
-def test_matches_reference_sql(spark, module, name, folder):
+def test_matches_equivalent_sql(spark, module, name, folder):
     mod = importlib.import_module(f"learnlytics.plans.{module}")
     data_dir = os.path.join(data_root(), folder)
     result = getattr(mod, name)(spark, data_dir)
