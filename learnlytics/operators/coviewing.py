@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from learnlytics.operators.engagement import known_viewer_views, views_with_course
+from learnlytics.operators.relational import is_small, lookup_join, top_k_per_group
 from learnlytics.session import ensure_checkpoint_root
 
 
@@ -89,3 +90,32 @@ def weighted_pagerank(vertices: DataFrame, pairs: DataFrame, damping: float = 0.
         if change is not None and change < tolerance:
             break
     return ranks.select("course_id", F.col("rank").alias("pagerank"))
+
+
+def coviewing_recommendations(viewers: DataFrame, pairs: DataFrame, k: int = 10) -> DataFrame:
+    """Top ``k`` unstarted courses per user, scored by co-viewing with the user's courses.
+
+    score(user, course) = sum over the user's started courses c of shared_viewers(c,
+    course). Item-to-item scoring on the co-viewing counts carries both the popularity
+    of a course and its affinity with what the user watches.
+
+    ``viewers``: distinct (user_id, course_id) started; ``pairs``: co-viewing pairs. The
+    started courses are partitioned by user once; the course graph (at most courses²
+    edges) is broadcast after a size check, so scoring, dropping started courses and the
+    per-user ranking all run without another shuffle. A user whose courses share no
+    viewer with any other course gets no rows.
+    """
+    edges = pairs.select(F.col("course_a").alias("course_id"), F.col("course_b").alias("candidate"),
+                         "shared_viewers").unionByName(
+        pairs.select(F.col("course_b").alias("course_id"), F.col("course_a").alias("candidate"),
+                     "shared_viewers"))
+    started = viewers.select("user_id", "course_id").repartition("user_id")
+    scored = lookup_join(started, edges, "course_id", small=is_small(pairs)).select(
+        "user_id", F.col("candidate").alias("course_id"),
+        F.col("shared_viewers").cast("double").alias("score"), F.lit(False).alias("_started"))
+    own = started.select("user_id", "course_id", F.lit(0.0).alias("score"), F.lit(True).alias("_started"))
+    totals = (scored.unionByName(own).groupBy("user_id", "course_id")
+              .agg(F.sum("score").alias("score"), F.max("_started").alias("_started"))
+              .where(~F.col("_started")))
+    ranked = top_k_per_group(totals, ["user_id"], [F.desc("score"), F.asc("course_id")], k)
+    return ranked.select("user_id", "course_id", "score", F.col("rank").cast("int").alias("rank"))

@@ -1,8 +1,8 @@
 """Learned models over engagement and subtitles, built with Spark ML.
 
-* Course recommendations: implicit-feedback ALS on (user, course) strength = distinct
-  chapters watched; every course the user has not started is scored, and the best ten
-  are kept.
+* Course recommendations with implicit-feedback ALS on (user, course) strength =
+  distinct chapters watched; the best ten unstarted courses are kept. (The named
+  recommendation job scores by co-viewing instead, see ``operators.coviewing``.)
 * Completion predictor: logistic regression that predicts, from a user's first views of
   a course, whether they will watch every chapter. Users are split into train and test
   by a hash, so a user's rows never sit on both sides.

@@ -134,9 +134,14 @@ def approx_course_viewers(spark: SparkSession, data_dir: str, rsd: float = 0.01)
 
 
 def course_recommendations(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    """Up to ``k`` courses each viewer has not started, scored by implicit-feedback ALS."""
-    progress = E.user_course_progress(_views(spark, data_dir), _chapters(spark, data_dir))
-    return M.course_recommendations(progress, k=k)
+    """Up to ``k`` courses each viewer has not started, scored by co-viewing.
+
+    Item-to-item scoring on shared viewers; on held-out started courses it finds as many
+    as ranking by popularity and more than implicit-feedback ALS
+    (``operators.models.course_recommendations``), which stays available.
+    """
+    viewers = C.course_viewers(_views(spark, data_dir), _chapters(spark, data_dir)).persist()
+    return C.coviewing_recommendations(viewers, C.coviewing_pairs(viewers), k=k)
 
 
 def course_completion_predictor(spark: SparkSession, data_dir: str) -> DataFrame:

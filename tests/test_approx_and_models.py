@@ -74,6 +74,15 @@ def test_pagerank_is_the_fixed_point(spark, sf001):
     assert abs(sum(ranks.values()) - 1.0) < 1e-9
 
 
+def test_als_recommendations_are_unseen_and_ranked(spark, sf0001):
+    from learnlytics.operators.models import course_recommendations
+
+    progress = engagement.user_course_progress(spark, sf0001)
+    recs = course_recommendations(progress).cache()
+    assert recs.join(progress.select("user_id", "course_id"), ["user_id", "course_id"]).count() == 0
+    assert recs.groupBy("user_id").count().agg(F.max("count")).first()[0] <= 10
+
+
 def test_recommendations_are_unseen_and_ranked(spark, sf0001):
     recs = engagement.course_recommendations(spark, sf0001).cache()
     assert recs.columns == ["user_id", "course_id", "score", "rank"]
@@ -84,6 +93,36 @@ def test_recommendations_are_unseen_and_ranked(spark, sf0001):
     assert per_user and all(r.n <= 10 and r.lo == 1 and r.hi == r.n for r in per_user)
 
 
+def _held_out_hits(spark, data_dir, recommend):
+    from pyspark.sql import Window
+
+    progress = engagement.user_course_progress(spark, data_dir).cache()
+    per_user = Window.partitionBy("user_id")
+    ranked = (progress.withColumn("n", F.count(F.lit(1)).over(per_user))
+              .withColumn("r", F.row_number().over(per_user.orderBy(F.xxhash64("user_id", "course_id")))))
+    held = ranked.where((F.col("n") >= 2) & (F.col("r") == 1)).select("user_id", "course_id")
+    train = progress.join(held, ["user_id", "course_id"], "left_anti").cache()
+    recs = recommend(train)
+    popularity = train.groupBy("course_id").agg(F.count(F.lit(1)).alias("c"))
+    popular = (train.select("user_id").distinct().join(F.broadcast(popularity), how="cross")
+               .join(train.select("user_id", "course_id"), ["user_id", "course_id"], "left_anti")
+               .withColumn("r", F.row_number().over(per_user.orderBy(F.desc("c"), "course_id")))
+               .where("r <= 10"))
+    return (recs.join(held, ["user_id", "course_id"]).count(),
+            popular.join(held, ["user_id", "course_id"]).count())
+
+
+def test_co_viewing_recommendations_find_held_out_courses(spark, sf001):
+    from learnlytics.operators.coviewing import coviewing_pairs, coviewing_recommendations
+
+    def recommend(train):
+        seen = train.select("user_id", "course_id")
+        return coviewing_recommendations(seen, coviewing_pairs(seen))
+
+    hits, popular_hits = _held_out_hits(spark, sf001, recommend)
+    assert hits >= 0.95 * popular_hits > 0
+
+
 def test_recommendations_follow_co_viewing(spark):
     from learnlytics.operators.models import course_recommendations
 
@@ -118,3 +157,12 @@ def test_completion_predictor_holds_out_users(spark, sf001):
     base_rate = held_out.agg(F.avg("completed")).first()[0]
     assert accuracy >= max(base_rate, 1 - base_rate) - 0.01
     assert held_out.where((F.col("probability") < 0) | (F.col("probability") > 1)).count() == 0
+
+
+def test_completion_predictor_ranks_completers_first(spark, sf001):
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator
+
+    held_out = engagement.course_completion_predictor(spark, sf001).where("is_test")
+    auc = BinaryClassificationEvaluator(labelCol="completed", rawPredictionCol="probability",
+                                        metricName="areaUnderROC").evaluate(held_out)
+    assert auc > 0.65
