@@ -1,9 +1,11 @@
 """Readers with declared schemas, result sinks and stream sources."""
 
 from learnlytics.sources.sinks import (
+    compact_changelog,
     latest_revision,
     materialize,
     read_changelog,
+    read_folded,
     summed_deltas,
     write_batch_partition,
     write_result,
@@ -21,8 +23,8 @@ from learnlytics.sources.tables import (
 )
 
 __all__ = [
-    "SCHEMAS", "latest_revision", "materialize", "read_changelog", "read_declared",
-    "read_table", "scan_csv_glob", "scan_csv_header", "scan_csv_positional", "scan_text",
+    "SCHEMAS", "compact_changelog", "latest_revision", "materialize", "read_changelog", "read_declared",
+    "read_folded", "read_table", "scan_csv_glob", "scan_csv_header", "scan_csv_positional", "scan_text",
     "stream_folder", "stream_lines", "stream_table", "stream_topic", "summed_deltas",
     "table_path", "write_batch_partition", "write_result",
 ]
