@@ -136,3 +136,22 @@ def test_pane_compaction_keeps_counts(spark, sf0001, scratch_dir):
     want = sorted(map(tuple, pane_counts(S.with_arrival_level(lines), "received_at", "level", 3)
                       .select("pane_start", "level", "count").collect()))
     assert got == want
+
+
+def test_text_folder_stream_counts_every_line(spark, scratch_dir):
+    from learnlytics.sources.streams import stream_lines
+
+    folder = os.path.join(scratch_dir, "logs")
+    os.makedirs(folder)
+    # Made-up log lines for the test.
+    lines = ["WARN,Mon Mar 02 10:15:30 UTC 2026", "INFO,Mon Mar 02 10:15:31 UTC 2026",
+             "WARN,Mon Mar 02 10:15:32 UTC 2026", "", "ERROR"]
+    with open(os.path.join(folder, "part-1.log"), "w") as handle:
+        handle.write("\n".join(lines) + "\n")
+    state = os.path.join(scratch_dir, "state")
+    stream = S.with_arrival_level(stream_lines(spark, "text", path=folder))
+    S.pane_count_stream(stream, state, "level", "received_at", 3)
+    counts = {}
+    for r in S.read_panes(spark, state, "level").collect():
+        counts[r.level] = counts.get(r.level, 0) + r["count"]
+    assert counts == {"WARN": 2, "INFO": 1, "": 1, "ERROR": 1}
