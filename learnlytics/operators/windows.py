@@ -71,6 +71,17 @@ def sliding_counts(panes: DataFrame, key: str, size_seconds: int, slide_seconds:
     if size // slide <= COPY_PANES_UP_TO and not keep_block:
         return sliding_counts_expanded(panes, key, size, slide, measure).select(
             "window_end", key, measure)
+    stretches = _stretches(panes, key, size, slide, measure)
+    out = _expand(stretches, key, slide, measure)
+    return out if keep_block else out.drop("_block")
+
+
+def _stretches(panes: DataFrame, key: str, size: int, slide: int, measure: str) -> DataFrame:
+    """Constant stretches of each key's window sum: key, _block, e, _next, _value > 0.
+
+    The sum holds ``_value`` for window ends in ``[e, _next)``; every stretch lies inside
+    one block of ``size`` seconds of window ends (``_block``).
+    """
     p = _seconds(F.col("pane_start"))
     changes = panes.select(
         F.col(key), F.explode(F.array(
@@ -89,18 +100,52 @@ def sliding_counts(panes: DataFrame, key: str, size_seconds: int, slide_seconds:
                               name="_value")
     block = F.floor(F.col("e") / size).cast("long")
     next_point = F.lead("e").over(Window.partitionBy(key, block).orderBy("e"))
-    stretches = (running.withColumn("_block", block)
-                 .withColumn("_next", F.coalesce(next_point, (F.col("_block") + 1) * size))
-                 .where(F.col("_value") > 0))
-    tasks = int(panes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (running.withColumn("_block", block)
+            .withColumn("_next", F.coalesce(next_point, (F.col("_block") + 1) * size))
+            .where(F.col("_value") > 0))
+
+
+def _expand(stretches: DataFrame, key: str, slide: int, measure: str) -> DataFrame:
+    """One row per window end of every stretch: _block, window_end, key, measure."""
+    tasks = int(stretches.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     spread = stretches.repartition(tasks, "_block")
     ends = spread.select(
         "_block", F.col(key), F.col("_value").alias(measure),
         F.explode(F.sequence(F.col("e"), F.col("_next") - slide, F.lit(slide).cast("long")))
         .alias("_end"))
-    out = ends.select("_block", F.timestamp_seconds("_end").alias("window_end"), key,
-                      F.col(measure).cast("long").alias(measure))
-    return out if keep_block else out.drop("_block")
+    return ends.select("_block", F.timestamp_seconds("_end").alias("window_end"), key,
+                       F.col(measure).cast("long").alias(measure))
+
+
+def sliding_top_k(panes: DataFrame, key: str, size_seconds: int, slide_seconds: int, k: int,
+                  measure: str = "count") -> DataFrame:
+    """Top ``k`` keys of every sliding window: window_end, key, measure, rank.
+
+    Exact, and it expands only keys that can reach a top ``k`` within a block of window
+    ends: if ``L`` is the ``k``-th largest lowest sum of any key over the block, at least
+    ``k`` keys reach ``L`` at every window end of the block, so a key whose highest sum
+    in the block stays below ``L`` never ranks there. With skewed popularity most keys
+    drop out before their per-second rows are made.
+    """
+    size, slide = int(size_seconds), int(slide_seconds)
+    if size % slide:
+        raise ValueError("the window size must be a multiple of the slide")
+    stretches = _stretches(panes, key, size, slide, measure)
+    per_key = stretches.groupBy("_block", key).agg(
+        F.max("_value").alias("_high"),
+        F.min("_value").alias("_low_seen"),
+        F.sum(F.col("_next") - F.col("e")).alias("_covered"))
+    # A key not positive over the whole block has a lowest sum of 0.
+    low = F.when(F.col("_covered") >= size, F.col("_low_seen")).otherwise(F.lit(0))
+    by_low = Window.partitionBy("_block").orderBy(F.desc("_low"), F.asc(key))
+    floors = (per_key.withColumn("_low", low)
+              .withColumn("_r", F.row_number().over(by_low))
+              .where(F.col("_r") == int(k)).select("_block", F.col("_low").alias("_floor")))
+    keep = (per_key.join(floors, "_block", "left")
+            .where(F.col("_floor").isNull() | (F.col("_high") >= F.col("_floor")))
+            .select("_block", key))
+    pruned = stretches.join(keep, ["_block", key], "left_semi")
+    return rank_windows(_expand(pruned, key, slide, measure), key, k, measure)
 
 
 def sliding_counts_expanded(panes: DataFrame, key: str, size_seconds: int, slide_seconds: int,

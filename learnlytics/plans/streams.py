@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from learnlytics.operators.windows import rank_windows, sliding_counts
+from learnlytics.operators.windows import sliding_counts, sliding_top_k
 from learnlytics.session import new_run_path
 from learnlytics.sources.streams import stream_table
 from learnlytics.streaming import jobs as S
@@ -65,9 +65,8 @@ def stream_course_leaderboard(spark: SparkSession, data_dir: str, location: str
     S.pane_count_stream(views, where, "course_name", "timestamp", BOARD_SLIDE_SECONDS,
                         window_seconds=BOARD_WINDOW_SECONDS, top=BOARD_SIZE, trigger=trigger)
     panes = S.read_panes(spark, where, "course_name")
-    counts = sliding_counts(panes, "course_name", BOARD_WINDOW_SECONDS, BOARD_SLIDE_SECONDS,
-                            keep_block=True)
-    return rank_windows(counts, "course_name", BOARD_SIZE)
+    return sliding_top_k(panes, "course_name", BOARD_WINDOW_SECONDS, BOARD_SLIDE_SECONDS,
+                         BOARD_SIZE)
 
 
 def stream_view_totals(spark: SparkSession, data_dir: str, location: str | None = None,

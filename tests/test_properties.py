@@ -74,3 +74,20 @@ def test_month_pivot_cells_sum_to_readable_rows(spark, sf001):
     total = L.month_pivot(logs).select(sum(F.col(m) for m in MONTH_NAMES).alias("t")).agg(F.sum("t")).first()[0]
     readable = L.with_log_time(logs).where(F.col("_t").isNotNull()).count()
     assert total == readable
+
+
+@pytest.mark.parametrize("seed,k", [(4, 1), (5, 3), (6, 10)])
+def test_pruned_top_k_equals_full_ranking(spark, seed, k):
+    from learnlytics.operators.windows import rank_windows, sliding_top_k
+
+    rng = random.Random(seed)
+    t0 = dt.datetime(2026, 3, 2)
+    keys = [f"c{i}" for i in range(12)]
+    # Skewed popularity: early keys are drawn far more often.
+    rows = [(keys[min(int(rng.expovariate(0.4)), 11)],
+             t0 + dt.timedelta(seconds=rng.randrange(0, 400)), 1) for _ in range(300)]
+    panes = (spark.createDataFrame(rows, "key string, pane_start timestamp, count long")
+             .groupBy("key", "pane_start").agg(F.sum("count").alias("count")))
+    full = rank_windows(sliding_counts(panes, "key", 60, 1, keep_block=True), "key", k)
+    pruned = sliding_top_k(panes, "key", 60, 1, k)
+    assert sorted(map(tuple, pruned.collect())) == sorted(map(tuple, full.collect()))
