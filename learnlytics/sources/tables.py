@@ -77,14 +77,26 @@ SCHEMAS: dict[str, T.StructType] = {
 }
 
 
-def table_path(data_dir: str, name: str) -> str:
-    """Location of table ``name`` in a folder holding one Parquet file per table."""
-    return f"{data_dir.rstrip('/')}/{name}.parquet"
+# Exports that arrive as CSV with a header row; the catalogue and view files have none.
+CSV_WITH_HEADER = {"exam_results", "log_entries"}
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read table ``name`` from ``data_dir`` with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+def table_path(data_dir: str, name: str, fmt: str = "parquet") -> str:
+    """Location of table ``name`` in a folder holding one file (or folder) per table."""
+    return f"{data_dir.rstrip('/')}/{name}.{fmt}"
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
+    """Read table ``name`` from ``data_dir`` with its declared schema.
+
+    ``fmt="csv"`` reads ``<name>.csv``: exam results and the log export with their
+    header row, the other tables by column position; all values are kept untrimmed, and
+    an empty field reads as NULL (CSV does not tell the two apart).
+    """
+    if fmt == "csv":
+        return read_declared(spark, table_path(data_dir, name, "csv"), SCHEMAS[name], fmt="csv",
+                             header=name in CSV_WITH_HEADER)
+    return spark.read.schema(SCHEMAS[name]).format(fmt).load(table_path(data_dir, name, fmt))
 
 
 def read_declared(spark: SparkSession, path: str, schema: T.StructType,

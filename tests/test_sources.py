@@ -68,3 +68,25 @@ def test_batch_partitions_are_idempotent(spark, scratch_dir):
     assert {tuple(r) for r in latest_revision(log, ["k"]).collect()} == {("a", 5), ("b", 2)}
     assert {tuple(r) for r in summed_deltas(log, ["k"], "n").collect()} == {("a", 6), ("b", 2)}
     assert log.where(F.col("_batch") == 1).count() == 1
+
+
+def test_csv_exports_round_trip(spark, sf0001, scratch_dir):
+    from learnlytics.operators import exams as X
+    from learnlytics.sources.tables import CSV_WITH_HEADER, read_table
+
+    for name in ("exam_results", "log_entries", "chapters", "course_titles", "chapter_views"):
+        parquet = read_table(spark, sf0001, name)
+        (parquet.coalesce(1).write.option("header", str(name in CSV_WITH_HEADER).lower())
+         .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
+         .csv(os.path.join(scratch_dir, f"{name}.csv")))
+        from_csv = read_table(spark, scratch_dir, name, fmt="csv")
+        assert from_csv.schema == parquet.schema
+        # An empty CSV field reads as NULL, so compare with empty strings as NULL.
+        text = [f.name for f in parquet.schema if f.dataType.simpleString() == "string"]
+        blanked = parquet.select(*[F.when(F.col(c) != "", F.col(c)).alias(c) if c in text else c
+                                   for c in parquet.columns])
+        assert sorted(map(repr, from_csv.collect())) == sorted(map(repr, blanked.collect())), name
+    report_csv = X.exam_report(read_table(spark, scratch_dir, "exam_results", fmt="csv")).collect()
+    # Empty and missing scores both count as missing, so the report is unchanged.
+    report = X.exam_report(read_table(spark, sf0001, "exam_results")).collect()
+    assert sorted(map(repr, report_csv)) == sorted(map(repr, report))
