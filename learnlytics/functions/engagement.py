@@ -29,7 +29,7 @@ def completion_points(percent: str | Column = "percent", inclusive: bool = False
     return points.cast("int")
 
 
-VIEW_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+VIEW_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def view_time(text: str | Column = "date_and_time") -> Column:

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 SUBJECT_PASS_PREFIXES: dict[str, tuple[str, ...]] = {"Biology": ("A",)}
 DEFAULT_PASS_PREFIXES: tuple[str, ...] = ("A", "B", "C")
 
-DECIMAL_PATTERN = r"^[0-9]+(\.[0-9]+)?$"
-YEAR_PATTERN = r"^[0-9]{4}$"
+DECIMAL_PATTERN = r"^[0-9]+(\.[0-9]+)?\z"
+YEAR_PATTERN = r"^[0-9]{4}\z"
 
 
 def _col(c: str | Column) -> Column:

@@ -70,6 +70,7 @@ def test_cleaning_before_number_test(spark):
     (None, None),
     ("2026-01-01 10:00", None),
     ("2026-01-01  10:00:00", None),
+    ("2025-04-07 09:03:11\n", None),
 ])
 def test_readable_log_times(spark, text, parts):
     got = _one(spark, text, parse_log_datetime("v"))
@@ -86,6 +87,7 @@ def test_readable_log_times(spark, text, parts):
     ("Mon Mar 02 10:15:30 CET 2026", None),
     ("Mon Mar 02 10:15:30 UTC 2026,retry=3", None),
     ("mon Mar 02 10:15:30 UTC 2026", None),
+    ("Mon Mar 02 10:15:30 UTC 2026\n", None),
 ])
 def test_line_dates(spark, text, expected):
     assert _one(spark, text, parse_line_date("v")) == expected
@@ -109,7 +111,7 @@ def test_pass_rule(spark, subject, grade, expected):
 
 @pytest.mark.parametrize("score,value", [
     ("67", 67.0), (" 67", 67.0), ("67.0", 67.0), ("ABS", None), ("", None), ("1O0", None),
-    (None, None), ("-5", None), ("1e2", None),
+    (None, None), ("-5", None), ("1e2", None), ("67\n", None),
 ])
 def test_counted_scores(spark, score, value):
     assert _one(spark, score, counted_score("v")) == value
@@ -121,3 +123,15 @@ def test_rules_stay_in_the_jvm(spark):
                      parse_log_datetime("v"), parse_line_date("v"), F.lit(1))._jdf \
         .queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_trailing_line_break_is_not_a_valid_year_or_time(spark):
+    from learnlytics.functions.engagement import view_time
+    from learnlytics.operators.exams import invalid_rows
+    from learnlytics.sources.tables import EXAM_RESULTS
+
+    assert _one(spark, "2026-01-31 23:59:59\n", view_time("v")) is None
+    assert _one(spark, "2026-01-31 23:59:59", view_time("v")) == dt.datetime(2026, 1, 31, 23, 59, 59)
+    rows = [("S1", "EC1", "Math", "2016\n", "1", "70", "B"), ("S2", "EC1", "Math", "2016", "1", "70", "B")]
+    reasons = [r.reason for r in invalid_rows(spark.createDataFrame(rows, EXAM_RESULTS)).collect()]
+    assert reasons == ["year"]
