@@ -10,7 +10,8 @@ bounded by tasks x courses², whatever the number of users, and no group ever ex
 into its pairs.
 
 PageRank on the weighted co-viewing graph runs as power iteration over DataFrames;
-every iteration is checkpointed to the session's checkpoint folder to cut lineage.
+every iteration's ranks are written to the run folder below the checkpoint folder,
+which cuts lineage on shared storage.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 
 from learnlytics.operators.engagement import known_viewer_views, views_with_course
 from learnlytics.operators.relational import is_small, lookup_join, top_k_per_group
-from learnlytics.session import ensure_checkpoint_root
+from learnlytics.session import new_run_path
 
 
 def course_viewers(views: DataFrame, chapters: DataFrame) -> DataFrame:
@@ -58,8 +59,13 @@ def weighted_pagerank(vertices: DataFrame, pairs: DataFrame, damping: float = 0.
     ``vertices`` has ``course_id``; ``pairs`` has course_a, course_b, shared_viewers,
     each undirected edge once. A vertex without edges spreads its rank evenly over all
     vertices. Iterates until no rank changes by more than ``tolerance`` (relative).
+
+    Each iteration writes its ranks as a table in the run folder (cutting lineage on
+    shared storage) and runs one aggregate that gives both the largest change and the
+    rank held by vertices with edges, which the next iteration needs.
     """
-    ensure_checkpoint_root(vertices.sparkSession)
+    spark = vertices.sparkSession
+    root = new_run_path(spark, "pagerank")
     n = vertices.count()
     if n == 0:
         return vertices.select("course_id", F.lit(0.0).alias("pagerank"))
@@ -68,26 +74,35 @@ def weighted_pagerank(vertices: DataFrame, pairs: DataFrame, damping: float = 0.
         pairs.select(F.col("course_b").alias("src"), F.col("course_a").alias("dst"),
                      F.col("shared_viewers").cast("double").alias("w")))
     out_weight = both.groupBy("src").agg(F.sum("w").alias("total"))
-    transitions = (both.join(out_weight, "src")
-                   .select("src", "dst", (F.col("w") / F.col("total")).alias("p"))
-                   .checkpoint())
-    ranks = vertices.select("course_id", F.lit(1.0 / n).alias("rank")).checkpoint()
-    for _ in range(max_iterations):
-        contrib = (transitions.join(ranks.withColumnRenamed("course_id", "src"), "src")
+    transitions = both.join(out_weight, "src").select(
+        "src", "dst", (F.col("w") / F.col("total")).alias("p"))
+    transitions.write.parquet(f"{root}/transitions")
+    transitions = spark.read.parquet(f"{root}/transitions")
+    flagged = vertices.join(out_weight.select(F.col("src").alias("course_id"),
+                                              F.lit(True).alias("linked")), "course_id", "left")
+    flagged = flagged.select("course_id", F.coalesce("linked", F.lit(False)).alias("linked"))
+    flagged.write.parquet(f"{root}/vertices")
+    flagged = spark.read.parquet(f"{root}/vertices")
+    ranks = flagged.withColumn("rank", F.lit(1.0 / n))
+    linked_rank = flagged.where("linked").count() / n
+    for i in range(max_iterations):
+        contrib = (transitions.join(ranks.select(F.col("course_id").alias("src"), "rank"), "src")
                    .groupBy("dst").agg(F.sum(F.col("rank") * F.col("p")).alias("c")))
-        linked = contrib.agg(F.sum("c")).first()[0] or 0.0
         # Rank that does not flow along an edge (dangling vertices and the teleport
         # share) is spread evenly, which keeps the ranks summing to 1.
-        spread = (1.0 - damping * linked) / n
-        updated = (vertices.join(contrib.withColumnRenamed("dst", "course_id"), "course_id", "left")
-                   .select("course_id",
+        spread = (1.0 - damping * linked_rank) / n
+        updated = (flagged.join(contrib.withColumnRenamed("dst", "course_id"), "course_id", "left")
+                   .select("course_id", "linked",
                            (F.lit(damping) * F.coalesce(F.col("c"), F.lit(0.0)) + F.lit(spread))
-                           .alias("rank"))
-                   .checkpoint())
-        change = (updated.join(ranks.withColumnRenamed("rank", "old"), "course_id")
-                  .agg(F.max(F.abs(F.col("rank") - F.col("old")) / F.col("old"))).first()[0])
-        ranks = updated
-        if change is not None and change < tolerance:
+                           .alias("rank")))
+        updated.write.parquet(f"{root}/ranks/iteration={i}")
+        updated = spark.read.parquet(f"{root}/ranks/iteration={i}")
+        stats = (updated.join(ranks.select("course_id", F.col("rank").alias("old")), "course_id")
+                 .agg(F.max(F.abs(F.col("rank") - F.col("old")) / F.col("old")).alias("change"),
+                      F.sum(F.when(F.col("linked"), F.col("rank")).otherwise(0.0)).alias("held"))
+                 .first())
+        ranks, linked_rank = updated, stats["held"] or 0.0
+        if stats["change"] is not None and stats["change"] < tolerance:
             break
     return ranks.select("course_id", F.col("rank").alias("pagerank"))
 
