@@ -47,3 +47,22 @@ def test_batch_jobs_have_no_python_or_cartesian(spark, sf001):
         plan = _plan(job(spark, sf001))
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan, job.__name__
         assert "CartesianProduct" not in plan, job.__name__
+
+
+def test_newer_operators_have_no_python_or_cartesian(spark, sf001):
+    from learnlytics.operators import coviewing as C
+    from learnlytics.operators import windows as W
+    from learnlytics.streaming.jobs import decode_view_events
+
+    views = read_table(spark, sf001, "chapter_views")
+    chapters = read_table(spark, sf001, "chapters")
+    viewers = C.course_viewers(views, chapters)
+    panes = W.pane_counts(decode_view_events(read_table(spark, sf001, "view_records")),
+                          "timestamp", "course_name", 1)
+    for df in (C.coviewing_recommendations(viewers, C.coviewing_pairs(viewers)),
+               W.sliding_top_k(panes, "course_name", 3600, 1, 10),
+               engagement.course_watch_sessions(spark, sf001),
+               logs.log_error_bursts(spark, sf001)):
+        plan = _plan(df)
+        assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+        assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
