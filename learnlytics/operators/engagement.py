@@ -201,3 +201,30 @@ def watch_sessions(views: DataFrame, gap_minutes: int = 30,
         F.size(F.array_distinct(F.flatten(F.collect_list("chapters")))).cast("long").alias("chapters"),
     ).select("user_id", F.col("session").cast("long").alias("session"), "session_start",
              "session_end", "views", "chapters")
+
+
+def chapter_positions(chapters: DataFrame) -> DataFrame:
+    """(course_id, chapter_id, position): 1-based place of each chapter in its course."""
+    in_course = Window.partitionBy("course_id").orderBy("chapter_id")
+    return chapters.select("course_id", "chapter_id").withColumn(
+        "position", F.row_number().over(in_course))
+
+
+def course_dropoff(views: DataFrame, chapters: DataFrame) -> DataFrame:
+    """Per catalogued chapter: known viewers whose furthest chapter in the course is it.
+
+    The furthest chapter is the highest catalogue position among the chapters a viewer
+    watched; viewers who reached the last chapter stop there. One row per chapters row:
+    course_id, chapter_id, position, stopped (0 when nobody stops there). Per (course,
+    user) the furthest position is a partially aggregated maximum, so heavy viewers and
+    hot chapters collapse before the shuffle.
+    """
+    positions = chapter_positions(chapters)
+    small = is_small(chapters)
+    watched = lookup_join(known_viewer_views(views).select("user_id", "chapter_id"),
+                          positions, "chapter_id", small=small)
+    furthest = watched.groupBy("course_id", "user_id").agg(F.max("position").alias("position"))
+    stopped = furthest.groupBy("course_id", "position").agg(F.count(F.lit(1)).alias("stopped"))
+    return (positions.join(stopped, ["course_id", "position"], "left")
+            .select("course_id", "chapter_id", "position",
+                    F.coalesce("stopped", F.lit(0)).cast("long").alias("stopped")))

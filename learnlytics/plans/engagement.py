@@ -168,6 +168,11 @@ def course_watch_sessions(spark: SparkSession, data_dir: str, gap_minutes: int =
     return E.watch_sessions(_views(spark, data_dir), gap_minutes)
 
 
+def course_dropoff_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Viewers who stop at each chapter: their furthest chapter watched in the course."""
+    return E.course_dropoff(_views(spark, data_dir), _chapters(spark, data_dir))
+
+
 # Per-user progress in SQL; the points use strict bands on a truncated percentage.
 USER_COURSE_PROGRESS_SQL = """
 WITH pairs AS (
@@ -304,3 +309,17 @@ SELECT v.user_id, CAST(n.session AS BIGINT) AS session,
 FROM timed v JOIN numbered n ON v.user_id = n.user_id AND v.t = n.t
 GROUP BY v.user_id, n.session
 """
+
+COURSE_DROPOFF_POINTS_SQL = """
+WITH positions AS (
+  SELECT course_id, chapter_id,
+         CAST(row_number() OVER (PARTITION BY course_id ORDER BY chapter_id) AS INTEGER) AS position
+  FROM chapters),
+furthest AS (
+  SELECT p.course_id, v.user_id, max(p.position) AS position
+  FROM chapter_views v JOIN positions p ON v.chapter_id = p.chapter_id
+  WHERE v.user_id IS NOT NULL GROUP BY 1, 2),
+stopped AS (SELECT course_id, position, count(*) AS stopped FROM furthest GROUP BY 1, 2)
+SELECT p.course_id, p.chapter_id, p.position, coalesce(s.stopped, 0) AS stopped
+FROM positions p LEFT JOIN stopped s ON p.course_id = s.course_id AND p.position = s.position
+"""

@@ -49,3 +49,11 @@ def test_level_shares_sum_to_one(spark, sf001):
 def test_level_counts_sum_to_rows(spark, sf001):
     counted = logs.log_level_counts(spark, sf001).agg(F.sum("count")).first()[0]
     assert counted == read_table(spark, sf001, "log_lines").count()
+
+
+def test_dropoff_counts_every_viewer_once(spark, sf001):
+    stopped = (engagement.course_dropoff_points(spark, sf001).groupBy("course_id")
+               .agg(F.sum("stopped").alias("stopped")))
+    viewers = engagement.course_completion_summary(spark, sf001).select("course_id", "viewers")
+    joined = stopped.join(viewers, "course_id", "left")
+    assert joined.where(F.coalesce(F.col("viewers"), F.lit(0)) != F.col("stopped")).count() == 0
