@@ -228,3 +228,38 @@ def course_dropoff(views: DataFrame, chapters: DataFrame) -> DataFrame:
     return (positions.join(stopped, ["course_id", "position"], "left")
             .select("course_id", "chapter_id", "position",
                     F.coalesce("stopped", F.lit(0)).cast("long").alias("stopped")))
+
+
+def viewer_retention(views: DataFrame) -> DataFrame:
+    """Monthly cohort retention of known viewers.
+
+    A viewer's cohort is the calendar month of their first view with a readable time.
+    One row per cohort and month offset that has activity: cohort_month (first day of
+    the month), months_since (0 for the cohort month), active_viewers (cohort members
+    with a view in that month), cohort_size and retention (active_viewers / cohort_size).
+
+    The months a viewer was active are gathered per user with a partially aggregated
+    set, so a heavy viewer sends at most one entry per month from each map task: one
+    shuffle keyed on user_id, bounded by the time span rather than by the view count.
+    The cohort cells are then a small aggregation of (cohort, offset) keys.
+    """
+    # Unreadable times give a NULL month, which the set skips: the time is parsed once
+    # per row, and a viewer with no readable time has an empty set and no cohort.
+    at = view_time("date_and_time")
+    timed = known_viewer_views(views).select(
+        "user_id", (F.year(at) * 12 + F.month(at) - 1).alias("ym"))
+    per_user = timed.groupBy("user_id").agg(F.collect_set("ym").alias("months"))
+    active = per_user.select(F.array_min("months").alias("first_ym"),
+                             F.explode("months").alias("ym"))
+    cells = (active.groupBy("first_ym", (F.col("ym") - F.col("first_ym")).alias("months_since"))
+             .agg(F.count(F.lit(1)).alias("active_viewers")))
+    cohort = Window.partitionBy("first_ym")
+    size = F.max(F.when(F.col("months_since") == 0, F.col("active_viewers"))).over(cohort)
+    return (cells.withColumn("cohort_size", size)
+            .select(F.make_date(F.floor(F.col("first_ym") / 12).cast("int"),
+                                (F.col("first_ym") % 12 + 1).cast("int"),
+                                F.lit(1)).alias("cohort_month"),
+                    F.col("months_since").cast("int").alias("months_since"),
+                    F.col("active_viewers").cast("long").alias("active_viewers"),
+                    F.col("cohort_size").cast("long").alias("cohort_size"),
+                    (F.col("active_viewers") / F.col("cohort_size")).alias("retention")))

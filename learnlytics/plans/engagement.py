@@ -173,6 +173,11 @@ def course_dropoff_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return E.course_dropoff(_views(spark, data_dir), _chapters(spark, data_dir))
 
 
+def viewer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly cohort retention: share of each first-view month's viewers active later."""
+    return E.viewer_retention(_views(spark, data_dir))
+
+
 # Per-user progress in SQL; the points use strict bands on a truncated percentage.
 USER_COURSE_PROGRESS_SQL = """
 WITH pairs AS (
@@ -323,3 +328,29 @@ stopped AS (SELECT course_id, position, count(*) AS stopped FROM furthest GROUP
 SELECT p.course_id, p.chapter_id, p.position, coalesce(s.stopped, 0) AS stopped
 FROM positions p LEFT JOIN stopped s ON p.course_id = s.course_id AND p.position = s.position
 """
+
+# Cohort retention in SQL: months as year * 12 + month - 1, cohorts from the first month.
+VIEWER_RETENTION_SQL = """
+WITH timed AS (
+  SELECT user_id, strptime(date_and_time, '%Y-%m-%d %H:%M:%S') AS t
+  FROM chapter_views
+  WHERE user_id IS NOT NULL
+    AND regexp_full_match(date_and_time, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+    AND try_strptime(date_and_time, '%Y-%m-%d %H:%M:%S') IS NOT NULL),
+active AS (SELECT DISTINCT user_id, year(t) * 12 + month(t) - 1 AS ym FROM timed),
+cohorts AS (SELECT user_id, min(ym) AS first_ym FROM active GROUP BY user_id),
+cells AS (
+  SELECT c.first_ym, a.ym - c.first_ym AS months_since, count(*) AS active_viewers
+  FROM active a JOIN cohorts c ON a.user_id = c.user_id
+  GROUP BY 1, 2),
+sized AS (
+  SELECT x.*, (SELECT y.active_viewers FROM cells y
+               WHERE y.first_ym = x.first_ym AND y.months_since = 0) AS cohort_size
+  FROM cells x)
+SELECT make_date(CAST(first_ym // 12 AS INTEGER), CAST(first_ym % 12 + 1 AS INTEGER), 1) AS cohort_month,
+       CAST(months_since AS INTEGER) AS months_since,
+       CAST(active_viewers AS BIGINT) AS active_viewers,
+       CAST(cohort_size AS BIGINT) AS cohort_size,
+       active_viewers / cohort_size AS retention
+FROM sized
+"""

@@ -62,7 +62,8 @@ def test_newer_operators_have_no_python_or_cartesian(spark, sf001):
     for df in (C.coviewing_recommendations(viewers, C.coviewing_pairs(viewers)),
                W.sliding_top_k(panes, "course_name", 3600, 1, 10),
                engagement.course_watch_sessions(spark, sf001),
-               logs.log_error_bursts(spark, sf001)):
+               logs.log_error_bursts(spark, sf001),
+               engagement.viewer_retention(spark, sf001)):
         plan = _plan(df)
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
         assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
