@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from learnlytics.functions.exams import (
@@ -159,3 +159,26 @@ def student_summary(exams: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("exams"),
         F.count_if(F.col("passed")).cast("long").alias("passed"),
         F.avg("_score").alias("score_average"))
+
+
+def pass_rate_trend(exams: DataFrame) -> DataFrame:
+    """Year-over-year change of each subject's pass rate.
+
+    Only rows with a subject and a four-digit year count; a (subject, year) appears when
+    at least one of its exams was graded. One row per such pair: subject, year (int),
+    graded, pass_rate, previous_year (the subject's latest earlier year with a rate),
+    previous_pass_rate and change (pass_rate - previous_pass_rate); the previous
+    columns are NULL for a subject's first year. The lag runs over the aggregated rates,
+    one row per year of a subject, so a skewed subject costs no more than any other.
+    """
+    flagged = (with_pass_flag(exams)
+               .where(F.col("subject").isNotNull() & F.col("year").rlike(YEAR_PATTERN))
+               .withColumn("year", F.col("year").cast("int")))
+    rates = pass_rates(flagged, ["subject", "year"]).where(F.col("graded") > 0)
+    in_subject = Window.partitionBy("subject").orderBy("year")
+    return (rates
+            .withColumn("previous_year", F.lag("year").over(in_subject))
+            .withColumn("previous_pass_rate", F.lag("pass_rate").over(in_subject))
+            .select("subject", "year", "graded", "pass_rate", "previous_year",
+                    "previous_pass_rate",
+                    (F.col("pass_rate") - F.col("previous_pass_rate")).alias("change")))

@@ -53,6 +53,11 @@ def exam_pass_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return X.pass_rates(flagged, ["subject", "year"])
 
 
+def exam_pass_rate_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pass rate per subject and readable year with its change from the previous year."""
+    return X.pass_rate_trend(_exams(spark, data_dir))
+
+
 def exam_center_pass_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass rate per exam centre."""
     flagged = X.with_pass_flag(_exams(spark, data_dir)).where(F.col("exam_center_id").isNotNull())
@@ -122,6 +127,21 @@ FROM (SELECT subject, year, {_PASSED} AS p FROM exam_results
 GROUP BY subject, year
 """
 
+EXAM_PASS_RATE_TREND_SQL = f"""
+WITH rates AS (
+  SELECT subject, CAST(year AS INTEGER) AS year, count(p) AS graded,
+         count(CASE WHEN p THEN 1 END) / count(p) AS pass_rate
+  FROM (SELECT subject, year, {_PASSED} AS p FROM exam_results
+        WHERE subject IS NOT NULL AND regexp_full_match(year, '[0-9]{{4}}'))
+  GROUP BY subject, year
+  HAVING count(p) > 0)
+SELECT subject, year, graded, pass_rate,
+       lag(year) OVER (PARTITION BY subject ORDER BY year) AS previous_year,
+       lag(pass_rate) OVER (PARTITION BY subject ORDER BY year) AS previous_pass_rate,
+       pass_rate - lag(pass_rate) OVER (PARTITION BY subject ORDER BY year) AS change
+FROM rates
+"""
+
 EXAM_CENTER_PASS_RATES_SQL = f"""
 SELECT exam_center_id, count(p) AS graded, count(CASE WHEN p THEN 1 END) AS passed,
        CASE WHEN count(p) > 0 THEN count(CASE WHEN p THEN 1 END) / count(p) END AS pass_rate
