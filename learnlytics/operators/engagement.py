@@ -230,6 +230,25 @@ def course_dropoff(views: DataFrame, chapters: DataFrame) -> DataFrame:
                     F.coalesce("stopped", F.lit(0)).cast("long").alias("stopped")))
 
 
+
+def course_rewatch_rates(views: DataFrame, chapters: DataFrame) -> DataFrame:
+    """Per catalogued course: how much of its viewing by known viewers is rewatching.
+
+    One row per course with views: course_id, views (rows by known viewers),
+    distinct_pairs (distinct viewer and chapter pairs), rewatches (views beyond the first
+    of each pair) and rewatch_share (rewatches / views). Views are first counted per
+    (user, chapter) with map-side partial aggregation, so a hot chapter spreads over its
+    viewers; the catalogue join then runs on those counts, not on the raw views.
+    """
+    pairs = (known_viewer_views(views).groupBy("user_id", "chapter_id")
+             .agg(F.count(F.lit(1)).alias("_n")))
+    attached = lookup_join(pairs, chapters.select("chapter_id", "course_id"), "chapter_id")
+    totals = attached.groupBy("course_id").agg(F.sum("_n").cast("long").alias("views"),
+                                               F.count(F.lit(1)).alias("distinct_pairs"))
+    rewatches = F.col("views") - F.col("distinct_pairs")
+    return totals.select("course_id", "views", "distinct_pairs", rewatches.alias("rewatches"),
+                         (rewatches / F.col("views")).alias("rewatch_share"))
+
 def viewer_retention(views: DataFrame) -> DataFrame:
     """Monthly cohort retention of known viewers.
 

@@ -173,6 +173,11 @@ def course_dropoff_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return E.course_dropoff(_views(spark, data_dir), _chapters(spark, data_dir))
 
 
+
+def course_rewatch_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each course's views by known viewers that rewatch a chapter."""
+    return E.course_rewatch_rates(_views(spark, data_dir), _chapters(spark, data_dir))
+
 def viewer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly cohort retention: share of each first-view month's viewers active later."""
     return E.viewer_retention(_views(spark, data_dir))
@@ -329,6 +334,17 @@ SELECT p.course_id, p.chapter_id, p.position, coalesce(s.stopped, 0) AS stopped
 FROM positions p LEFT JOIN stopped s ON p.course_id = s.course_id AND p.position = s.position
 """
 
+COURSE_REWATCH_RATES_SQL = """
+WITH pairs AS (
+  SELECT user_id, chapter_id, count(*) AS n FROM chapter_views
+  WHERE user_id IS NOT NULL GROUP BY user_id, chapter_id)
+SELECT c.course_id, CAST(sum(p.n) AS BIGINT) AS views, count(*) AS distinct_pairs,
+       CAST(sum(p.n) - count(*) AS BIGINT) AS rewatches,
+       (sum(p.n) - count(*)) / sum(p.n) AS rewatch_share
+FROM pairs p JOIN chapters c ON p.chapter_id = c.chapter_id
+GROUP BY c.course_id
+"""
+
 # Cohort retention in SQL: months as year * 12 + month - 1, cohorts from the first month.
 VIEWER_RETENTION_SQL = """
 WITH timed AS (
