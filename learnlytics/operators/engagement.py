@@ -249,6 +249,37 @@ def course_rewatch_rates(views: DataFrame, chapters: DataFrame) -> DataFrame:
     return totals.select("course_id", "views", "distinct_pairs", rewatches.alias("rewatches"),
                          (rewatches / F.col("views")).alias("rewatch_share"))
 
+
+def time_to_complete(views: DataFrame, chapters: DataFrame) -> DataFrame:
+    """Per catalogued course: how long viewers took to watch every chapter of it.
+
+    Only views by known viewers with a readable time count. A viewer completes a course
+    at the first time they have watched each of its chapters, that is the latest of
+    their first views of the chapters; the time taken runs from their first view in the
+    course. One row per course with at least one completer: course_id, completers,
+    mean_hours and longest_hours. First views are partial minima per (course, user,
+    chapter), so rewatches and heavy viewers collapse before the shuffle; the course
+    sizes come from the catalogue.
+    """
+    small = is_small(chapters)
+    timed = (known_viewer_views(views)
+             .select("user_id", "chapter_id",
+                     F.unix_seconds(view_time("date_and_time")).alias("t"))
+             .where(F.col("t").isNotNull()))
+    attached = lookup_join(timed, chapters.select("chapter_id", "course_id"), "chapter_id",
+                           small=small)
+    first_views = attached.groupBy("course_id", "user_id", "chapter_id").agg(F.min("t").alias("t"))
+    per_user = first_views.groupBy("course_id", "user_id").agg(
+        F.count(F.lit(1)).alias("watched"), F.min("t").alias("started"),
+        F.max("t").alias("finished"))
+    totals = chapters_per_course(chapters, "total")
+    done = (lookup_join(per_user, totals, "course_id", small=small)
+            .where(F.col("watched") == F.col("total"))
+            .withColumn("_hours", (F.col("finished") - F.col("started")) / 3600.0))
+    return done.groupBy("course_id").agg(
+        F.count(F.lit(1)).alias("completers"), F.avg("_hours").alias("mean_hours"),
+        F.max("_hours").alias("longest_hours"))
+
 def viewer_retention(views: DataFrame) -> DataFrame:
     """Monthly cohort retention of known viewers.
 

@@ -178,6 +178,11 @@ def course_rewatch_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of each course's views by known viewers that rewatch a chapter."""
     return E.course_rewatch_rates(_views(spark, data_dir), _chapters(spark, data_dir))
 
+
+def course_time_to_complete(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hours completers took from their first view of a course to its last new chapter."""
+    return E.time_to_complete(_views(spark, data_dir), _chapters(spark, data_dir))
+
 def viewer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly cohort retention: share of each first-view month's viewers active later."""
     return E.viewer_retention(_views(spark, data_dir))
@@ -345,6 +350,26 @@ FROM pairs p JOIN chapters c ON p.chapter_id = c.chapter_id
 GROUP BY c.course_id
 """
 
+COURSE_TIME_TO_COMPLETE_SQL = """
+WITH timed AS (
+  SELECT v.user_id, v.chapter_id, c.course_id,
+         epoch(strptime(v.date_and_time, '%Y-%m-%d %H:%M:%S')) AS t
+  FROM chapter_views v JOIN chapters c ON v.chapter_id = c.chapter_id
+  WHERE v.user_id IS NOT NULL
+    AND regexp_full_match(v.date_and_time, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+    AND try_strptime(v.date_and_time, '%Y-%m-%d %H:%M:%S') IS NOT NULL),
+firsts AS (SELECT course_id, user_id, chapter_id, min(t) AS t FROM timed GROUP BY 1, 2, 3),
+per_user AS (
+  SELECT course_id, user_id, count(*) AS watched, max(t) - min(t) AS secs
+  FROM firsts GROUP BY 1, 2),
+totals AS (SELECT course_id, count(*) AS total FROM chapters GROUP BY course_id)
+SELECT p.course_id, count(*) AS completers, avg(p.secs / 3600.0) AS mean_hours,
+       max(p.secs / 3600.0) AS longest_hours
+FROM per_user p JOIN totals t ON p.course_id = t.course_id
+WHERE p.watched = t.total
+GROUP BY p.course_id
+"""
+
 # Cohort retention in SQL: months as year * 12 + month - 1, cohorts from the first month.
 VIEWER_RETENTION_SQL = """
 WITH timed AS (

@@ -64,7 +64,8 @@ def test_newer_operators_have_no_python_or_cartesian(spark, sf001):
                engagement.course_watch_sessions(spark, sf001),
                logs.log_error_bursts(spark, sf001),
                engagement.viewer_retention(spark, sf001),
-               engagement.course_rewatch_rates(spark, sf001)):
+               engagement.course_rewatch_rates(spark, sf001),
+               engagement.course_time_to_complete(spark, sf001)):
         plan = _plan(df)
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
         assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
