@@ -28,6 +28,10 @@ def with_log_time(logs: DataFrame, text: str = "datetime") -> DataFrame:
     return logs.withColumn("_t", parse_log_datetime(text))
 
 
+# English day names in ISO order, Monday first.
+DAY_NAMES = ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday"]
+
+
 def readable(logs: DataFrame, text: str = "datetime") -> DataFrame:
     """Entries with a readable time, with ``year``, ``month`` and ``hour`` as written.
 
@@ -73,6 +77,20 @@ def hourly_profile(logs: DataFrame) -> DataFrame:
     return readable(logs).groupBy("level", "hour").agg(F.count(F.lit(1)).alias("entries"))
 
 
+
+def weekday_profile(logs: DataFrame) -> DataFrame:
+    """Entries per level and day of the week of readable entries, by the written date.
+
+    ``weekday`` is the ISO number (1 Monday to 7 Sunday) and ``day_name`` its English
+    name. The readability check runs once as a filter; the date comes from one split.
+    """
+    ok = logs.where(is_readable_log_time("datetime"))
+    day = F.make_date(*[log_time_field("datetime", f) for f in ("year", "month", "day")])
+    dated = ok.select("level", (F.weekday(day) + 1).alias("weekday"))
+    counts = dated.groupBy("level", "weekday").agg(F.count(F.lit(1)).alias("entries"))
+    names = F.element_at(F.array(*[F.lit(n) for n in DAY_NAMES]), F.col("weekday"))
+    return counts.select("level", "weekday", names.alias("day_name"), "entries")
+
 def unparsed_entries(logs: DataFrame) -> DataFrame:
     """Entries whose time cannot be read, unchanged."""
     return logs.where(~is_readable_log_time("datetime")).select("level", "datetime")

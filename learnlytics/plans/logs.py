@@ -55,6 +55,11 @@ def log_hourly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.hourly_profile(_logs(spark, data_dir))
 
 
+
+def log_weekday_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Entries per level and day of the week."""
+    return L.weekday_profile(_logs(spark, data_dir))
+
 def log_level_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw log lines per level (text before the first comma)."""
     return L.level_counts(read_table(spark, data_dir, "log_lines").select("line"), ",")
@@ -109,6 +114,14 @@ LOG_HOURLY_PROFILE_SQL = f"""
 SELECT level, h AS hour, count(*) AS entries FROM ({_READABLE_LOGS}) GROUP BY 1, 2
 """
 
+LOG_WEEKDAY_PROFILE_SQL = f"""
+SELECT level, CAST(isodow(d) AS INTEGER) AS weekday, dayname(d) AS day_name, count(*) AS entries
+FROM (SELECT level, make_date(CAST({_PARTS}[1] AS INTEGER), CAST({_PARTS}[2] AS INTEGER),
+                              CAST({_PARTS}[3] AS INTEGER)) AS d
+      FROM log_entries WHERE {_READABLE})
+GROUP BY 1, 2, 3
+"""
+
 LOG_LEVEL_COUNTS_SQL = """
 SELECT split_part(line, ',', 1) AS level, count(*) AS count FROM log_lines GROUP BY 1
 """
