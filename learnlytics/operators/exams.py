@@ -182,3 +182,26 @@ def pass_rate_trend(exams: DataFrame) -> DataFrame:
             .select("subject", "year", "graded", "pass_rate", "previous_year",
                     "previous_pass_rate",
                     (F.col("pass_rate") - F.col("previous_pass_rate")).alias("change")))
+
+
+def center_subject_effects(exams: DataFrame) -> DataFrame:
+    """Pass rate of each exam centre in each subject against the subject's overall rate.
+
+    One row per (exam_center_id, subject), both present, with a graded exam: graded,
+    pass_rate, subject_pass_rate (over all centres) and z, the binomial z-score
+    (pass_rate - subject_pass_rate) / sqrt(subject_pass_rate (1 - subject_pass_rate) /
+    graded); z is NULL when the subject's rate is 0 or 1. The subject rates are summed
+    from the per-centre counts (one row per centre and subject) by a window over the
+    subject, so the table is scanned once and a window partition holds at most one row
+    per centre.
+    """
+    flagged = with_pass_flag(exams).where(
+        F.col("exam_center_id").isNotNull() & F.col("subject").isNotNull())
+    cells = pass_rates(flagged, ["exam_center_id", "subject"]).where(F.col("graded") > 0)
+    in_subject = Window.partitionBy("subject")
+    subject_rate = F.sum("passed").over(in_subject) / F.sum("graded").over(in_subject)
+    p0 = F.col("subject_pass_rate")
+    spread = F.sqrt(p0 * (1 - p0) / F.col("graded"))
+    return (cells.withColumn("subject_pass_rate", subject_rate)
+            .select("exam_center_id", "subject", "graded", "pass_rate", "subject_pass_rate",
+                    F.when(spread > 0, (F.col("pass_rate") - p0) / spread).alias("z")))

@@ -64,6 +64,11 @@ def exam_center_pass_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return X.pass_rates(flagged, ["exam_center_id"])
 
 
+def exam_center_subject_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each centre's pass rate per subject against the subject's rate, with a z-score."""
+    return X.center_subject_effects(_exams(spark, data_dir))
+
+
 def exam_grade_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exams per (subject, grade)."""
     return X.grade_distribution(_exams(spark, data_dir))
@@ -149,6 +154,20 @@ FROM (SELECT exam_center_id, {_PASSED} AS p FROM exam_results WHERE exam_center_
 GROUP BY exam_center_id
 """
 
+EXAM_CENTER_SUBJECT_EFFECTS_SQL = f"""
+WITH cells AS (
+  SELECT exam_center_id, subject, count(p) AS graded, count(CASE WHEN p THEN 1 END) AS passed
+  FROM (SELECT exam_center_id, subject, {_PASSED} AS p FROM exam_results
+        WHERE exam_center_id IS NOT NULL AND subject IS NOT NULL)
+  GROUP BY 1, 2 HAVING count(p) > 0),
+subjects AS (SELECT subject, sum(passed) / sum(graded) AS p0 FROM cells GROUP BY subject)
+SELECT c.exam_center_id, c.subject, c.graded, c.passed / c.graded AS pass_rate,
+       s.p0 AS subject_pass_rate,
+       CASE WHEN s.p0 * (1 - s.p0) > 0
+            THEN (c.passed / c.graded - s.p0) / sqrt(s.p0 * (1 - s.p0) / c.graded) END AS z
+FROM cells c JOIN subjects s ON c.subject = s.subject
+"""
+
 EXAM_GRADE_DISTRIBUTION_SQL = """
 SELECT subject, grade, count(*) AS exams FROM exam_results GROUP BY subject, grade
 """
