@@ -69,3 +69,13 @@ def test_newer_operators_have_no_python_or_cartesian(spark, sf001):
         plan = _plan(df)
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
         assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_aggregate_reports_scan_their_table_once(spark, sf001):
+    jobs = [(exams.exam_center_subject_effects, "exam_results", 1),
+            (engagement.viewer_retention, "chapter_views", 1),
+            (engagement.course_rewatch_rates, "chapter_views", 2)]
+    for job, fact, tables in jobs:
+        plan = _plan(job(spark, sf001))
+        assert plan.count("Scan parquet") == tables, job.__name__
+        assert plan.count(fact) == 1, job.__name__
