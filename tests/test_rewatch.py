@@ -19,3 +19,16 @@ def test_rewatches_count_views_beyond_the_first_per_pair(spark):
     ], "user_id bigint, chapter_id bigint, date_and_time string")
     got = sorted(tuple(r) for r in course_rewatch_rates(views, chapters).collect())
     assert got == [(100, 5, 3, 2, 0.4), (200, 1, 1, 0, 0.0)]
+
+
+def test_rewatch_totals_match_the_catalogued_views(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from learnlytics.plans import engagement
+
+    rates = engagement.course_rewatch_rates(spark, sf001)
+    known = engagement.views_with_course(spark, sf001).where(F.col("user_id").isNotNull())
+    views, pairs = rates.agg(F.sum("views"), F.sum("distinct_pairs")).first()
+    assert views == known.count()
+    assert pairs == known.select("user_id", "chapter_id").distinct().count()
+    assert rates.where(F.col("rewatches") != F.col("views") - F.col("distinct_pairs")).count() == 0
