@@ -75,9 +75,9 @@ def train_ratio(grams: DataFrame) -> DataFrame:
     for order in range(ORDER + 1):
         ending = F.expr(f"right(gram, {order + 1})")
         context = F.expr(f"substring(right(gram, {order + 1}), 1, {order})")
-        seen = df.groupBy(ending.alias("ending")).agg(
+        seen = grams.groupBy(ending.alias("ending")).agg(
             *[F.sum(k).alias(f"{k}_n{order}") for k in kinds])
-        after = df.groupBy(context.alias("context")).agg(
+        after = grams.groupBy(context.alias("context")).agg(
             *[F.sum(k).alias(f"{k}_c{order}") for k in kinds])
         df = (df.withColumn("ending", ending).withColumn("context", context)
               .join(seen, "ending").join(after, "context").drop("ending", "context"))
