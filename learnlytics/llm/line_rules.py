@@ -97,7 +97,9 @@ def line_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
         long(n, "n_words"), long(F.col("_chars"), "word_chars"),
         long(F.col("_symbols"), "n_symbols"), long(F.col("_dup"), "n_dup_lines"),
         long(_total(covered), "n_repeat_words"), long(F.col("_lost"), "lost_words"))
-    return df.withColumn("_stats", stats).drop(
+    # Filters on plain columns would be pushed below the staged arrays, which would then be worked
+    # out anew for every element. They stay above a column that reads the row number.
+    return df.withColumn("_stats", F.when(F.monotonically_increasing_id() >= 0, stats)).drop(
         "_all_lines", "_by_line", "_fails", "_full", "_words", "_lost", "_symbols", "_n", "_chars",
         "_dup", "_windows", "_sorted", "_starts")
 
@@ -131,8 +133,7 @@ def clean_documents(docs: DataFrame) -> DataFrame:
 
     ``n_chars``, where present, is counted anew.
     """
-    df = (judge_documents(docs).where("_kept")
-          .withColumn("text", F.array_join("_lines", "\n")))
+    df = judge_documents(docs).where("_kept").withColumn("text", F.array_join("_lines", "\n"))
     if "n_chars" in docs.columns:
         df = df.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return df.select(*docs.columns)
