@@ -7,6 +7,7 @@ Between those places the same chunks come back again and again, so their ids are
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from itertools import chain
 
 import numpy as np
 
@@ -32,7 +33,7 @@ class ChunkEncoder:
     """
 
     def __init__(self, encode_batch: Callable[[list[str]], list[Sequence[int]]],
-                 keep: int = 1_000_000):
+                 keep: int = 500_000):
         self._encode, self._keep = encode_batch, keep
         self._forget()
 
@@ -49,9 +50,12 @@ class ChunkEncoder:
         new = list({c for chunks in texts for c in chunks if c not in self._index})
         if not new:
             return
-        ids = self._encode(new)
-        counts = np.fromiter(map(len, ids), np.int64, len(ids))
-        flat = np.fromiter((i for x in ids for i in x), np.int32, int(counts.sum()))
+        counts, parts = np.zeros(len(new), np.int64), [np.zeros(0, np.int32)]
+        for low in range(0, len(new), 8192):  # a tokenizer's results are many times their ids
+            ids = self._encode(new[low:low + 8192])
+            counts[low:low + 8192] = [len(x) for x in ids]
+            parts.append(np.fromiter(chain.from_iterable(ids), np.int32))
+        flat = np.concatenate(parts)
         self._index.update(zip(new, range(len(self._index), len(self._index) + len(new))))
         self._start = np.append(self._start, len(self._flat) + np.cumsum(counts) - counts)
         self._count = np.append(self._count, counts)

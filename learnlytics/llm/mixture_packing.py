@@ -12,6 +12,7 @@ deficits that earlier windows, wherever they are packed, leave behind.
 
 from __future__ import annotations
 
+import os
 import re
 import zlib
 from collections import defaultdict
@@ -50,6 +51,7 @@ def chunks(text: str) -> list[str]:
 def chunk_encoder(tokenizer_path: str) -> ChunkEncoder:
     from tokenizers import Tokenizer
 
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
     tokenizer = Tokenizer.from_file(tokenizer_path)
     tokenizer.encode_special_tokens = True
 

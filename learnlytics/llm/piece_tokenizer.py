@@ -8,6 +8,7 @@ is returned.
 
 from __future__ import annotations
 
+import os
 import re
 from collections.abc import Iterator
 
@@ -88,6 +89,7 @@ class PieceCodec:
         import sentencepiece
         from tokenizers import normalizers
 
+        os.environ["TOKENIZERS_PARALLELISM"] = "true"
         proto = read_model(path)
         self.tokenizer, self.corrected = rebuild(proto), 0
         self._normalize = self.tokenizer.normalizer.normalize_str
