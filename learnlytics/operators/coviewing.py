@@ -37,8 +37,10 @@ def coviewing_pairs(viewers: DataFrame) -> DataFrame:
     """(course_a, course_b, shared_viewers) for course_a < course_b with a shared viewer."""
     sets = viewers.groupBy("user_id").agg(
         F.collect_set(F.col("course_id").cast("string")).alias("courses"))
-    # The vocabulary is the list of viewed course ids, bounded by the catalogue.
-    model = CountVectorizer(inputCol="courses", outputCol="vec", binary=True, minDF=1.0).fit(sets)
+    # The vocabulary is the list of viewed course ids: all of them, whatever their number.
+    courses = max(1, viewers.select("course_id").distinct().count())
+    model = CountVectorizer(inputCol="courses", outputCol="vec", binary=True, minDF=1.0,
+                            vocabSize=courses).fit(sets)
     index = F.array(*[F.lit(int(c)) for c in model.vocabulary])
     vectors = model.transform(sets)
     per_course = (vectors.select(F.explode("courses").alias("course_a"), "vec")

@@ -24,7 +24,6 @@ from learnlytics.functions.engagement import (
     view_time,
 )
 from learnlytics.operators.relational import (
-    blocked_running,
     is_small,
     lookup_join,
     rows_and_distinct,
@@ -167,40 +166,26 @@ def split_valid_views(views: DataFrame) -> tuple[DataFrame, DataFrame]:
     return valid, invalid
 
 
-def watch_sessions(views: DataFrame, gap_minutes: int = 30,
-                   block_seconds: int = 86_400) -> DataFrame:
+def watch_sessions(views: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """Viewing sessions: a user's timed views with no gap longer than ``gap_minutes``.
 
     One row per session: user_id, session (1, 2, ... per user in time order),
     session_start, session_end, views and chapters (distinct chapters watched). Views
-    without a known user or a readable time are left out.
-
-    A view starts a session when the user's previous view is more than the gap earlier.
-    The previous view time and the session numbers are blocked prefix scans over the
-    user's views in time order (blocks of ``block_seconds``), so a heavy viewer's history
-    is spread over many tasks instead of one window partition.
+    without a known user or a readable time are left out. Rewatches within a second are
+    counted together first, so what a session gathers is bounded by its seconds.
     """
+    gap = f"{int(gap_minutes)} minutes"
     timed = (known_viewer_views(views)
              .withColumn("viewed_at", view_time("date_and_time"))
              .where(F.col("viewed_at").isNotNull())
-             .select("user_id", "chapter_id", "viewed_at"))
-    # Views at the same second are one step of the scan; count them together.
-    steps = (timed.groupBy("user_id", F.unix_seconds("viewed_at").alias("t"))
-             .agg(F.count(F.lit(1)).alias("n"), F.collect_set("chapter_id").alias("chapters")))
-    prior = blocked_running(steps, ["user_id"], "t", "t", how="max", include_current=False,
-                            block_size=block_seconds, name="_prior")
-    starts = prior.withColumn(
-        "_start", (F.col("_prior").isNull() | (F.col("t") - F.col("_prior") > gap_minutes * 60))
-        .cast("long"))
-    numbered = blocked_running(starts, ["user_id"], "t", "_start", how="sum",
-                               block_size=block_seconds, name="session")
-    return numbered.groupBy("user_id", "session").agg(
-        F.timestamp_seconds(F.min("t")).alias("session_start"),
-        F.timestamp_seconds(F.max("t")).alias("session_end"),
+             .groupBy("user_id", "chapter_id", "viewed_at").agg(F.count(F.lit(1)).alias("n")))
+    sessions = timed.groupBy("user_id", F.session_window("viewed_at", gap).alias("_window")).agg(
+        F.min("viewed_at").alias("session_start"), F.max("viewed_at").alias("session_end"),
         F.sum("n").cast("long").alias("views"),
-        F.size(F.array_distinct(F.flatten(F.collect_list("chapters")))).cast("long").alias("chapters"),
-    ).select("user_id", F.col("session").cast("long").alias("session"), "session_start",
-             "session_end", "views", "chapters")
+        F.size(F.collect_set("chapter_id")).cast("long").alias("chapters"))
+    in_time = Window.partitionBy("user_id").orderBy("session_start")
+    return sessions.select("user_id", F.row_number().over(in_time).cast("long").alias("session"),
+                           "session_start", "session_end", "views", "chapters")
 
 
 def chapter_positions(chapters: DataFrame) -> DataFrame:

@@ -21,6 +21,7 @@ from learnlytics.functions.logs import (
     parse_log_datetime,
 )
 from learnlytics.operators.relational import calendar_order, count_by_key, fill_missing, pivot_fixed
+from learnlytics.session import new_run_path
 
 
 def with_log_time(logs: DataFrame, text: str = "datetime") -> DataFrame:
@@ -127,11 +128,13 @@ def error_bursts(logs: DataFrame, threshold_sigmas: float = 3.0) -> DataFrame:
         "level",
         F.make_timestamp(*[log_time_field("datetime", f) for f in ("year", "month", "day", "hour")],
                          F.lit(0), F.lit(0), F.lit("UTC")).alias("hour"))
-    # One row per hour of the time span: kept after the statistics job fills it, so the
-    # logs are scanned once for both the statistics and the scored hours.
-    hourly = timed.groupBy("hour").agg(
+    # One row per hour of the time span, written to the run folder: the logs are scanned once
+    # for the statistics and the scored hours, and again for every later call.
+    path = new_run_path(logs.sparkSession, "log-error-bursts")
+    timed.groupBy("hour").agg(
         F.count(F.lit(1)).alias("entries"),
-        F.count_if(F.col("level").isin(PROBLEM_LEVELS)).cast("long").alias("problems")).persist()
+        F.count_if(F.col("level").isin(PROBLEM_LEVELS)).cast("long").alias("problems")).write.parquet(path)
+    hourly = logs.sparkSession.read.parquet(path)
     stats = hourly.agg(F.avg("problems").alias("m"), F.stddev_pop("problems").alias("s")).first()
     mean, sd = stats["m"], stats["s"]
     if mean is None or not sd:

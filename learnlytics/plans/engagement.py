@@ -118,7 +118,8 @@ def course_coviewing_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def course_coview_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weighted PageRank of every viewed course in the co-viewing graph."""
-    viewers = C.course_viewers(_views(spark, data_dir), _chapters(spark, data_dir)).persist()
+    viewers = materialize(spark, C.course_viewers(
+        _views(spark, data_dir), _chapters(spark, data_dir)), "course_viewers")
     vertices = viewers.select("course_id").distinct()
     ranks = C.weighted_pagerank(vertices, C.coviewing_pairs(viewers))
     return materialize(spark, ranks, "course_coview_rank")
@@ -140,7 +141,8 @@ def course_recommendations(spark: SparkSession, data_dir: str, k: int = 10) -> D
     as ranking by popularity and more than implicit-feedback ALS
     (``operators.models.course_recommendations``), which stays available.
     """
-    viewers = C.course_viewers(_views(spark, data_dir), _chapters(spark, data_dir)).persist()
+    viewers = materialize(spark, C.course_viewers(
+        _views(spark, data_dir), _chapters(spark, data_dir)), "course_viewers")
     return C.coviewing_recommendations(viewers, C.coviewing_pairs(viewers), k=k)
 
 

@@ -12,6 +12,7 @@ revision of each key (upserts).
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -74,11 +75,22 @@ def _fold(rows: DataFrame, keys: list[str], measure: str | None) -> DataFrame:
     return latest_revision(rows, keys)
 
 
-def _snapshots(spark: SparkSession, path: str) -> DataFrame | None:
+def read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table at ``path``, or None when nothing has been written there.
+
+    Any other error, such as a storage failure, is raised: taking it for an empty table
+    would reset results or land records twice.
+    """
     try:
-        return spark.read.parquet(f"{path}{SNAPSHOT_SUFFIX}")
-    except Exception:
-        return None
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
+def _snapshots(spark: SparkSession, path: str) -> DataFrame | None:
+    return read_if_written(spark, f"{path}{SNAPSHOT_SUFFIX}")
 
 
 SNAPSHOT_SUFFIX = "_compacted"

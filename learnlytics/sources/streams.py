@@ -17,14 +17,13 @@ def stream_table(spark: SparkSession, data_dir: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the Parquet file(s) of table ``name`` in ``data_dir`` with the declared schema.
 
-    New files named ``<name>*.parquet`` that appear in the folder are picked up by later
-    micro-batches.
+    The table may be one file or a folder of files, whatever their names. New files are
+    picked up by later micro-batches.
     """
-    reader = (spark.readStream.schema(SCHEMAS[name])
-              .option("pathGlobFilter", f"{name}*.parquet"))
+    reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader.parquet(data_dir)
+    return reader.parquet(f"{data_dir.rstrip('/')}/{name}*.parquet")
 
 
 def stream_folder(spark: SparkSession, path: str, name: str,

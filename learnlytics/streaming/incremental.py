@@ -22,7 +22,12 @@ from pyspark.sql.streaming import StreamingQuery
 from learnlytics.functions.engagement import completion_points
 from learnlytics.operators.engagement import chapters_per_course, known_viewer_views
 from learnlytics.operators.relational import is_small, lookup_join
-from learnlytics.sources.sinks import compact_changelog, read_folded, write_batch_partition
+from learnlytics.sources.sinks import (
+    compact_changelog,
+    read_folded,
+    read_if_written,
+    write_batch_partition,
+)
 from learnlytics.streaming.jobs import COMPACT_EVERY, REPLAY, start_foreach_batch
 
 PROGRESS_KEYS = ["course_id", "user_id"]
@@ -30,12 +35,9 @@ PROGRESS_KEYS = ["course_id", "user_id"]
 
 def _earlier(spark: SparkSession, path: str, keys: list[str], batch_id: int) -> DataFrame | None:
     """Current rows of a changelog as of the batches before ``batch_id``, if any."""
-    if batch_id == 0:
-        return None
-    try:
-        return read_folded(spark, path, keys, upto_batch=batch_id - 1)
-    except Exception:
+    if batch_id == 0 or read_if_written(spark, path) is None:
         return None
+    return read_folded(spark, path, keys, upto_batch=batch_id - 1)
 
 
 def merge_progress(new_pairs: DataFrame, prior: DataFrame | None, totals: DataFrame,

@@ -20,6 +20,7 @@ Triggers: ``{"processingTime": "3 seconds"}`` (or ``"1 second"``) for live refre
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +32,7 @@ from learnlytics.operators.windows import pane_counts, rank_windows, tumbling_to
 from learnlytics.sources.sinks import (
     compact_changelog,
     read_folded,
+    read_if_written,
     write_batch_partition,
 )
 
@@ -66,16 +68,13 @@ def _table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def _snapshot(panes_path: str, batch_panes: DataFrame, batch_id: int, key: str,
-              pane_seconds: int, window_seconds: int, top: int | None) -> DataFrame | None:
-    """Counts (optionally top ``top``) of the window ending at this batch's newest pane.
+def _snapshot(panes_path: str, batch_panes: DataFrame, batch_id: int, key: str, newest: datetime,
+              pane_seconds: int, window_seconds: int, top: int | None) -> DataFrame:
+    """Counts (optionally top ``top``) of the window ending at the stream's newest pane.
 
     Only changelog rows of panes inside that window are read (the pane time filter is
     pushed into the Parquet scan), so the cost does not grow with the stream's history.
     """
-    newest = batch_panes.agg(F.max("pane_start")).first()[0]
-    if newest is None:
-        return None
     end = F.lit(newest) + F.expr(f"INTERVAL {int(pane_seconds)} SECONDS")
     start = end - F.expr(f"INTERVAL {int(window_seconds)} SECONDS")
     panes = read_folded(batch_panes.sparkSession, panes_path, ["pane_start", key], "count",
@@ -93,21 +92,33 @@ def pane_count_stream(events: DataFrame, location: str, key: str, time_column: s
     """Count events per ``key`` and pane of ``time_column`` into ``location/panes``.
 
     With ``window_seconds``, after each micro-batch the counts of the window ending at
-    the batch's newest pane edge (top ``top`` keys if given) go to ``location/snapshots``:
+    the newest pane edge of the whole stream (top ``top`` keys if given) go to ``location/snapshots``:
     the live view that refreshes on every trigger. Every ``compact_every`` batches the
     pane changelog is folded into a snapshot.
     """
     panes_path, snapshots_path = f"{location}/panes", f"{location}/snapshots"
 
+    newest: list[datetime] = []  # of the stream so far; late rows do not turn the view back
+
+    def seen_up_to(panes: DataFrame, batch_id: int) -> datetime | None:
+        if not newest and batch_id:  # after a restart
+            earlier = read_if_written(panes.sparkSession, panes_path)
+            panes = panes.select("pane_start") if earlier is None else earlier.where(
+                F.col("_batch") <= batch_id).select("pane_start").unionAll(panes.select("pane_start"))
+        found = [*newest, panes.agg(F.max("pane_start")).first()[0]]
+        newest[:] = [max(t for t in found if t is not None)] if any(found) else []
+        return newest[0] if newest else None
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         panes = pane_counts(batch, time_column, key, pane_seconds).persist()
         write_batch_partition(panes, panes_path, batch_id)
         _maybe_compact(batch.sparkSession, panes_path, ["pane_start", key], batch_id,
                        compact_every, "count")
         if window_seconds:
-            snap = _snapshot(panes_path, panes, batch_id, key, pane_seconds, window_seconds, top)
-            if snap is not None:
-                write_batch_partition(snap, snapshots_path, batch_id)
+            end = seen_up_to(panes, batch_id)
+            if end is not None:
+                write_batch_partition(_snapshot(panes_path, panes, batch_id, key, end, pane_seconds,
+                                                window_seconds, top), snapshots_path, batch_id)
         panes.unpersist()
 
     return start_foreach_batch(events.select(key, time_column), handle, location, trigger)
@@ -214,11 +225,9 @@ def ingest_view_records(records: DataFrame, location: str, trigger: dict = REPLA
     def merge_new(batch: DataFrame, path: str, batch_id: int, columns: list[str]) -> None:
         fresh = batch.select(*columns).dropDuplicates(["partition", "offset"])
         spark = batch.sparkSession
-        try:
-            landed = _table(spark, path).where(F.col("_batch") < batch_id)
-        except Exception:
-            landed = None
+        landed = read_if_written(spark, path)
         if landed is not None:
+            landed = landed.where(F.col("_batch") < batch_id)
             ranges = (batch.groupBy("partition")
                       .agg(F.min("offset").alias("lo"), F.max("offset").alias("hi")).collect())
             if ranges:

@@ -18,11 +18,11 @@ from learnlytics.sources.tables import CHAPTER_VIEWS, CHAPTERS, COURSE_TITLES, E
 @pytest.fixture()
 def seven_views(spark):
     views = spark.createDataFrame(
-        [(14, 96, None), (14, 97, None), (14, 99, None), (13, 100, None),
-         (13, 96, None), (13, 96, None), (13, 96, None)], CHAPTER_VIEWS)
+        [(21, 11, None), (34, 20, None), (34, 11, None), (21, 15, None),
+         (34, 11, None), (21, 12, None), (34, 15, None)], CHAPTER_VIEWS)
     chapters = spark.createDataFrame(
-        [(96, 1), (97, 1), (98, 1), (99, 2)] + [(c, 3) for c in range(100, 110)], CHAPTERS)
-    titles = spark.createDataFrame([(1, "One"), (2, "Two "), (3, "three")], COURSE_TITLES)
+        [(11, 7), (12, 7), (13, 7), (14, 7), (15, 8)] + [(c, 9) for c in range(20, 28)], CHAPTERS)
+    titles = spark.createDataFrame([(7, "Seven"), (8, "Eight "), (9, "nine")], COURSE_TITLES)
     return views, chapters, titles
 
 
@@ -30,14 +30,14 @@ def test_progress_of_seven_views(seven_views):
     views, chapters, _ = seven_views
     rows = {(r.course_id, r.user_id): (r.watched, r.total, r.percent, r.points)
             for r in E.user_course_progress(views, chapters).collect()}
-    assert rows == {(1, 13): (1, 3, 33, 2), (1, 14): (2, 3, 66, 4),
-                    (2, 14): (1, 1, 100, 10), (3, 13): (1, 10, 10, 0)}
+    assert rows == {(7, 21): (2, 4, 50, 0), (7, 34): (1, 4, 25, 0), (8, 21): (1, 1, 100, 10),
+                    (8, 34): (1, 1, 100, 10), (9, 34): (1, 8, 12, 0)}
 
 
 def test_ranking_of_seven_views(seven_views):
     views, chapters, titles = seven_views
     rows = [tuple(r) for r in E.course_ranking(views, chapters, titles).collect()]
-    assert rows == [(2, "Two ", 10), (1, "One", 6), (3, "three", 0)]
+    assert rows == [(8, "Eight ", 20), (7, "Seven", 0), (9, "nine", 0)]
 
 
 def test_duplicate_views_change_nothing(seven_views):
@@ -111,33 +111,31 @@ def test_report_sample(exams):
 
 @pytest.fixture()
 def log_sample(spark):
-    rows = [("WARN", "2016-12-31 04:19:32"), ("FATAL", "2016-12-31 03:22:34"),
-            ("WARN", "2016-12-31 03:21:21"), ("INFO", "2015-4-21 14:32:21"),
-            ("FATAL", "2015-4-21 19:23:20")]
+    rows = [("INFO", "2025-06-03 08:00:00"), ("ERROR", "2025-11-30 12:00:00"),
+            ("INFO", "2025-6-9 17:45:10"), ("ERROR", "2026-06-30 23:59:59"),
+            ("DEBUG", "2025-11-02 00:00:01")]
     return spark.createDataFrame(rows, "level string, datetime string")
 
 
 def test_month_totals_sample(log_sample):
     rows = [tuple(r) for r in L.month_totals(log_sample).collect()]
-    assert rows == [("FATAL", "April", 1), ("INFO", "April", 1),
-                    ("FATAL", "December", 1), ("WARN", "December", 2)]
+    assert rows == [("ERROR", "June", 1), ("INFO", "June", 2),
+                    ("DEBUG", "November", 1), ("ERROR", "November", 1)]
 
 
 def test_month_pivot_sample(log_sample):
     rows = {r.level: r.asDict() for r in L.month_pivot(log_sample).collect()}
-    assert set(rows) == {"FATAL", "INFO", "WARN"}
-    assert rows["FATAL"]["April"] == 1 and rows["FATAL"]["December"] == 1
-    assert rows["WARN"]["December"] == 2 and rows["INFO"]["April"] == 1
+    assert set(rows) == {"DEBUG", "ERROR", "INFO"}
+    assert rows["ERROR"]["June"] == 1 and rows["ERROR"]["November"] == 1
+    assert rows["INFO"]["June"] == 2 and rows["DEBUG"]["November"] == 1
     assert sum(v for r in rows.values() for k, v in r.items() if k != "level") == 5
 
 
 def test_level_counts_with_colon(spark):
-    lines = ["WARN: Tuesday 4 September 0405", "ERROR: Tuesday 4 September 0408",
-             "FATAL: Wednesday 5 September 1632", "ERROR: Friday 7 September 1854",
-             "WARN: Saturday 8 September 1942"]
+    lines = ["INFO: pump on", "DEBUG: valve 3 open", "INFO: pump off", "ERROR: no flow"]
     df = spark.createDataFrame([(s,) for s in lines], "line string")
     assert {r.level: r["count"] for r in L.level_counts(df, ":").collect()} == {
-        "WARN": 2, "ERROR": 2, "FATAL": 1}
+        "INFO": 2, "DEBUG": 1, "ERROR": 1}
 
 
 def test_sliding_sample(spark):
@@ -215,4 +213,4 @@ def test_sql_over_view(spark, log_sample):
 
     out = sql_over_view(log_sample, "logs_view",
                         "SELECT level, count(*) AS n FROM logs_view GROUP BY level ORDER BY level")
-    assert [tuple(r) for r in out.collect()] == [("FATAL", 2), ("INFO", 1), ("WARN", 2)]
+    assert [tuple(r) for r in out.collect()] == [("DEBUG", 1), ("ERROR", 2), ("INFO", 2)]
