@@ -92,7 +92,7 @@ def ingest_log_lines(spark: SparkSession, data_dir: str, location: str | None =
     """Typed log entries parsed from the raw line stream; bad lines are quarantined."""
     where = _location(spark, "ingest_log_lines", location)
     S.ingest_log_lines(stream_table(spark, data_dir, "log_lines"), where, trigger=trigger)
-    return spark.read.parquet(f"{where}/entries").select("level", "logged_at", "received_at")
+    return S.read_entries(spark, where)
 
 
 def ingest_view_records(spark: SparkSession, data_dir: str, location: str | None = None,

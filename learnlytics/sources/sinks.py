@@ -89,6 +89,12 @@ def read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
+def read_written(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The table at ``path``, or an empty one with ``schema`` when no row has been written."""
+    found = read_if_written(spark, path)
+    return spark.createDataFrame([], schema) if found is None else found
+
+
 def _snapshots(spark: SparkSession, path: str) -> DataFrame | None:
     return read_if_written(spark, f"{path}{SNAPSHOT_SUFFIX}")
 
@@ -105,6 +111,8 @@ def compact_changelog(spark: SparkSession, path: str, keys: list[str], upto_batc
     newest revision of each key is kept. Readers then touch only the snapshot and the
     batches after it, so read cost stops growing with the stream's age.
     """
+    if read_if_written(spark, path) is None:
+        return
     current = read_folded(spark, path, keys, measure, upto_batch=upto_batch,
                           snapshot_before=upto_batch)
     (current.withColumn(BATCH_COLUMN, F.lit(int(upto_batch)).cast("long"))
@@ -112,13 +120,16 @@ def compact_changelog(spark: SparkSession, path: str, keys: list[str], upto_batc
 
 
 def read_folded(spark: SparkSession, path: str, keys: list[str], measure: str | None = None,
-                upto_batch: int | None = None, snapshot_before: int | None = None) -> DataFrame:
+                upto_batch: int | None = None, snapshot_before: int | None = None,
+                schema: str | None = None) -> DataFrame:
     """The folded changelog: the newest snapshot plus every later batch, folded by key.
 
     ``upto_batch`` limits the batches read (a micro-batch reads only its predecessors);
-    ``snapshot_before`` ignores snapshots taken at or after that batch.
+    ``snapshot_before`` ignores snapshots taken at or after that batch. With ``schema``, a
+    changelog without any row is an empty table.
     """
-    rows = spark.read.parquet(path)
+    rows = (read_written(spark, path, f"{schema}, {BATCH_COLUMN} long") if schema
+            else spark.read.parquet(path))
     if upto_batch is not None:
         rows = rows.where(F.col(BATCH_COLUMN) <= upto_batch)
     snapshots = _snapshots(spark, path)

@@ -33,6 +33,7 @@ from learnlytics.sources.sinks import (
     compact_changelog,
     read_folded,
     read_if_written,
+    read_written,
     write_batch_partition,
 )
 
@@ -64,10 +65,6 @@ def start_foreach_batch(df: DataFrame, handler: Callable[[DataFrame, int], None]
     return query
 
 
-def _table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
-
-
 def _snapshot(panes_path: str, batch_panes: DataFrame, batch_id: int, key: str, newest: datetime,
               pane_seconds: int, window_seconds: int, top: int | None) -> DataFrame:
     """Counts (optionally top ``top``) of the window ending at the stream's newest pane.
@@ -126,7 +123,8 @@ def pane_count_stream(events: DataFrame, location: str, key: str, time_column: s
 
 def read_panes(spark: SparkSession, location: str, key: str) -> DataFrame:
     """Current pane counts (pane_start, key, count) kept by ``pane_count_stream``."""
-    return read_folded(spark, f"{location}/panes", ["pane_start", key], "count")
+    return read_folded(spark, f"{location}/panes", ["pane_start", key], "count",
+                       schema=f"pane_start timestamp, {key} string, count long")
 
 
 # ---------------------------------------------------------------------------------------
@@ -171,6 +169,12 @@ def ingest_log_lines(lines: DataFrame, location: str, trigger: dict = REPLAY) ->
     return start_foreach_batch(parsed, handle, location, trigger)
 
 
+def read_entries(spark: SparkSession, location: str) -> DataFrame:
+    """The valid entries landed by ``ingest_log_lines``."""
+    return read_written(spark, f"{location}/entries",
+                        "level string, logged_at timestamp, received_at timestamp").drop("_batch")
+
+
 # ---------------------------------------------------------------------------------------
 # View records
 # ---------------------------------------------------------------------------------------
@@ -207,7 +211,9 @@ def view_totals_stream(records: DataFrame, location: str, size: str = "2 minutes
 
 def read_view_totals(spark: SparkSession, location: str) -> DataFrame:
     """The newest revision of each (window_start, course_name) total."""
-    latest = read_folded(spark, f"{location}/totals", ["window_start", "course_name"])
+    latest = read_folded(
+        spark, f"{location}/totals", ["window_start", "course_name"],
+        schema="window_start timestamp, window_end timestamp, course_name string, total long")
     return latest.select("window_start", "window_end", "course_name", "total")
 
 
@@ -250,6 +256,12 @@ def ingest_view_records(records: DataFrame, location: str, trigger: dict = REPLA
     return start_foreach_batch(tagged, handle, location, trigger)
 
 
+LANDED_VIEWS = {
+    "views": "partition int, offset long, course_name string, viewed_at timestamp",
+    "quarantine": "partition int, offset long, value binary",
+}
+
+
 def read_landed(spark: SparkSession, location: str, table: str = "views") -> DataFrame:
     """A table landed by ``ingest_view_records`` (``views`` or ``quarantine``)."""
-    return _table(spark, f"{location}/{table}").drop("_batch")
+    return read_written(spark, f"{location}/{table}", LANDED_VIEWS[table]).drop("_batch")

@@ -19,6 +19,17 @@ def test_streams_read_a_table_folder_like_a_file(spark, sf0001, scratch_dir):
         assert one.count() > 0 and one.exceptAll(many).isEmpty() and many.exceptAll(one).isEmpty()
 
 
+def test_streams_without_a_valid_row_give_empty_tables(spark, sf0001, scratch_dir):
+    bad = {"log_lines": {"line": F.lit("no level here")}, "view_records": {"value": F.lit(None).cast("binary")}}
+    for name, columns in bad.items():
+        rows = read_table(spark, sf0001, name).limit(20).withColumns(columns)
+        rows.write.parquet(f"{scratch_dir}/{name}.parquet")
+    for job in (streams.ingest_log_lines, streams.stream_level_counts_event_time,
+                streams.stream_view_totals, streams.stream_course_leaderboard, streams.ingest_view_records):
+        none, some = job(spark, scratch_dir), job(spark, sf0001)
+        assert none.isEmpty() and none.dtypes == some.dtypes
+
+
 def test_coviewing_sees_views_that_arrive_between_two_runs(spark, scratch_dir):
     spark.createDataFrame([(1, 1), (2, 2)], "chapter_id long, course_id long").write.parquet(
         f"{scratch_dir}/chapters.parquet")
