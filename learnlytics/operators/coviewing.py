@@ -5,9 +5,9 @@ user x course matrix of who viewed what. Instead of joining views with themselve
 user (which emits every course pair of every user and sends them all through a
 shuffle), each user's course set becomes one sparse vector, and for every course the
 vectors of its viewers are summed (``Summarizer.sum``, partially aggregated in each task
-before the shuffle). A course's summed vector is its row of AᵀA. Shuffle volume is
-bounded by tasks x courses², whatever the number of users, and no group ever expands
-into its pairs.
+before the shuffle). A course's summed vectors, one per block of courses, are its row of
+AᵀA. Shuffle volume is bounded by tasks x courses², whatever the number of users, and no
+group ever expands into its pairs.
 
 PageRank on the weighted co-viewing graph runs as power iteration over DataFrames;
 every iteration's ranks are written to the run folder below the checkpoint folder,
@@ -16,16 +16,19 @@ which cuts lineage on shared storage.
 
 from __future__ import annotations
 
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from learnlytics.operators.engagement import known_viewer_views, views_with_course
 from learnlytics.operators.relational import is_small, lookup_join, top_k_per_group
 from learnlytics.session import new_run_path
 
+#: Courses that one summed vector covers.
+BLOCK_COURSES = 1024
+
 
 def course_viewers(views: DataFrame, chapters: DataFrame) -> DataFrame:
     """Distinct (user_id, course_id): known users with a view of a catalogued chapter."""
@@ -33,24 +36,39 @@ def course_viewers(views: DataFrame, chapters: DataFrame) -> DataFrame:
     return attached.select("user_id", "course_id").distinct()
 
 
-def coviewing_pairs(viewers: DataFrame) -> DataFrame:
-    """(course_a, course_b, shared_viewers) for course_a < course_b with a shared viewer."""
-    sets = viewers.groupBy("user_id").agg(
-        F.collect_set(F.col("course_id").cast("string")).alias("courses"))
-    # The vocabulary is the list of viewed course ids: all of them, whatever their number.
-    courses = max(1, viewers.select("course_id").distinct().count())
-    model = CountVectorizer(inputCol="courses", outputCol="vec", binary=True, minDF=1.0,
-                            vocabSize=courses).fit(sets)
-    index = F.array(*[F.lit(int(c)) for c in model.vocabulary])
-    vectors = model.transform(sets)
-    per_course = (vectors.select(F.explode("courses").alias("course_a"), "vec")
-                  .groupBy("course_a").agg(Summarizer.sum(F.col("vec")).alias("shared")))
-    cells = per_course.select(
-        F.col("course_a").cast("long").alias("course_a"),
-        F.posexplode(vector_to_array("shared")).alias("i", "n"))
-    pairs = cells.where(F.col("n") > 0).select(
-        "course_a", F.element_at(index, F.col("i") + 1).cast("long").alias("course_b"),
-        F.col("n").cast("long").alias("shared_viewers"))
+def course_blocks(viewers: DataFrame, block_courses: int) -> DataFrame:
+    """(course_id, block, place): the viewed courses, dealt into blocks and numbered there."""
+    courses = viewers.where(F.col("course_id").isNotNull()).select("course_id").distinct()
+    blocks = max(1, -(-courses.count() // int(block_courses)))
+    in_block = Window.partitionBy("block").orderBy("course_id")
+    return (courses.withColumn("block", F.pmod(F.xxhash64("course_id"), F.lit(blocks)).cast("int"))
+            .withColumn("place", F.row_number().over(in_block) - 1))
+
+
+def coviewing_pairs(viewers: DataFrame, block_courses: int = BLOCK_COURSES) -> DataFrame:
+    """(course_a, course_b, shared_viewers) for course_a < course_b with a shared viewer.
+
+    ``viewers``: distinct (user_id, course_id). Courses are dealt into blocks of about
+    ``block_courses``, so a summed vector stays that short whatever the catalogue's size.
+    """
+    spark = viewers.sparkSession
+    path = new_run_path(spark, "coviewing") + "/courses"
+    course_blocks(viewers, block_courses).write.parquet(path)
+    courses = spark.read.parquet(path)
+    longest = (courses.agg(F.max("place")).first()[0] or 0) + 1
+    to_vector = CountVectorizerModel.from_vocabulary(
+        [str(place) for place in range(longest)], inputCol="places", outputCol="vec", binary=True)
+
+    # Partitioned by user once: the sets, the join and its other side need no further shuffle.
+    started = lookup_join(viewers, courses, "course_id").repartition("user_id")
+    sets = started.groupBy("user_id", "block").agg(
+        F.collect_list(F.col("place").cast("string")).alias("places"))
+    shared = (started.select("user_id", F.col("course_id").alias("course_a"))
+              .join(to_vector.transform(sets).select("user_id", "block", "vec"), "user_id")
+              .groupBy("course_a", "block").agg(Summarizer.sum(F.col("vec")).alias("shared")))
+    cells = shared.select("course_a", "block", F.posexplode(vector_to_array("shared")).alias("place", "n"))
+    pairs = lookup_join(cells.where(F.col("n") > 0), courses, ["block", "place"]).select(
+        "course_a", F.col("course_id").alias("course_b"), F.col("n").cast("long").alias("shared_viewers"))
     return pairs.where(F.col("course_a") < F.col("course_b"))
 
 
@@ -105,8 +123,8 @@ def weighted_pagerank(vertices: DataFrame, pairs: DataFrame, damping: float = 0.
                  .first())
         ranks, linked_rank = updated, stats["held"] or 0.0
         if stats["change"] is not None and stats["change"] < tolerance:
-            break
-    return ranks.select("course_id", F.col("rank").alias("pagerank"))
+            return ranks.select("course_id", F.col("rank").alias("pagerank"))
+    raise RuntimeError(f"ranks still change after {max_iterations} iterations")
 
 
 def coviewing_recommendations(viewers: DataFrame, pairs: DataFrame, k: int = 10) -> DataFrame:

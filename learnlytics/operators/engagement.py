@@ -14,7 +14,7 @@ at most one row per chapter of the course per map task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from learnlytics.functions.engagement import (
@@ -52,11 +52,14 @@ def chapters_per_course(chapters: DataFrame, name: str = "chapters") -> DataFram
 
 
 def watched_chapters(views: DataFrame, chapters: DataFrame, small: bool | None = None) -> DataFrame:
-    """(course_id, user_id, watched): distinct catalogued chapters each user viewed."""
+    """(course_id, user_id, watched): distinct catalogued chapters each user viewed.
+
+    The chapters are gathered as a set, at most the course's own, so one shuffle will do.
+    """
     attached = views_with_course(
         known_viewer_views(views).select("user_id", "chapter_id"), chapters, small=small)
     return (attached.groupBy("course_id", "user_id")
-            .agg(F.count_distinct("chapter_id").alias("watched")))
+            .agg(F.size(F.collect_set("chapter_id")).cast("long").alias("watched")))
 
 
 def user_course_progress(views: DataFrame, chapters: DataFrame, inclusive: bool = False) -> DataFrame:
@@ -265,6 +268,60 @@ def time_to_complete(views: DataFrame, chapters: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("completers"), F.avg("_hours").alias("mean_hours"),
         F.max("_hours").alias("longest_hours"))
 
+
+def active_viewers(views: DataFrame) -> DataFrame:
+    """Daily, weekly (7 days) and monthly (30 days) active viewers of every calendar day.
+
+    Known viewers with a readable time count on the day as written. One row per day from
+    the first to the last day with a view: day, daily, weekly, monthly. A viewer's day
+    counts until its span ends or their next active day takes over, so each adds one start
+    and one end per measure, never one row per day of the span. The running sums go over
+    one row per calendar day.
+    """
+    day = F.when(view_time("date_and_time").isNotNull(),
+                 F.substring("date_and_time", 1, 10).try_cast("date"))
+    days = (known_viewer_views(views).select("user_id", day.alias("day"))
+            .where(F.col("day").isNotNull()).distinct())
+    active = days.withColumn("next", F.lead("day").over(
+        Window.partitionBy("user_id").orderBy("day")))
+
+    def change(at: Column, daily: int, weekly: int, monthly: int) -> Column:
+        return F.struct(at.alias("day"), F.lit(daily).alias("daily"), F.lit(weekly).alias("weekly"),
+                        F.lit(monthly).alias("monthly"))
+
+    end = lambda span: F.least(F.date_add("day", span), F.col("next"))
+    per_day = active.select(F.inline(F.array(
+        change(F.col("day"), 1, 1, 1), change(end(7), 0, -1, 0), change(end(30), 0, 0, -1)))).groupBy(
+        "day").agg(*[F.sum(c).alias(c) for c in ("daily", "weekly", "monthly")])
+    span = per_day.where(F.col("daily") > 0).agg(F.min("day").alias("first"), F.max("day").alias("last"))
+    calendar = span.select(F.explode(F.sequence("first", "last")).alias("day"))
+    so_far = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    return calendar.join(per_day, "day", "left").select(
+        "day", F.coalesce("daily", F.lit(0)).cast("long").alias("daily"),
+        F.sum("weekly").over(so_far).alias("weekly"), F.sum("monthly").over(so_far).alias("monthly"))
+
+
+def next_courses(views: DataFrame, chapters: DataFrame) -> DataFrame:
+    """Which course viewers start next after starting a given one.
+
+    A viewer starts a course at their earliest view with a readable time; at equal times
+    the lower course_id comes first. One row per pair that occurs: course_id,
+    next_course_id (NULL where nothing follows), viewers and their share of the course's
+    viewers.
+    """
+    timed = (known_viewer_views(views)
+             .select("user_id", "chapter_id", view_time("date_and_time").alias("viewed_at"))
+             .where(F.col("viewed_at").isNotNull()))
+    starts = (views_with_course(timed, chapters).groupBy("user_id", "course_id")
+              .agg(F.min("viewed_at").alias("started")))
+    in_turn = Window.partitionBy("user_id").orderBy("started", "course_id")
+    steps = (starts.withColumn("next_course_id", F.lead("course_id").over(in_turn))
+             .groupBy("course_id", "next_course_id").agg(F.count(F.lit(1)).alias("viewers")))
+    everyone = F.sum("viewers").over(Window.partitionBy("course_id"))
+    return steps.select("course_id", "next_course_id", "viewers",
+                        (F.col("viewers") / everyone).alias("share"))
+
+
 def viewer_retention(views: DataFrame) -> DataFrame:
     """Monthly cohort retention of known viewers.
 

@@ -20,7 +20,7 @@ from learnlytics.functions.exams import (
     exam_year,
     passed,
 )
-from learnlytics.operators.relational import pivot_fixed, round_measures
+from learnlytics.operators.relational import pivot_discovered, pivot_fixed, round_measures
 
 EXAM_COLUMNS = ["student_id", "exam_center_id", "subject", "year", "quarter", "score", "grade"]
 # The exam years of the report, in column order.
@@ -66,6 +66,19 @@ def exam_report(exams: DataFrame, years: Sequence[str] = tuple(REPORT_YEARS),
     return round_measures(pivoted.select(*columns), columns[1:], scale)
 
 
+def centre_report(exams: DataFrame) -> DataFrame:
+    """One row per exam centre with the mean counted score in a column per subject found.
+
+    Subjects are trimmed and written in title case, so spellings of one subject share a
+    column; rows without a subject are left out. A centre without a counted score in a
+    subject has NULL there.
+    """
+    scored = exams.where(F.col("subject").isNotNull()).select(
+        "exam_center_id", F.initcap(F.trim("subject")).alias("subject"),
+        counted_score("score").alias("_score"))
+    return pivot_discovered(scored, "exam_center_id", "subject", F.avg("_score"))
+
+
 def filter_subject_year_sql(exams: DataFrame, subject: str = "Modern Art",
                             min_year: int = 2007) -> DataFrame:
     """The subject and year filter written as SQL over a temporary view."""

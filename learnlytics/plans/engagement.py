@@ -113,7 +113,9 @@ def chapter_view_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def course_coviewing_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Course pairs with the number of viewers who watched both."""
-    return C.coviewing_pairs(C.course_viewers(_views(spark, data_dir), _chapters(spark, data_dir)))
+    viewers = materialize(spark, C.course_viewers(
+        _views(spark, data_dir), _chapters(spark, data_dir)), "course_viewers")
+    return C.coviewing_pairs(viewers)
 
 
 def course_coview_rank(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -175,7 +177,6 @@ def course_dropoff_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return E.course_dropoff(_views(spark, data_dir), _chapters(spark, data_dir))
 
 
-
 def course_rewatch_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of each course's views by known viewers that rewatch a chapter."""
     return E.course_rewatch_rates(_views(spark, data_dir), _chapters(spark, data_dir))
@@ -185,6 +186,17 @@ def course_time_to_complete(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hours completers took from their first view of a course to its last new chapter."""
     return E.time_to_complete(_views(spark, data_dir), _chapters(spark, data_dir))
 
+
+def active_viewers_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily, weekly and monthly active viewers of every calendar day."""
+    return E.active_viewers(_views(spark, data_dir))
+
+
+def course_next_steps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which course viewers start next after starting a given one, with shares."""
+    return E.next_courses(_views(spark, data_dir), _chapters(spark, data_dir))
+
+
 def viewer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly cohort retention: share of each first-view month's viewers active later."""
     return E.viewer_retention(_views(spark, data_dir))
@@ -397,3 +409,38 @@ SELECT make_date(CAST(first_ym // 12 AS INTEGER), CAST(first_ym % 12 + 1 AS INTE
        active_viewers / cohort_size AS retention
 FROM sized
 """
+
+# Every calendar day is joined to the active days of its last 30.
+ACTIVE_VIEWERS_BY_DAY_SQL = """
+WITH days AS (
+  SELECT DISTINCT user_id, CAST(try_strptime(date_and_time, '%Y-%m-%d %H:%M:%S') AS DATE) AS day
+  FROM chapter_views
+  WHERE user_id IS NOT NULL
+    AND regexp_full_match(date_and_time, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+    AND try_strptime(date_and_time, '%Y-%m-%d %H:%M:%S') IS NOT NULL),
+calendar AS (
+  SELECT CAST(unnest(generate_series((SELECT min(day) FROM days), (SELECT max(day) FROM days),
+                                     INTERVAL 1 DAY)) AS DATE) AS day)
+SELECT c.day, count(DISTINCT CASE WHEN d.day = c.day THEN d.user_id END) AS daily,
+       count(DISTINCT CASE WHEN d.day > c.day - 7 THEN d.user_id END) AS weekly,
+       count(DISTINCT d.user_id) AS monthly
+FROM calendar c LEFT JOIN days d ON d.day > c.day - 30 AND d.day <= c.day
+GROUP BY c.day
+"""
+
+COURSE_NEXT_STEPS_SQL = """
+WITH starts AS (
+  SELECT v.user_id, c.course_id, min(try_strptime(v.date_and_time, '%Y-%m-%d %H:%M:%S')) AS started
+  FROM chapter_views v JOIN chapters c ON v.chapter_id = c.chapter_id
+  WHERE v.user_id IS NOT NULL
+    AND regexp_full_match(v.date_and_time, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+    AND try_strptime(v.date_and_time, '%Y-%m-%d %H:%M:%S') IS NOT NULL
+  GROUP BY 1, 2),
+steps AS (
+  SELECT course_id, lead(course_id) OVER (PARTITION BY user_id ORDER BY started, course_id) AS next_course_id
+  FROM starts),
+counts AS (SELECT course_id, next_course_id, count(*) AS viewers FROM steps GROUP BY 1, 2)
+SELECT course_id, next_course_id, viewers,
+       viewers / sum(viewers) OVER (PARTITION BY course_id) AS share
+FROM counts
+"""

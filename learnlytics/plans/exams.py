@@ -24,6 +24,11 @@ def exam_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(spark, X.exam_report(_exams(spark, data_dir)), "exam_report")
 
 
+def exam_center_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean score of every exam centre, one column for each subject in the results."""
+    return materialize(spark, X.centre_report(_exams(spark, data_dir)), "exam_center_report")
+
+
 def exam_passed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every exam row with its pass flag, computed by the ``has_passed`` SQL function."""
     function = register_pass_rule(spark, "has_passed")

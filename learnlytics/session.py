@@ -54,12 +54,14 @@ def checkpoint_root(spark: SparkSession) -> str | None:
 def ensure_checkpoint_root(spark: SparkSession) -> str:
     """The session's shared checkpoint folder, setting one only where none is set.
 
-    The fallback lies below ``spark.sql.warehouse.dir``, the session's table storage,
-    which a cluster configures on shared storage like the checkpoint folder.
+    The fallback lies below ``spark.sql.warehouse.dir`` and is for local sessions only: on a
+    cluster that folder may be the driver's own, so the setting must be there.
     """
     root = checkpoint_root(spark)
     if root:
         return root
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that driver and executors share")
     warehouse = spark.conf.get("spark.sql.warehouse.dir")
     spark.sparkContext.setCheckpointDir(warehouse.rstrip("/") + "/_checkpoints")
     return checkpoint_root(spark)
