@@ -30,6 +30,8 @@ _HINTS = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\
 #: Elements whose content is not text of the page.
 SKIPPED = {"script", "style", "noscript", "template", "title", "svg", "math", "iframe", "object", "select",
            "textarea", "canvas"}
+#: Their closing tags. What lies before one may be a program, so it is not read as tags.
+_CLOSING = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*>", re.I) for tag in SKIPPED}
 #: Elements within a line of text; all others end a block.
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img",
           "ins", "kbd", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt",
@@ -43,8 +45,7 @@ ENDS = {"p": {"p"}, "li": {"li", "p"}, "dt": {"dt", "dd", "p"}, "dd": {"dt", "dd
 def read_blocks(page: str) -> list[tuple[tuple[str, ...], str, float]]:
     """(tag path, text, share of its characters in links) of every non-empty leaf block."""
     blocks, path, text = [], [], []
-    linked = length = in_link = 0
-    skip = None
+    linked = length = in_link = at = 0
 
     def close() -> None:
         nonlocal linked, length
@@ -54,21 +55,20 @@ def read_blocks(page: str) -> list[tuple[tuple[str, ...], str, float]]:
         text.clear()
         linked = length = 0
 
-    for m in _PART.finditer(page):
+    while m := _PART.match(page, at):
+        at = m.end()
         ending, tag, attributes = m.groups()
         if tag is None:
-            if skip is None and m[0][:1] != "<" or m[0] == "<":
+            if m[0][:1] != "<" or m[0] == "<":
                 text.append(m[0])
                 length += len(m[0])
                 linked += len(m[0]) * bool(in_link)
             continue
         tag = tag.lower()
-        if skip is not None:
-            if ending and tag == skip:
-                skip = None
-            continue
         if tag in SKIPPED and not ending:
-            skip = None if attributes.endswith("/") else tag
+            if not attributes.endswith("/"):
+                closing = _CLOSING[tag].search(page, at)
+                at = closing.end() if closing else len(page)
         elif tag == "br":
             text.append(" ")
         elif tag in INLINE:

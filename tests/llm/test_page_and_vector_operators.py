@@ -58,6 +58,14 @@ def test_text_of_a_page(spark, model):
     assert [r.text for r in rows[:4]] == [text, text, "", ""] and rows[0].n_chars == len(text) and len(rows) == 5
 
 
+@pytest.mark.parametrize("script", [
+    "for(i=0;i<n;i++){}", "for (i = 0; i < n; i++) {}", "if(a<b){s='<p>it\\'s'}", "<!-- x", "s = '</scripts>'"])
+@pytest.mark.parametrize("closing", ["</script>", "</SCRIPT >"])
+def test_text_after_a_script_stays(script, closing):
+    page = f"<body><p>Before <script>{script}{closing}it.</p><p>After it.</p><script>x</script><p>End.</p></body>"
+    assert [text for _, text, _ in block_labeller.read_blocks(page)] == ["Before it.", "After it.", "End."]
+
+
 def test_url_rules_and_models(spark):
     urls = [f"http://news{i}.example.com/en/story-{i}" for i in range(30)]
     urls += [f"http://casino-{i}.example.com/en/win" for i in range(10)]
