@@ -100,3 +100,19 @@ def test_neighbours_equal_brute_force(spark):
         assert np.allclose(score[got[i]], score[want])
     assert len(got) == 45
     assert vantage_trees.neighbour_report(vectors.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("length", [30.0, 1e8, 1e150])
+def test_a_long_vector_spoils_no_search(spark, length):
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(2000, 12))
+    x /= np.linalg.norm(x, axis=1)[:, None]
+    x[7] *= length
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    for relax, least in ((1.0, 1.0), (1.25, 0.95)):
+        found = vantage_trees.nearest(vectors, vectors.where("vec_id % 40 = 7"), relax=relax).collect()
+        right = 0
+        for i in range(7, 2000, 40):
+            want = [j for j in np.argsort(-(x @ x[i])) if j != i][:20]
+            right += len({r.vec_id for r in found if r.query_id == i} & set(want))
+        assert len(found) == 1000 and right >= least * 1000
