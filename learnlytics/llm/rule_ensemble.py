@@ -100,12 +100,12 @@ def fit_rules(rows: DataFrame, trees: int = 20, depth: int = 3, lasso: float = 0
     return RuleModel(float(model.intercept), tuple((w, r) for w, r in weights if abs(w) > 1e-6))
 
 
-def score_documents(docs: DataFrame, labels: DataFrame, sample_rows: int = 20_000) -> DataFrame:
-    """``docs`` (doc_id, text) as doc_id, held_out and score, the probability of good quality.
+def learn(docs: DataFrame, labels: DataFrame, sample_rows: int = 20_000) -> tuple[DataFrame, RuleModel]:
+    """``docs`` (doc_id, text) with held_out and FEATURES for the text, and the model fitted on them.
 
     Rows whose CRC-32 of the doc_id has remainder 2 by 4 are held out. Of the others with a
-    label, at most ``sample_rows``, taken by hash, are learnt from. Only text statistics go
-    into a score. Labels that differ for one doc_id count by their mean; null labels do not.
+    label, at most ``sample_rows``, taken by hash, are learnt from. Labels that differ for one
+    doc_id count by their mean; null labels do not.
     """
     spark = docs.sparkSession
     path = new_run_path(spark, "rule-ensemble")
@@ -117,7 +117,15 @@ def score_documents(docs: DataFrame, labels: DataFrame, sample_rows: int = 20_00
         (F.avg("quality") >= 0.5).cast("double").alias("label"))
     (features.where("NOT held_out").join(known, "doc_id").select("label", "doc_id", *FEATURES)
      .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows).write.parquet(path + "/sample"))
-    model = fit_rules(spark.read.parquet(path + "/sample"))
+    return features, fit_rules(spark.read.parquet(path + "/sample"))
+
+
+def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``docs`` (doc_id, text) as doc_id, held_out and score, the probability of good quality.
+
+    Only text statistics go into a score; ``learn`` tells which rows the model is fitted on.
+    """
+    features, model = learn(docs, labels)
     return features.withColumn("score", model.score()).drop(*FEATURES)
 
 
@@ -127,12 +135,18 @@ def score_report(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def keep_good(docs: DataFrame, labels: DataFrame, limit: float = 0.7) -> DataFrame:
-    """``docs`` whose score reaches ``limit``; the columns stay as they are."""
+    """``docs`` whose score reaches ``limit``; the columns stay as they are.
+
+    All are kept if the labels teach no rule, as when there are none or all are alike: every
+    document then has the same score, which says nothing about any of them.
+    """
     spark = docs.sparkSession
     path = new_run_path(spark, "rule-ensemble") + "/documents"
     # Scores return by row number, so repeated or missing ids keep their own.
     docs.select(F.monotonically_increasing_id().alias("_row"), F.struct("*").alias("_doc")).write.parquet(path)
     rows = spark.read.parquet(path)
-    good = score_documents(rows.select("_doc.doc_id", "_doc.text", "_row"), labels).where(
-        F.col("score") >= limit).select("_row")
+    features, model = learn(rows.select("_doc.doc_id", "_doc.text", "_row"), labels)
+    if not model.rules:
+        return rows.select("_doc.*")
+    good = features.where(model.score() >= limit).select("_row")
     return rows.join(good, "_row", "left_semi").select("_doc.*")

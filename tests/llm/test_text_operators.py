@@ -96,6 +96,13 @@ def test_scores_without_labels_and_with_odd_rows(spark, odd):
     assert rule_ensemble.keep_good(odd, labels, limit=0.5).count() == odd.count()
 
 
+@pytest.mark.parametrize("known", [[], [(3, 1, 0)], [(3, 0, 0), (5, 0, 0)]])
+def test_all_documents_stay_without_both_labels(spark, odd, known):
+    labels = spark.createDataFrame(known, "doc_id long, quality int, toxic int")
+    kept = rule_ensemble.keep_good(odd, labels)
+    assert kept.columns == odd.columns and sorted(map(str, kept.collect())) == sorted(map(str, odd.collect()))
+
+
 def test_components(spark):
     chain = [(i, i + 1) for i in range(1, 40)] + [(100, 101), (101, 100), (7, 7), (None, 3)]
     found = {r.node: r.component for r in connected_components(
