@@ -8,6 +8,11 @@ is carried to the next one.
 How many tokens each source has served before window ``w`` depends on ``w`` and the source
 totals alone, so every task works out its own documents' places and starts with the
 deficits that earlier windows, wherever they are packed, leave behind.
+
+Only the largest sources have a queue of their own. The tokens of any other are split by the
+hexadecimal digits of their number, 0x1a3 into runs of 0x100, 0xa0 and 3. Runs of one size
+have the same target, so they share a queue that serves them in turn, token by token. A run's
+places then follow from its rank in that queue, however many sources there are.
 """
 
 from __future__ import annotations
@@ -23,12 +28,14 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from learnlytics.llm.chunk_encoder import ChunkEncoder
+from learnlytics.llm.chunk_encoder import ChunkEncoder, Remembered
 from learnlytics.session import new_run_path
 
 END_ID = 1
-#: Sources with a queue of their own; smaller ones share the last queue.
-MAX_QUEUES = 256
+#: Sources with a queue of their own, besides those with a given share.
+OWN_QUEUES = 255
+#: Windows whose bounds are worked out together.
+BLOCK = 32
 #: Rows of the offset table up to which it is broadcast; beyond that it is joined by shuffle.
 BROADCAST_ROWS = 200_000
 
@@ -104,10 +111,12 @@ class Mixture:
 
     def __init__(self, totals: list[int], shares: list[float], window: int, sequence: int):
         self.totals = np.array(totals, np.int64)
-        self.shares = np.maximum(np.array(shares, float), 1e-12)
+        self.shares = np.maximum(np.array(shares, float), 1e-30)
         self.shares /= self.shares.sum()
         self.window, self.sequence = window, sequence
         self.last = -(-int(self.totals.sum()) // window)
+        self._ties = len(totals) // window  # windows that tokens due at one moment can fill
+        self._blocks = Remembered(self._block, keep=200)
 
     def _due(self, clock: np.ndarray) -> np.ndarray:
         """Tokens that each queue (columns) should have served at each clock time (rows)."""
@@ -134,12 +143,12 @@ class Mixture:
     def window_of(self, queue: int, position: int) -> int:
         """A window at or before the one that serves the queue's token at ``position``."""
         clock = np.array([(position - 0.5) / self.shares[queue]])
-        return max(0, int(self._due(clock).sum()) // self.window - 1)
+        return max(0, int(self._due(clock).sum()) // self.window - 1 - self._ties)
 
     def pieces(self, queue: int, starts: np.ndarray, counts: np.ndarray) -> Iterator[tuple]:
         """(document, first token, tokens, place) of the pieces of consecutive documents."""
         first = self.window_of(queue, int(starts.min()))
-        end = min(self.last, self.window_of(queue, int((starts + counts).max())) + 3)
+        end = min(self.last, self.window_of(queue, int((starts + counts).max())) + 3 + 2 * self._ties)
         table = self.served(np.arange(first, end + 1))
         bounds = table[:, queue]
         ahead = np.diff(table, axis=0)[:, :queue].sum(1)
@@ -155,6 +164,51 @@ class Mixture:
                 yield doc, at - start, take, place
                 at += take
 
+    def _block(self, block: int) -> np.ndarray:
+        return self.served(np.arange(block * BLOCK, (block + 1) * BLOCK + 1))
+
+    def run_pieces(self, queue: int, rank: int, runs: int, start: int, count: int) -> Iterator[tuple]:
+        """(first token, tokens, place) of the pieces of a part of one run.
+
+        The queue serves its ``runs`` in turn: token i of a run is its token i * runs + rank.
+        Within a window the tokens of each run lie side by side.
+        """
+        at, end = start, start + count
+        while at < end:
+            position = at * runs + rank
+            w = self.window_of(queue, position)
+            while self._blocks[w // BLOCK][w % BLOCK + 1, queue] <= position:
+                w += 1
+            low, high = self._blocks[w // BLOCK][w % BLOCK:w % BLOCK + 2]
+            a, b = int(low[queue]), int(high[queue])
+            first, beyond = -((rank - a) // runs), -((rank - b) // runs)
+            ahead = int((high - low)[:queue].sum()) + sum(
+                sign * (x // runs * rank + min(rank, x % runs)) for sign, x in ((1, b), (-1, a)))
+            place = w * self.window + ahead + at - first
+            take = min(end - at, beyond - at, self.sequence - place % self.sequence)
+            yield at, take, place
+            at += take
+
+
+def split_total(n: int) -> list[tuple[int, int]]:
+    """(first token, tokens) of the runs of a source with ``n`` tokens, longest first."""
+    return [(n >> k + 4 << k + 4, (n >> k & 15) << k) for k in range(56, -1, -4) if n >> k & 15]
+
+
+def rank_runs(sources: DataFrame) -> DataFrame:
+    """source, size and rank of every run of ``sources`` (source, total).
+
+    The ranks of runs of one size have no gaps. They are counted in blocks, so no task sorts all.
+    """
+    runs = sources.select("source", F.expr(
+        "explode(filter(transform(sequence(0, 56, 4), k -> shiftleft(shiftright(total, k) & 15L, k)), x -> x > 0))"
+    ).alias("size"), F.pmod(F.xxhash64("source"), F.lit(1024)).alias("block"))
+    blocks = runs.groupBy("size", "block").agg(F.count("*").alias("n")).select(
+        "size", "block", (F.sum("n").over(Window.partitionBy("size").orderBy("block")) - F.col("n")).alias("before"))
+    place = F.row_number().over(Window.partitionBy("size", "block").orderBy("source")) - 1
+    return runs.withColumn("place", place).join(blocks, ["size", "block"]).select(
+        "source", "size", (F.col("before") + F.col("place")).alias("rank"))
+
 
 def pack_documents(docs: DataFrame, tokenizer_path: str, shares: dict[str, float] | None = None,
                    sequence: int = 2048, window_sequences: int = 32) -> DataFrame:
@@ -172,25 +226,51 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, shares: dict[str, float
     parts = tokens.groupBy("source", "part").agg(F.sum("n").alias("n"))
     parts.write.parquet(run + "/parts")
     parts = spark.read.parquet(run + "/parts")
-    largest = [r.source for r in parts.groupBy("source").agg(F.sum("n").alias("n")).orderBy(
-        F.desc("n"), "source").limit(MAX_QUEUES - 1).collect()]
-    names = spark.createDataFrame([(s, i) for i, s in enumerate(sorted(largest))],
-                                  "source string, queue int")
-    queued = parts.join(F.broadcast(names), "source", "left").fillna(MAX_QUEUES - 1, ["queue"])
-    totals = [0] * MAX_QUEUES
-    for r in queued.groupBy("queue").agg(F.sum("n").alias("n")).collect():
-        totals[r.queue] = r.n
-    weights = totals if shares is None else [shares.get(s, 0.0) for s in sorted(largest)]
-    weights = list(weights) + [0.0] * (MAX_QUEUES - len(weights))
-    used = max([i for i, n in enumerate(totals) if n], default=0) + 1
-    mixture = Mixture(totals[:used], weights[:used], sequence * window_sequences, sequence)
-
-    order = Window.partitionBy("queue").orderBy("part", "source")
-    bases = queued.select("source", "part", "queue",
+    sources = parts.groupBy("source").agg(F.sum("n").alias("total"))
+    given = {s: float(w) for s, w in (shares or {}).items() if w > 0}
+    wanted = spark.createDataFrame([(s,) for s in given], "source string")
+    totals = {r.source: r.total for r in sources.join(F.broadcast(wanted), "source").collect()} if given else {}
+    others = sources.join(F.broadcast(wanted), "source", "left_anti") if given else sources
+    largest = others.orderBy(F.desc("total"), "source").limit(OWN_QUEUES + 1).collect()
+    totals |= {r.source: r.total for r in largest[:OWN_QUEUES]}
+    own = sorted(totals)
+    names = spark.createDataFrame([(s, i) for i, s in enumerate(own)], "source string, queue int")
+    queued = parts.join(F.broadcast(names), "source", "left")
+    runs = {}
+    if len(largest) > OWN_QUEUES:
+        small = sources.join(F.broadcast(names), "source", "left_anti")
+        rank_runs(small).write.parquet(run + "/runs")
+        ranked = spark.read.parquet(run + "/runs")
+        runs = {r.size: r.n for r in ranked.groupBy("size").agg(F.count("*").alias("n")).orderBy("size").collect()}
+        ranks = F.transform(F.sort_array(F.collect_list(F.struct("size", "rank")), asc=False), lambda x: x["rank"])
+        queued = queued.join(small.join(ranked.groupBy("source").agg(ranks.alias("ranks")), "source"), "source", "left")
+    else:
+        queued = queued.withColumns({"total": F.lit(None).cast("long"), "ranks": F.lit(None).cast("array<long>")})
+    sizes = [totals[s] for s in own] + [size * n for size, n in runs.items()]
+    # Without a given share, the target is the share of all tokens; beside given ones it is next to nothing.
+    scale = 1e-12 * sum(given.get(s, 0.0) for s in own) / max(sum(sizes), 1) or 1.0
+    weights = [given.get(s, totals[s] * scale) for s in own] + [n * scale for n in sizes[len(own):]]
+    mixture = Mixture(sizes or [0], weights or [1.0], sequence * window_sequences, sequence)
+    run_queue = {size: len(own) + i for i, size in enumerate(runs)}
+
+    order = Window.partitionBy("source").orderBy("part")
+    bases = queued.select("source", "part", F.coalesce("queue", F.lit(-1)).alias("queue"), "total", "ranks",
                           (F.sum("n").over(order) - F.col("n")).alias("base"))
     if parts.count() <= BROADCAST_ROWS:
         bases = F.broadcast(bases)
 
+    def places(queue: int, df: pd.DataFrame) -> Iterator[tuple]:
+        if queue >= 0:
+            yield from mixture.pieces(queue, df["at"].to_numpy(), df["n"].to_numpy())
+            return
+        for doc, (at, n, total, ranks) in enumerate(zip(df["at"], df["n"], df["total"], df["ranks"])):
+            for (first, size), rank in zip(split_total(int(total)), ranks):
+                low, high = max(at, first), min(at + n, first + size)
+                if low < high:
+                    for start, take, place in mixture.run_pieces(
+                            run_queue[size], int(rank), runs[size], int(low - first), int(high - low)):
+                        yield doc, int(first + start - at), take, place
+
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for whole in batches:
             for low in range(0, len(whole), 1000):
@@ -199,8 +279,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, shares: dict[str, float
                     df = df.assign(at=df["base"] + df["start"]).sort_values("at")
                     ids = [unpack_ids(x) for x in df["ids"]]
                     doc_ids, source = df["doc_id"].tolist(), df["source"].tolist()
-                    for doc, start, n, at in mixture.pieces(
-                            int(queue), df["at"].to_numpy(), df["n"].to_numpy()):
+                    for doc, start, n, at in places(int(queue), df):
                         out.append((doc_ids[doc], start, n,
                                     zlib.crc32(ids[doc][start:start + n].tobytes()),
                                     len(ids[doc]), at // sequence, at % sequence, source[doc]))
@@ -208,7 +287,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, shares: dict[str, float
                     {"doc_id": "Int64"})
 
     return tokens.join(bases, ["source", "part"]).select(
-        "doc_id", "source", "queue", "base", "start", "n", "ids").mapInPandas(place, PIECES)
+        "doc_id", "source", "queue", "total", "ranks", "base", "start", "n", "ids").mapInPandas(place, PIECES)
 
 
 PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "

@@ -188,6 +188,38 @@ def test_windows_hold_their_target_shares():
     assert (np.abs(np.diff(served, axis=0) - [50, 30, 20]) <= 1).all()
 
 
+def test_many_queues_and_runs_fill_all_places():
+    mixture = mixture_packing.Mixture([7] * 300 + [5 * 40], [7] * 300 + [5 * 40], 32, 8)
+    pieces = [p[2:] for q in range(300) for p in mixture.pieces(q, np.array([0, 3]), np.array([3, 4]))]
+    pieces += [p[1:] for rank in range(40) for start, n in ((0, 2), (2, 3))
+               for p in mixture.run_pieces(300, rank, 40, start, n)]
+    assert sorted(x for n, place in pieces for x in range(place, place + n)) == list(range(2300))
+    assert all(mixture_packing.split_total(n)[-1] == (n - n % 16, n % 16) for n in (1, 0x1a3, 2 ** 40 + 5))
+
+
+@pytest.mark.parametrize("shares", [None, {"s399": 1, "s1": 3}])
+def test_every_one_of_many_sources_has_its_target(spark, shares):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    docs = spark.createDataFrame([(i, "a " * (20 + i % 400 // 40), f"s{i % 400}") for i in range(4000)],
+                                 "doc_id long, text string, source string")
+    window = 1 if shares else 32
+    rows = mixture_packing.pack_documents(docs, path, shares, sequence=128, window_sequences=window).collect()
+    places = sorted((r.sequence_id * 128 + r.offset, r.length) for r in rows)
+    assert all(a + n == b for (a, n), (b, _) in zip(places, places[1:])) and places[0][0] == 0
+    by_doc, totals, served = Counter(), Counter(), Counter()
+    for r in rows:
+        by_doc[r.doc_id] += r.length
+        totals[r.source] += r.length
+        served[r.source, r.sequence_id // window] += r.length
+    assert len(by_doc) == 4000 and all(by_doc[r.doc_id] == r.doc_tokens for r in rows)
+    if shares:
+        assert [served["s399", 0], served["s1", 0]] == [32, 96]
+    else:
+        whole = sum(totals.values())
+        assert all(abs(served[source, w] - 4096 * n / whole) < 4 for source, n in totals.items()
+                   for w in range(whole // 4096))
+
+
 def test_packed_pieces_give_the_documents_back(spark, odd):
     from tokenizers import Tokenizer
 
