@@ -13,6 +13,15 @@ from pyspark.sql import functions as F
 from learnlytics.sources.tables import SCHEMAS
 
 
+def only_path(path: str) -> str:
+    """A pattern that matches ``path`` and nothing else.
+
+    Streams read folders and patterns, so this lets them read a single file too.
+    """
+    path = path.rstrip("/")
+    return f"{path[:-1]}[{path[-1]}]"
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the Parquet file(s) of table ``name`` in ``data_dir`` with the declared schema.
@@ -23,7 +32,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str,
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader.parquet(f"{data_dir.rstrip('/')}/{name}*.parquet")
+    return reader.parquet(only_path(f"{data_dir.rstrip('/')}/{name}.parquet"))
 
 
 def stream_folder(spark: SparkSession, path: str, name: str,

@@ -14,16 +14,16 @@ def _write(path: str, text: str) -> str:
 
 
 def test_ranking_from_csv_files(spark, scratch_dir):
-    # Made-up view, chapter and title files in the headerless CRLF layout.
-    _write(os.path.join(scratch_dir, "views-1.csv"), "14,96,\r\n14,97,\r\n14,99,\r\n")
-    _write(os.path.join(scratch_dir, "views-2.csv"), "13,100,\r\n13,96,\r\n13,96,\r\n13,96,\r\n")
-    chapters = "\r\n".join(["96,1", "97,1", "98,1", "99,2"] + [f"{c},3" for c in range(100, 110)])
-    _write(os.path.join(scratch_dir, "chapters.csv"), chapters)
-    _write(os.path.join(scratch_dir, "titles.csv"), "1,One\r\n2,Two \r\n3,three")
+    # Made-up exports without headers, with CRLF: course 70 has 3 chapters, 80 has 2, 90 is untitled.
+    _write(os.path.join(scratch_dir, "views-may.csv"), "".join(f"501,{c},2026-05-0{c % 9 + 1} 08:15:00\r\n" for c in (7, 8, 9)))
+    _write(os.path.join(scratch_dir, "views-june.csv"), "502,7,\r\n502,8,\r\n502,8,\r\n502,41,\r\n503,55,\r\n,42,\r\n")
+    _write(os.path.join(scratch_dir, "chapters.csv"), "7,70\r\n8,70\r\n9,70\r\n41,80\r\n42,80\r\n55,90\r\n")
+    _write(os.path.join(scratch_dir, "titles.csv"), "80,Bee keeping\r\n70,Roof repair \r\n")
     ranking = files.course_ranking_from_files(
         spark, os.path.join(scratch_dir, "views-*.csv"), os.path.join(scratch_dir, "chapters.csv"),
         os.path.join(scratch_dir, "titles.csv"))
-    assert [tuple(r) for r in ranking.collect()] == [(2, "Two ", 10), (1, "One", 6), (3, "three", 0)]
+    # Roof repair: 10 points for all chapters, 4 for two of three. Bee keeping: half gives none.
+    assert [tuple(r) for r in ranking.collect()] == [(70, "Roof repair ", 14), (80, "Bee keeping", 0)]
 
 
 def test_keywords_from_text_files(spark, scratch_dir):
@@ -48,14 +48,13 @@ def test_exam_and_log_exports(spark, scratch_dir):
     report = {r.subject: r for r in files.exam_report_from_file(spark, exams).collect()}
     assert report["Biology"]["2007_score_standard_deviation"] == 14.14
     assert report["Modern Art"]["2006_score_average"] == 50.0
-    logs = _write(os.path.join(scratch_dir, "biglog.txt"),
-                  "level,datetime\nWARN,2016-12-31 04:19:32\nFATAL,2016-12-31 03:22:34\n"
-                  "WARN,2016-12-31 03:21:21\nINFO,2015-4-21 14:32:21\nFATAL,2015-4-21 19:23:20\n")
+    # Made-up log exports: one entry a week in spring, and a sensor's raw lines.
+    weeks = [("INFO", "2024-03-01"), ("INFO", "2024-03-08"), ("ERROR", "2024-3-15"), ("INFO", "2025-05-02"),
+             ("ERROR", "2025-03-21")]
+    logs = _write(os.path.join(scratch_dir, "entries.csv"),
+                  "level,datetime\n" + "".join(f"{level},{day} 06:00:00\n" for level, day in weeks))
     pivot = {r.level: r for r in files.log_month_pivot_from_file(spark, logs).collect()}
-    assert pivot["WARN"]["December"] == 2 and pivot["FATAL"]["April"] == 1
-    raw = _write(os.path.join(scratch_dir, "raw.txt"),
-                 "WARN: Tuesday 4 September 0405\nERROR: Tuesday 4 September 0408\n"
-                 "FATAL: Wednesday 5 September 1632\nERROR: Friday 7 September 1854\n"
-                 "WARN: Saturday 8 September 1942\n")
+    assert [pivot[level][month] for level in ("ERROR", "INFO") for month in ("March", "May")] == [2, 0, 2, 1]
+    raw = _write(os.path.join(scratch_dir, "sensor.txt"), "DEBUG: tank 40 %\nDEBUG: tank 35 %\nFATAL: tank empty\n")
     counts = {r.level: r["count"] for r in files.log_level_counts_from_file(spark, raw).collect()}
-    assert counts == {"WARN": 2, "ERROR": 2, "FATAL": 1}
+    assert counts == {"DEBUG": 2, "FATAL": 1}

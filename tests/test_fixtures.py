@@ -15,33 +15,38 @@ from learnlytics.operators.windows import pane_counts, sliding_counts
 from learnlytics.sources.tables import CHAPTER_VIEWS, CHAPTERS, COURSE_TITLES, EXAM_RESULTS
 
 
-@pytest.fixture()
-def seven_views(spark):
-    views = spark.createDataFrame(
-        [(21, 11, None), (34, 20, None), (34, 11, None), (21, 15, None),
-         (34, 11, None), (21, 12, None), (34, 15, None)], CHAPTER_VIEWS)
-    chapters = spark.createDataFrame(
-        [(11, 7), (12, 7), (13, 7), (14, 7), (15, 8)] + [(c, 9) for c in range(20, 28)], CHAPTERS)
-    titles = spark.createDataFrame([(7, "Seven"), (8, "Eight "), (9, "nine")], COURSE_TITLES)
-    return views, chapters, titles
+def watched(user, *chapters):
+    return [(user, chapter, None) for chapter in chapters]
 
 
-def test_progress_of_seven_views(seven_views):
-    views, chapters, _ = seven_views
+@pytest.fixture()
+def edge_views(spark):
+    """Made-up viewers at the edges of the point bands, an anonymous one and a deleted chapter."""
+    knitting = range(301, 311)
+    views = (watched(1, 201, 202, 202, 203, 999) + watched(2, 201, 301, 302, 303) + watched(None, 204)
+             + watched(3, *knitting[:9]) + watched(4, 204, 203, 202, 201) + watched(5, *knitting, 401)
+             + watched(6, 304, 306, 308))
+    chapters = [(c, 5) for c in range(201, 205)] + [(c, 6) for c in knitting] + [(401, 8)]
+    return (spark.createDataFrame(views, CHAPTER_VIEWS), spark.createDataFrame(chapters, CHAPTERS),
+            spark.createDataFrame([(6, "Knitting "), (5, "Knots"), (12, "Unfilmed")], COURSE_TITLES))
+
+
+def test_progress_at_band_edges(edge_views):
+    views, chapters, _ = edge_views
     rows = {(r.course_id, r.user_id): (r.watched, r.total, r.percent, r.points)
             for r in E.user_course_progress(views, chapters).collect()}
-    assert rows == {(7, 21): (2, 4, 50, 0), (7, 34): (1, 4, 25, 0), (8, 21): (1, 1, 100, 10),
-                    (8, 34): (1, 1, 100, 10), (9, 34): (1, 8, 12, 0)}
+    assert rows == {(5, 1): (3, 4, 75, 4), (5, 2): (1, 4, 25, 0), (5, 4): (4, 4, 100, 10),
+                    (6, 2): (3, 10, 30, 2), (6, 3): (9, 10, 90, 0), (6, 5): (10, 10, 100, 10),
+                    (6, 6): (3, 10, 30, 2), (8, 5): (1, 1, 100, 10)}
 
 
-def test_ranking_of_seven_views(seven_views):
-    views, chapters, titles = seven_views
-    rows = [tuple(r) for r in E.course_ranking(views, chapters, titles).collect()]
-    assert rows == [(8, "Eight ", 20), (7, "Seven", 0), (9, "nine", 0)]
+def test_ranking_with_a_tie(edge_views):
+    rows = [tuple(r) for r in E.course_ranking(*edge_views).collect()]
+    assert rows == [(5, "Knots", 14), (6, "Knitting ", 14)]
 
 
-def test_duplicate_views_change_nothing(seven_views):
-    views, chapters, titles = seven_views
+def test_duplicate_views_change_nothing(edge_views):
+    views, chapters, titles = edge_views
     once = E.course_ranking(views, chapters, titles).collect()
     twice = E.course_ranking(views.unionByName(views), chapters, titles).collect()
     assert once == twice

@@ -19,6 +19,14 @@ def test_streams_read_a_table_folder_like_a_file(spark, sf0001, scratch_dir):
         assert one.count() > 0 and one.exceptAll(many).isEmpty() and many.exceptAll(one).isEmpty()
 
 
+def test_streams_read_no_table_of_a_similar_name(spark, sf0001, scratch_dir):
+    lines = read_table(spark, sf0001, "log_lines")
+    for name in ("log_lines", "log_lines_2025", "log_lines.parquet.old"):
+        lines.coalesce(1).write.parquet(f"{scratch_dir}/{name}.parquet")
+    one, beside = streams.stream_level_panes(spark, sf0001), streams.stream_level_panes(spark, scratch_dir)
+    assert beside.count() > 0 and beside.exceptAll(one).isEmpty()
+
+
 def test_streams_without_a_valid_row_give_empty_tables(spark, sf0001, scratch_dir):
     bad = {"log_lines": {"line": F.lit("no level here")}, "view_records": {"value": F.lit(None).cast("binary")}}
     for name, columns in bad.items():
