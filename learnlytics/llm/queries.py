@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from learnlytics.llm import (block_labeller, contextual_pii, hash_ring, line_rules, mixture_packing,
-                             near_duplicates, piece_tokenizer, rule_ensemble, url_models, vantage_trees)
+                             near_duplicates, piece_tokenizer, rule_ensemble, stream_dedup, url_models,
+                             vantage_trees)
 
 
 def tokenizer_file(name: str) -> str:
@@ -69,3 +70,17 @@ def piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share 85 % of their three-word shingles."""
     return near_duplicates.near_duplicates(_table(spark, data_dir, "documents"), shingle_words=3, percent=85)
+
+
+def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact copies of every document, and which of them stays."""
+    return stream_dedup.copy_report(spark, f"{data_dir.rstrip('/')}/documents.parquet")
+
+
+DOCUMENT_COPIES_SQL = """
+SELECT doc_id, max(doc_id) OVER same AS keep_id, count(*) OVER same AS group_size,
+       doc_id = max(doc_id) OVER same AS kept, sha256(text) AS text_sha256
+FROM (SELECT doc_id, translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text
+      FROM documents)
+WINDOW same AS (PARTITION BY text)
+"""
