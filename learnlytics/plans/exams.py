@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from learnlytics.functions.exams import register_pass_rule
 from learnlytics.operators import exams as X
+from learnlytics.operators.fair_scores import adjusted_scores
 from learnlytics.sources.sinks import materialize
 from learnlytics.sources.tables import read_table
 
@@ -94,6 +95,11 @@ def student_exam_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return X.student_summary(_exams(spark, data_dir))
 
 
+def student_adjusted_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each student's mean score corrected for how easy or hard the exams were."""
+    return adjusted_scores(_exams(spark, data_dir))
+
+
 _SCORE = ("CASE WHEN regexp_full_match(trim(score), '[0-9]+(\\.[0-9]+)?') "
           "THEN CAST(trim(score) AS DOUBLE) END")
 _PASSED = ("CASE WHEN subject IS NULL OR grade IS NULL THEN NULL "

@@ -10,9 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from learnlytics.operators import captions as C
+from learnlytics.operators import keyword_trends as T
 from learnlytics.operators import keywords as K
 from learnlytics.operators import models as M
-from learnlytics.sources.sinks import materialize
+from learnlytics.operators import search_index as I
+from learnlytics.session import new_run_path
+from learnlytics.sources.sinks import materialize, write_result
 from learnlytics.sources.tables import read_table
 
 
@@ -91,13 +95,43 @@ def subtitle_course_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.caption_classifier(per_line)
 
 
+def subtitle_cues(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Timed captions of every subtitle file, for players and for links to a moment.
+
+    The captions and the malformed timing lines are written below one run folder (``cues`` and
+    ``quarantine``); the captions are returned.
+    """
+    root = new_run_path(spark, "subtitle_cues")
+    lines = _lines(spark, data_dir)
+    write_result(C.malformed_timings(lines), f"{root}/quarantine")
+    cues = C.subtitle_cues(lines)
+    write_result(cues, f"{root}/cues")
+    return spark.read.schema(cues.schema).parquet(f"{root}/cues")
+
+
+def subtitle_search_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every meaningful word, the files and lines in which it is said, stored for lookup by word."""
+    path = new_run_path(spark, "subtitle_search_index")
+    words = K.meaningful_words(_lines(spark, data_dir), _stops(spark, data_dir), ("course_id", "track_id", "line_no"))
+    index = I.postings(words)
+    I.write_index(index, path)
+    return spark.read.parquet(path).select(*index.columns)
+
+
+def keyword_trends_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Frequency of every meaningful word per course and month of revision, and its change."""
+    words = K.meaningful_words(_lines(spark, data_dir), _stops(spark, data_dir), ("course_id", "track_id"))
+    counts = T.monthly_counts(words, read_table(spark, data_dir, "subtitle_files"))
+    return T.month_changes(materialize(spark, counts, "monthly_word_counts"))
+
+
 _CLEAN = "regexp_replace(line, '\\r$', '')"
 _SPLIT = (f"CASE WHEN {_CLEAN} <> '' AND rtrim({_CLEAN}, ' ') = '' THEN []::VARCHAR[] "
           f"ELSE string_split(rtrim({_CLEAN}, ' '), ' ') END")
 _CANDIDATES = f"""
-SELECT course_id, lang, w AS word FROM (
-  SELECT course_id, lang, replace(replace(lower(t), '.', ''), ',', '') AS w
-  FROM (SELECT course_id, lang, unnest({_SPLIT}) AS t FROM subtitle_lines
+SELECT course_id, lang, track_id, line_no, w AS word FROM (
+  SELECT course_id, lang, track_id, line_no, replace(replace(lower(t), '.', ''), ',', '') AS w
+  FROM (SELECT course_id, lang, track_id, line_no, unnest({_SPLIT}) AS t FROM subtitle_lines
         WHERE {_CLEAN} <> '' AND NOT contains({_CLEAN}, '-->')))
 WHERE NOT (regexp_full_match(w, '[+-]?[0-9]+') AND TRY_CAST(w AS INTEGER) IS NOT NULL)
   AND NOT contains(w, '''')
@@ -157,3 +191,51 @@ WHERE tfidf > 0
 TOP_KEYWORDS_BY_LANGUAGE_SQL = _ranked(
     f"SELECT lang, word, count(*) AS count FROM ({_MEANINGFUL}) GROUP BY 1, 2",
     "lang", "count")
+
+_TIME = "([0-9]{2}):([0-9]{2}):([0-9]{2}),([0-9]{3})"
+
+
+def _ms(first: int) -> str:
+    parts = [f"CAST(regexp_extract(line, '^{_TIME} --> {_TIME}$', {first + i}) AS BIGINT)" for i in range(4)]
+    return f"(({parts[0]} * 60 + {parts[1]}) * 60 + {parts[2]}) * 1000 + {parts[3]}"
+
+
+SUBTITLE_CUES_SQL = f"""
+WITH lines AS (
+  SELECT track_id, line_no, any_value(course_id) AS course_id, any_value(lang) AS lang,
+         any_value({_CLEAN}) AS line
+  FROM subtitle_lines GROUP BY track_id, line_no),
+marked AS (
+  SELECT *, regexp_full_match(line, '{_TIME} --> {_TIME}') AS timing,
+         contains(line, '-->') OR trim(line, ' ') = '' AS ends FROM lines),
+pieces AS (
+  SELECT *, sum(CAST(ends AS INT)) OVER f AS piece, sum(CAST(timing AS INT)) OVER f AS cue
+  FROM marked WINDOW f AS (PARTITION BY track_id ORDER BY line_no))
+SELECT h.track_id, h.course_id, h.lang, CAST(h.cue AS INTEGER) AS cue, {_ms(1)} AS start_ms, {_ms(5)} AS end_ms,
+       coalesce((SELECT string_agg(t.line, chr(10) ORDER BY t.line_no) FROM pieces t
+                 WHERE t.track_id = h.track_id AND t.piece = h.piece AND NOT t.ends), '') AS text
+FROM pieces h WHERE h.timing
+"""
+
+SUBTITLE_SEARCH_INDEX_SQL = f"""
+SELECT word, course_id, track_id, count(*) AS occurrences, list_sort(list(DISTINCT line_no)) AS line_nos
+FROM ({_MEANINGFUL}) GROUP BY word, course_id, track_id
+"""
+
+KEYWORD_TRENDS_BY_MONTH_SQL = f"""
+WITH counts AS (
+  SELECT course_id, date_trunc('month', revised_at) AS m, word, count(*) AS n
+  FROM ({_MEANINGFUL}) JOIN subtitle_files USING (track_id) WHERE revised_at IS NOT NULL GROUP BY 1, 2, 3),
+months AS (SELECT *, lag(m) OVER (PARTITION BY course_id ORDER BY m) AS before
+           FROM (SELECT course_id, m, sum(n) AS total FROM counts GROUP BY 1, 2)),
+shown AS (SELECT course_id, m, word FROM counts UNION
+          SELECT months.course_id, months.m, word FROM months
+          JOIN counts ON counts.course_id = months.course_id AND counts.m = months.before)
+SELECT s.course_id, CAST(year(s.m) AS INTEGER) AS year, CAST(month(s.m) AS INTEGER) AS month, s.word,
+       coalesce(c.n, 0) AS count, coalesce(c.n, 0) / t.total AS frequency,
+       coalesce(c.n, 0) / t.total - coalesce(b.n, 0) / p.total AS change
+FROM shown s JOIN months t ON t.course_id = s.course_id AND t.m = s.m
+LEFT JOIN months p ON p.course_id = s.course_id AND p.m = t.before
+LEFT JOIN counts c ON c.course_id = s.course_id AND c.m = s.m AND c.word = s.word
+LEFT JOIN counts b ON b.course_id = s.course_id AND b.m = t.before AND b.word = s.word
+"""

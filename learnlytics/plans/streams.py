@@ -9,13 +9,14 @@ pass a ``location`` of your own to resume an earlier run from its checkpoint, an
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from learnlytics.operators.windows import sliding_counts, sliding_top_k
 from learnlytics.session import new_run_path
 from learnlytics.sources.streams import stream_table
 from learnlytics.streaming import jobs as S
+from learnlytics.streaming.state import count_in_state, counts_in_state
 
 LEVEL_WINDOW_SECONDS, LEVEL_SLIDE_SECONDS = 120, 3
 BOARD_WINDOW_SECONDS, BOARD_SLIDE_SECONDS, BOARD_SIZE = 3600, 1, 10
@@ -104,6 +105,26 @@ def ingest_view_records(spark: SparkSession, data_dir: str, location: str | None
         "partition", "offset", "course_name", "viewed_at")
 
 
+def stream_views_and_errors(spark: SparkSession, data_dir: str, location: str | None = None,
+                            trigger: dict = S.REPLAY) -> DataFrame:
+    """Course views beside log lines and errors for every minute that has any of them.
+
+    Both live streams feed one aggregation. An error line is counted as such and adds to the lines.
+    """
+    where = _location(spark, "stream_views_and_errors", location)
+    views = stream_table(spark, data_dir, "view_records").select(
+        F.col("timestamp").alias("at"), F.lit("view").alias("kind"))
+    lines = S.with_arrival_level(stream_table(spark, data_dir, "log_lines")).select(
+        F.col("received_at").alias("at"), F.when(F.col("level").isin("ERROR", "FATAL"), "error").otherwise("line").alias("kind"))
+    count_in_state(views.unionByName(lines), where, "kind", "at", 60, trigger)
+
+    def total(*kinds: str) -> Column:
+        return F.sum(F.when(F.col("kind").isin(*kinds), F.col("count")).otherwise(0)).cast("long")
+
+    return counts_in_state(spark, where, "kind").groupBy(F.col("pane_start").alias("minute")).agg(
+        total("view").alias("views"), total("line", "error").alias("lines"), total("error").alias("errors"))
+
+
 _LEVEL = "split_part(line, ',', 1)"
 _ARRIVAL_S = "CAST(floor(epoch_us(received_at) / 1000000) AS BIGINT)"
 
@@ -173,3 +194,11 @@ INGEST_VIEW_RECORDS_SQL = f"""
 SELECT partition, "offset", course_name, timestamp::TIMESTAMP AS viewed_at
 FROM {_DECODED} WHERE course_name IS NOT NULL
 """
+
+STREAM_VIEWS_AND_ERRORS_SQL = f"""
+SELECT minute, sum(v)::BIGINT AS views, sum(l)::BIGINT AS lines, sum(e)::BIGINT AS errors FROM (
+  SELECT time_bucket(INTERVAL 1 MINUTE, timestamp) AS minute, 1 AS v, 0 AS l, 0 AS e FROM view_records
+  UNION ALL
+  SELECT time_bucket(INTERVAL 1 MINUTE, received_at), 0, 1, CAST({_LEVEL} IN ('ERROR', 'FATAL') AS INT) FROM log_lines)
+GROUP BY minute
+"""

@@ -38,6 +38,11 @@ SUBTITLE_LINES = T.StructType([
     T.StructField("line", T.StringType()),
 ])
 
+SUBTITLE_FILES = T.StructType([
+    T.StructField("track_id", T.LongType()),
+    T.StructField("revised_at", T.TimestampType()),
+])
+
 EXAM_RESULTS = T.StructType([
     T.StructField(name, T.StringType())
     for name in ("student_id", "exam_center_id", "subject", "year", "quarter", "score", "grade")
@@ -70,6 +75,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "boring_words": BORING_WORDS,
     "chapter_views": CHAPTER_VIEWS,
     "subtitle_lines": SUBTITLE_LINES,
+    "subtitle_files": SUBTITLE_FILES,
     "exam_results": EXAM_RESULTS,
     "log_entries": LOG_ENTRIES,
     "log_lines": LOG_LINES,

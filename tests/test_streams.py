@@ -155,3 +155,18 @@ def test_text_folder_stream_counts_every_line(spark, scratch_dir):
     for r in S.read_panes(spark, state, "level").collect():
         counts[r.level] = counts.get(r.level, 0) + r["count"]
     assert counts == {"WARN": 2, "INFO": 1, "": 1, "ERROR": 1}
+
+
+def test_two_streams_in_one_count_survive_a_restart(spark, sf0001, scratch_dir):
+    from learnlytics.plans.streams import stream_views_and_errors
+
+    whole = {n: read_table(spark, sf0001, n) for n in ("view_records", "log_lines")}
+    halves = {n: df.randomSplit([0.5, 0.5], seed=4) for n, df in whole.items()}
+    for part in (0, 1):
+        for name, parts in halves.items():
+            _land(parts[part], os.path.join(scratch_dir, f"{name}.parquet"), 2)
+        result = stream_views_and_errors(spark, scratch_dir, location=os.path.join(scratch_dir, "run"))
+        seen = result.agg(F.sum("views"), F.sum("lines")).first()
+        assert tuple(seen) == tuple(sum(p.count() for p in halves[n][:part + 1]) for n in ("view_records", "log_lines"))
+    straight = stream_views_and_errors(spark, sf0001)
+    assert sorted(map(tuple, result.collect())) == sorted(map(tuple, straight.collect()))
