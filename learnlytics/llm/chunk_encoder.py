@@ -29,19 +29,27 @@ class Remembered(dict):
 class ChunkEncoder:
     """Ids of chunk sequences; ``encode_batch`` turns new chunks into lists of ids.
 
-    At most ``keep`` chunks are remembered between batches.
+    At most ``keep`` chunks are remembered between batches. When there are more, those that only
+    one text has used are forgotten: most words that are rare so far never come back.
     """
 
     def __init__(self, encode_batch: Callable[[list[str]], list[Sequence[int]]],
-                 keep: int = 500_000):
+                 keep: int = 600_000):
         self._encode, self._keep = encode_batch, keep
-        self._forget()
-
-    def _forget(self) -> None:
         self._index: dict[str, int] = {}
         self._flat = np.zeros(0, np.int32)
-        self._start = np.zeros(0, np.int64)
-        self._count = np.zeros(0, np.int64)
+        self._start, self._count, self._texts = (np.zeros(0, np.int64) for _ in range(3))
+
+    def _forget(self) -> None:
+        known = self._texts > 1
+        if known.sum() * 2 > self._keep:
+            known[:] = False
+        names = [name for name, stays in zip(self._index, known.tolist()) if stays]
+        self._index = dict(zip(names, range(len(names))))
+        self._flat = self._flat[np.repeat(known, self._count)]
+        self._count = self._count[known]
+        self._start = np.cumsum(self._count) - self._count
+        self._texts = np.zeros(len(names), np.int64)
 
     def learn(self, texts: list[list[str]]) -> None:
         """Encode every chunk of ``texts`` that is not known yet."""
@@ -59,11 +67,13 @@ class ChunkEncoder:
         self._index.update(zip(new, range(len(self._index), len(self._index) + len(new))))
         self._start = np.append(self._start, len(self._flat) + np.cumsum(counts) - counts)
         self._count = np.append(self._count, counts)
+        self._texts = np.append(self._texts, np.zeros(len(new), np.int64))
         self._flat = np.append(self._flat, flat)
 
     def ids(self, chunks: list[str]) -> np.ndarray:
         """Ids of one text whose chunks have been learnt."""
         at = np.fromiter(map(self._index.__getitem__, chunks), np.int64, len(chunks))
+        self._texts[at] += 1
         counts = self._count[at]
         ends = np.cumsum(counts)
         shift = np.repeat(self._start[at] - ends + counts, counts)

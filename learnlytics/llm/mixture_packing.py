@@ -1,18 +1,13 @@
 """Pack tokenised documents into fixed-length sequences at a target mix of sources.
 
-Each source is a queue of tokens. Deficit round-robin serves the queue that is furthest
-behind its target; windows of ``window_sequences`` sequences then hold every source in its
-target share, to the token, until a source runs out. What a source is owed after a window
-is carried to the next one.
-
-How many tokens each source has served before window ``w`` depends on ``w`` and the source
-totals alone, so every task works out its own documents' places and starts with the
-deficits that earlier windows, wherever they are packed, leave behind.
-
-Only the largest sources have a queue of their own. The tokens of any other are split by the
-hexadecimal digits of their number, 0x1a3 into runs of 0x100, 0xa0 and 3. Runs of one size
-have the same target, so they share a queue that serves them in turn, token by token. A run's
-places then follow from its rank in that queue, however many sources there are.
+Each source is a queue of pieces, at most a sequence long. A piece is due when its source has
+served the tokens before it, divided by the source's target share. Pieces are laid end to end in
+the order in which they are due. This is deficit round-robin for any number of sources: a source
+that got more than its share in one window waits in the next ones, wherever these are packed, and
+no source is ever off its target by more than a piece.
+
+Due times are cut into blocks. The tokens of all earlier blocks give the place where a block
+starts, so every block is laid out on its own.
 """
 
 from __future__ import annotations
@@ -28,20 +23,21 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from learnlytics.llm.chunk_encoder import ChunkEncoder, Remembered
+from learnlytics.llm.chunk_encoder import ChunkEncoder
+from learnlytics.llm.worker_memory import kept
+from learnlytics.operators.relational import lookup_join
 from learnlytics.session import new_run_path
 
 END_ID = 1
-#: Sources with a queue of their own, besides those with a given share.
-OWN_QUEUES = 255
-#: Windows whose bounds are worked out together.
-BLOCK = 32
-#: Rows of the offset table up to which it is broadcast; beyond that it is joined by shuffle.
-BROADCAST_ROWS = 200_000
+#: Tokens that fall due in one block when all sources are served; a task lays out whole blocks.
+BLOCK_TOKENS = 2_000_000
 
 #: A byte-level tokenizer may be cut before a space that a word follows.
 _CUT = re.compile(r" (?=\S)")
 _LOOSE_SPACE = re.compile(r" (?!\S)")
+#: Letters of the Latin blocks and marks after them: a word's own piece, and the marks' piece.
+_MARKS = ".,;:!?"
+_LAST_LATIN = "\u024f"
 
 
 def chunks(text: str) -> list[str]:
@@ -55,240 +51,164 @@ def chunks(text: str) -> list[str]:
     return parts
 
 
-def chunk_encoder(tokenizer_path: str) -> ChunkEncoder:
-    from tokenizers import Tokenizer
+def _byte_letters() -> dict[int, str]:
+    """The letter that a byte-level vocabulary writes for each byte: itself where it is visible."""
+    visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    hidden = [b for b in range(256) if b not in visible]
+    return {b: chr(b) for b in visible} | {b: chr(256 + i) for i, b in enumerate(hidden)}
+
+
+class ByteTokenizer:
+    """Ids of texts by a byte-level BPE tokenizer, special tokens in the text included."""
+
+    def __init__(self, path: str):
+        from tokenizers import Tokenizer
+
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
+        self._tokenizer = Tokenizer.from_file(path)
+        special = [re.escape(t.content) for t in self._tokenizer.get_added_tokens_decoder().values()]
+        self._special = re.compile(f"({'|'.join(special)})") if special else None
+        self._letters = _byte_letters()
+        self._encoder = ChunkEncoder(self._encode_new)
+
+    def _merge(self, text: str) -> list[int]:
+        letters = text.encode().decode("latin1").translate(self._letters)
+        return [token.id for token in self._tokenizer.model.tokenize(letters)]
+
+    def _encode_new(self, parts: list[str]) -> list[list[int]]:
+        """Plain words, with or without marks, go straight to the vocabulary's merges."""
+        out, words, others = [], {}, []
+        for i, part in enumerate(parts):
+            word = part.rstrip(_MARKS)
+            if word.isalpha() and max(word) <= _LAST_LATIN:
+                ids = []
+                for piece in (" " + word, part[len(word):]):
+                    if piece not in words:
+                        words[piece] = self._merge(piece) if piece else []
+                    ids += words[piece]
+                out.append(ids)
+            else:
+                out.append([])
+                others.append(i)
+        texts = [parts[i][1:] if parts[i][:1] == " " else " " + parts[i] for i in others]
+        for i, found in zip(others, self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
+            out[i] = found.ids
+        return out
+
+    def _chunks(self, text: str) -> list[str]:
+        if self._special is None or not self._special.search(text):
+            return chunks(text)
+        return [chunk for part in self._special.split(text) if part
+                for chunk in ([" " + part] if self._special.fullmatch(part) else chunks(part))]
+
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        chunked = [self._chunks(text) for text in texts]
+        self._encoder.learn(chunked)
+        return [self._encoder.ids(c) for c in chunked]
 
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
-    tokenizer = Tokenizer.from_file(tokenizer_path)
-    tokenizer.encode_special_tokens = True
 
-    def encode(parts: list[str]) -> list[list[int]]:
-        texts = [p[1:] if p[:1] == " " else " " + p for p in parts]
-        return [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+def pack_ids(ids: np.ndarray) -> bytes:
+    """Two bytes an id where all fit, else four; a first byte tells which."""
+    return b"\2" + ids.astype("<u2").tobytes() if ids.max(initial=0) < 65536 else b"\4" + ids.astype("<u4").tobytes()
+
 
-    return ChunkEncoder(encode)
+def unpack_ids(data: bytes) -> np.ndarray:
+    return np.frombuffer(data, f"<u{data[0]}", offset=1).astype("<u4")
 
 
-def tokenize(docs: DataFrame, tokenizer_path: str) -> DataFrame:
-    """doc_id, source, n, ids (32-bit little-endian), part, and start: the tokens of the same
-    source that precede the document in its part."""
+TOKENS = ("doc_id string, source string, part int, doc_tokens long, start long, length long, "
+          "before long, ids binary")
+
+
+def tokenize(docs: DataFrame, tokenizer_path: str, sequence: int) -> DataFrame:
+    """Every document as pieces of at most ``sequence`` ids, the last id being the end token.
+
+    ``before`` counts the tokens of the same source that precede the piece in its part.
+    """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, before = chunk_encoder(tokenizer_path), defaultdict(int)
+        tokenizer = kept("byte_tokenizer", tokenizer_path, lambda: ByteTokenizer(tokenizer_path))
+        served = defaultdict(int)
         for whole in batches:
             for low in range(0, len(whole), 1000):
-                df = whole.iloc[low:low + 1000].reset_index(drop=True)
-                texts = [chunks(t or "") for t in df.pop("text")]
-                encoder.learn(texts)
-                ids = [np.append(encoder.ids(t), END_ID).astype("<u4") for t in texts]
-                df["n"] = [len(x) for x in ids]
-                starts = []
-                for source, n in zip(df["source"], df["n"]):
-                    starts.append(before[source])
-                    before[source] += n
-                df["start"] = starts
-                df["ids"] = [pack_ids(x) for x in ids]
-                yield df
-
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"),
+                df, out = whole.iloc[low:low + 1000], []
+                for doc_id, source, part, ids in zip(df["doc_id"], df["source"], df["part"],
+                                                     tokenizer.encode(df["text"].tolist())):
+                    ids = np.append(ids, END_ID)
+                    for start in range(0, len(ids), sequence):
+                        piece = ids[start:start + sequence]
+                        out.append((doc_id, source, part, len(ids), start, len(piece), served[source], pack_ids(piece)))
+                        served[source] += len(piece)
+                yield pd.DataFrame(out, columns=[c.split()[0] for c in TOKENS.split(", ")])
+
+    return docs.select(F.col("doc_id").cast("string").alias("doc_id"),
                        F.coalesce(F.col("source").cast("string"), F.lit("")).alias("source"),
                        F.spark_partition_id().alias("part"),
-                       F.coalesce("text", F.lit("")).alias("text"))
-    return rows.mapInPandas(run, "doc_id long, source string, part int, n long, start long, ids binary")
+                       F.coalesce("text", F.lit("")).alias("text")).mapInPandas(run, TOKENS)
 
 
-def pack_ids(ids: np.ndarray) -> bytes:
-    """Two bytes an id where all fit, else four; a first byte tells which."""
-    return b"\2" + ids.astype("<u2").tobytes() if ids.max(initial=0) < 65536 else b"\4" + ids.tobytes()
-
+def due_times(parts: DataFrame, shares: dict[str, float] | None) -> DataFrame:
+    """source, part, served (tokens of the source in earlier parts), rate and begin.
 
-def unpack_ids(data: bytes) -> np.ndarray:
-    return np.frombuffer(data, f"<u{data[0]}", offset=1).astype("<u4")
-
-
-class Mixture:
-    """Where each token of each queue lies, given queue totals and target shares."""
-
-    def __init__(self, totals: list[int], shares: list[float], window: int, sequence: int):
-        self.totals = np.array(totals, np.int64)
-        self.shares = np.maximum(np.array(shares, float), 1e-30)
-        self.shares /= self.shares.sum()
-        self.window, self.sequence = window, sequence
-        self.last = -(-int(self.totals.sum()) // window)
-        self._ties = len(totals) // window  # windows that tokens due at one moment can fill
-        self._blocks = Remembered(self._block, keep=200)
-
-    def _due(self, clock: np.ndarray) -> np.ndarray:
-        """Tokens that each queue (columns) should have served at each clock time (rows)."""
-        due = np.ceil(clock[:, None] * self.shares - 0.5)
-        return np.clip(due, 0, self.totals).astype(np.int64)
-
-    def served(self, windows: np.ndarray) -> np.ndarray:
-        """Tokens that each queue has served before each of ``windows``."""
-        goal = np.minimum(windows * self.window, self.totals.sum())
-        low = np.full(len(windows), -1.0)
-        high = np.full(len(windows), float((self.totals + 1) @ (1 / self.shares)))
-        while True:  # to neighbouring floats: nothing is due between them
-            mid = (low + high) / 2
-            if not ((mid > low) & (mid < high)).any():
-                break
-            enough = self._due(mid).sum(1) >= goal
-            low, high = np.where(enough, low, mid), np.where(enough, mid, high)
-        done, due = self._due(low), self._due(high)
-        # Tokens due at the same moment are served in queue order.
-        ready = due - done
-        open_ = (goal - done.sum(1))[:, None] - (np.cumsum(ready, 1) - ready)
-        return done + np.clip(open_, 0, ready)
-
-    def window_of(self, queue: int, position: int) -> int:
-        """A window at or before the one that serves the queue's token at ``position``."""
-        clock = np.array([(position - 0.5) / self.shares[queue]])
-        return max(0, int(self._due(clock).sum()) // self.window - 1 - self._ties)
-
-    def pieces(self, queue: int, starts: np.ndarray, counts: np.ndarray) -> Iterator[tuple]:
-        """(document, first token, tokens, place) of the pieces of consecutive documents."""
-        first = self.window_of(queue, int(starts.min()))
-        end = min(self.last, self.window_of(queue, int((starts + counts).max())) + 3 + 2 * self._ties)
-        table = self.served(np.arange(first, end + 1))
-        bounds = table[:, queue]
-        ahead = np.diff(table, axis=0)[:, :queue].sum(1)
-        for doc, (start, n) in enumerate(zip(starts.tolist(), counts.tolist())):
-            at = start
-            w = int(np.searchsorted(bounds, at, "right")) - 1
-            while at < start + n:
-                while bounds[w + 1] <= at:
-                    w += 1
-                place = int((first + w) * self.window + ahead[w] + at - bounds[w])
-                take = min(start + n - at, int(bounds[w + 1]) - at,
-                           self.sequence - place % self.sequence)
-                yield doc, at - start, take, place
-                at += take
-
-    def _block(self, block: int) -> np.ndarray:
-        return self.served(np.arange(block * BLOCK, (block + 1) * BLOCK + 1))
-
-    def run_pieces(self, queue: int, rank: int, runs: int, start: int, count: int) -> Iterator[tuple]:
-        """(first token, tokens, place) of the pieces of a part of one run.
-
-        The queue serves its ``runs`` in turn: token i of a run is its token i * runs + rank.
-        Within a window the tokens of each run lie side by side.
-        """
-        at, end = start, start + count
-        while at < end:
-            position = at * runs + rank
-            w = self.window_of(queue, position)
-            while self._blocks[w // BLOCK][w % BLOCK + 1, queue] <= position:
-                w += 1
-            low, high = self._blocks[w // BLOCK][w % BLOCK:w % BLOCK + 2]
-            a, b = int(low[queue]), int(high[queue])
-            first, beyond = -((rank - a) // runs), -((rank - b) // runs)
-            ahead = int((high - low)[:queue].sum()) + sum(
-                sign * (x // runs * rank + min(rank, x % runs)) for sign, x in ((1, b), (-1, a)))
-            place = w * self.window + ahead + at - first
-            take = min(end - at, beyond - at, self.sequence - place % self.sequence)
-            yield at, take, place
-            at += take
-
-
-def split_total(n: int) -> list[tuple[int, int]]:
-    """(first token, tokens) of the runs of a source with ``n`` tokens, longest first."""
-    return [(n >> k + 4 << k + 4, (n >> k & 15) << k) for k in range(56, -1, -4) if n >> k & 15]
-
-
-def rank_runs(sources: DataFrame) -> DataFrame:
-    """source, size and rank of every run of ``sources`` (source, total).
-
-    The ranks of runs of one size have no gaps. They are counted in blocks, so no task sorts all.
+    A token of the source is due at begin + rate * (tokens of the source before it). Sources
+    without a weight begin when the others have run out.
     """
-    runs = sources.select("source", F.expr(
-        "explode(filter(transform(sequence(0, 56, 4), k -> shiftleft(shiftright(total, k) & 15L, k)), x -> x > 0))"
-    ).alias("size"), F.pmod(F.xxhash64("source"), F.lit(1024)).alias("block"))
-    blocks = runs.groupBy("size", "block").agg(F.count("*").alias("n")).select(
-        "size", "block", (F.sum("n").over(Window.partitionBy("size").orderBy("block")) - F.col("n")).alias("before"))
-    place = F.row_number().over(Window.partitionBy("size", "block").orderBy("source")) - 1
-    return runs.withColumn("place", place).join(blocks, ["size", "block"]).select(
-        "source", "size", (F.col("before") + F.col("place")).alias("rank"))
+    spark = parts.sparkSession
+    source = Window.partitionBy("source")
+    weights = spark.createDataFrame(
+        [(s, float(w)) for s, w in (shares or {}).items() if w > 0], "source string, weight double")
+    rows = lookup_join(parts, weights, "source", how="left", small=True).select(
+        "source", "part", "n", "weight", F.sum("n").over(source).alias("total"),
+        (F.sum("n").over(source.orderBy("part")) - F.col("n")).alias("served"))
+    given = sum((shares or {}).values())
+    end, rest = rows.agg(F.max(F.col("total") * given / F.col("weight")),
+                         F.sum(F.when(F.col("weight").isNull(), F.col("n")))).first()
+    return rows.select("source", "part", "served",
+                       F.coalesce(given / F.col("weight"), F.lit(float(rest or 0)) / F.col("total")).alias("rate"),
+                       F.when(F.col("weight").isNull(), float(end or 0)).otherwise(0.0).alias("begin"))
 
 
 def pack_documents(docs: DataFrame, tokenizer_path: str, shares: dict[str, float] | None = None,
-                   sequence: int = 2048, window_sequences: int = 32) -> DataFrame:
+                   sequence: int = 2048, block_tokens: int = BLOCK_TOKENS) -> DataFrame:
     """One row per piece: doc_id, start, length, ids_crc32, doc_tokens, sequence_id, offset, source.
 
     ``shares`` are target weights by source, by default each source's share of all tokens;
     a source without a weight is packed when the others have run out. A null text is empty
     and still has its end token; a null source is the source "". Only the last sequence is
-    not full. Repeated rows are packed as often as they occur.
+    not full. Repeated rows are packed as often as they occur. A document of up to a sequence is cut
+    at most once.
     """
     spark = docs.sparkSession
     run = new_run_path(spark, "packing")
-    tokenize(docs, tokenizer_path).write.option("compression", "zstd").parquet(run + "/tokens")
+    tokenize(docs, tokenizer_path, sequence).write.option("compression", "zstd").parquet(run + "/tokens")
     tokens = spark.read.parquet(run + "/tokens")
-    parts = tokens.groupBy("source", "part").agg(F.sum("n").alias("n"))
-    parts.write.parquet(run + "/parts")
-    parts = spark.read.parquet(run + "/parts")
-    sources = parts.groupBy("source").agg(F.sum("n").alias("total"))
-    given = {s: float(w) for s, w in (shares or {}).items() if w > 0}
-    wanted = spark.createDataFrame([(s,) for s in given], "source string")
-    totals = {r.source: r.total for r in sources.join(F.broadcast(wanted), "source").collect()} if given else {}
-    others = sources.join(F.broadcast(wanted), "source", "left_anti") if given else sources
-    largest = others.orderBy(F.desc("total"), "source").limit(OWN_QUEUES + 1).collect()
-    totals |= {r.source: r.total for r in largest[:OWN_QUEUES]}
-    own = sorted(totals)
-    names = spark.createDataFrame([(s, i) for i, s in enumerate(own)], "source string, queue int")
-    queued = parts.join(F.broadcast(names), "source", "left")
-    runs = {}
-    if len(largest) > OWN_QUEUES:
-        small = sources.join(F.broadcast(names), "source", "left_anti")
-        rank_runs(small).write.parquet(run + "/runs")
-        ranked = spark.read.parquet(run + "/runs")
-        runs = {r.size: r.n for r in ranked.groupBy("size").agg(F.count("*").alias("n")).orderBy("size").collect()}
-        ranks = F.transform(F.sort_array(F.collect_list(F.struct("size", "rank")), asc=False), lambda x: x["rank"])
-        queued = queued.join(small.join(ranked.groupBy("source").agg(ranks.alias("ranks")), "source"), "source", "left")
-    else:
-        queued = queued.withColumns({"total": F.lit(None).cast("long"), "ranks": F.lit(None).cast("array<long>")})
-    sizes = [totals[s] for s in own] + [size * n for size, n in runs.items()]
-    # Without a given share, the target is the share of all tokens; beside given ones it is next to nothing.
-    scale = 1e-12 * sum(given.get(s, 0.0) for s in own) / max(sum(sizes), 1) or 1.0
-    weights = [given.get(s, totals[s] * scale) for s in own] + [n * scale for n in sizes[len(own):]]
-    mixture = Mixture(sizes or [0], weights or [1.0], sequence * window_sequences, sequence)
-    run_queue = {size: len(own) + i for i, size in enumerate(runs)}
-
-    order = Window.partitionBy("source").orderBy("part")
-    bases = queued.select("source", "part", F.coalesce("queue", F.lit(-1)).alias("queue"), "total", "ranks",
-                          (F.sum("n").over(order) - F.col("n")).alias("base"))
-    if parts.count() <= BROADCAST_ROWS:
-        bases = F.broadcast(bases)
-
-    def places(queue: int, df: pd.DataFrame) -> Iterator[tuple]:
-        if queue >= 0:
-            yield from mixture.pieces(queue, df["at"].to_numpy(), df["n"].to_numpy())
-            return
-        for doc, (at, n, total, ranks) in enumerate(zip(df["at"], df["n"], df["total"], df["ranks"])):
-            for (first, size), rank in zip(split_total(int(total)), ranks):
-                low, high = max(at, first), min(at + n, first + size)
-                if low < high:
-                    for start, take, place in mixture.run_pieces(
-                            run_queue[size], int(rank), runs[size], int(low - first), int(high - low)):
-                        yield doc, int(first + start - at), take, place
-
-    def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for whole in batches:
-            for low in range(0, len(whole), 1000):
-                out = []
-                for queue, df in whole.iloc[low:low + 1000].groupby("queue"):
-                    df = df.assign(at=df["base"] + df["start"]).sort_values("at")
-                    ids = [unpack_ids(x) for x in df["ids"]]
-                    doc_ids, source = df["doc_id"].tolist(), df["source"].tolist()
-                    for doc, start, n, at in places(int(queue), df):
-                        out.append((doc_ids[doc], start, n,
-                                    zlib.crc32(ids[doc][start:start + n].tobytes()),
-                                    len(ids[doc]), at // sequence, at % sequence, source[doc]))
-                yield pd.DataFrame(out, columns=[c.split()[0] for c in PIECES.split(", ")]).astype(
-                    {"doc_id": "Int64"})
-
-    return tokens.join(bases, ["source", "part"]).select(
-        "doc_id", "source", "queue", "total", "ranks", "base", "start", "n", "ids").mapInPandas(place, PIECES)
-
-
-PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
-          "sequence_id long, offset long, source string")
+    tokens.groupBy("source", "part").agg(F.sum("length").alias("n")).write.parquet(run + "/parts")
+    due_times(spark.read.parquet(run + "/parts"), shares).write.parquet(run + "/due")
+
+    # Each source starts at a place of its own within its first piece, so the only pieces of many
+    # small sources are spread over all sequences.
+    at = F.col("served") + F.col("before") + F.col("length") * F.pmod(F.xxhash64("source"), F.lit(1024)) / 1024
+    pieces = lookup_join(tokens, spark.read.parquet(run + "/due"), ["source", "part"]).withColumn(
+        "due", F.col("begin") + F.col("rate") * at).withColumn("block", F.floor(F.col("due") / block_tokens))
+    blocks = pieces.groupBy("block").agg(F.sum("length").alias("n")).select(
+        "block", (F.sum("n").over(Window.orderBy("block")) - F.col("n")).alias("first"))
+    blocks.write.parquet(run + "/blocks")
+    earlier = F.sum("length").over(Window.partitionBy("block").orderBy("due", "source", "part", "before"))
+    placed = lookup_join(pieces.withColumn("earlier", earlier - F.col("length")),
+                         spark.read.parquet(run + "/blocks"), "block").withColumn(
+        "place", F.col("first") + F.col("earlier"))
+
+    room = F.least("length", sequence - F.col("place") % sequence)
+    cuts = F.array(F.struct(F.lit(0).cast("long").alias("skip"), room.alias("take")),
+                   F.struct(room.alias("skip"), (F.col("length") - room).alias("take")))
+
+    @F.pandas_udf("long")
+    def checksum(ids: pd.Series, skip: pd.Series, take: pd.Series) -> pd.Series:
+        return pd.Series([zlib.crc32(unpack_ids(x)[s:s + n].tobytes()) for x, s, n in zip(ids, skip, take)],
+                         dtype="int64")
+
+    place = F.col("place") + F.col("cut.skip")
+    return placed.withColumn("cut", F.explode(cuts)).where("cut.take > 0").select(
+        F.col("doc_id").cast("long").alias("doc_id"), (F.col("start") + F.col("cut.skip")).alias("start"),
+        F.col("cut.take").alias("length"), checksum("ids", "cut.skip", "cut.take").alias("ids_crc32"), "doc_tokens",
+        F.floor(place / sequence).alias("sequence_id"), (place % sequence).alias("offset"), "source")

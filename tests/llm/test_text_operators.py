@@ -169,63 +169,55 @@ def test_contexts_reveal_unseen_numbers(spark, odd):
     assert masked.where("doc_id = 60").first().text == "Mail <email> or <phone>, from <ip> with <card>."
 
 
-def test_mixture_places_every_token_once():
-    rng = np.random.default_rng(0)
-    for case in range(20):
-        totals = [int(x) for x in rng.integers(0, 300, 4) + [1, 0, 0, 0]]
-        mixture = mixture_packing.Mixture(totals, list(rng.random(4)) if case % 2 else totals, 32, 8)
-        seen = []
-        for queue, total in enumerate(totals):
-            cuts = np.unique([0, *rng.integers(0, total + 1, 5), total])
-            for _, _, n, place in (mixture.pieces(queue, cuts[:-1], np.diff(cuts)) if total else ()):
-                assert place // 8 == (place + n - 1) // 8
-                seen += range(place, place + n)
-        assert sorted(seen) == list(range(sum(totals)))
-
-
-def test_windows_hold_their_target_shares():
-    served = mixture_packing.Mixture([5000, 3000, 2000], [5, 3, 2], 100, 10).served(np.arange(101))
-    assert (np.abs(np.diff(served, axis=0) - [50, 30, 20]) <= 1).all()
-
-
-def test_many_queues_and_runs_fill_all_places():
-    mixture = mixture_packing.Mixture([7] * 300 + [5 * 40], [7] * 300 + [5 * 40], 32, 8)
-    pieces = [p[2:] for q in range(300) for p in mixture.pieces(q, np.array([0, 3]), np.array([3, 4]))]
-    pieces += [p[1:] for rank in range(40) for start, n in ((0, 2), (2, 3))
-               for p in mixture.run_pieces(300, rank, 40, start, n)]
-    assert sorted(x for n, place in pieces for x in range(place, place + n)) == list(range(2300))
-    assert all(mixture_packing.split_total(n)[-1] == (n - n % 16, n % 16) for n in (1, 0x1a3, 2 ** 40 + 5))
-
-
-@pytest.mark.parametrize("shares", [None, {"s399": 1, "s1": 3}])
-def test_every_one_of_many_sources_has_its_target(spark, shares):
+def assert_gapless(rows, sequence):
+    places = sorted((r.sequence_id * sequence + r.offset, r.length) for r in rows)
+    assert places[0][0] == 0 and all(a + n == b for (a, n), (b, _) in zip(places, places[1:]))
+    assert all(r.offset + r.length <= sequence for r in rows)
+
+
+@pytest.mark.parametrize("shares", [None, {"s9": 1, "s1": 3}])
+def test_every_source_keeps_to_its_share(spark, shares):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    docs = spark.createDataFrame([(i, "a " * (20 + i % 400 // 40), f"s{i % 400}") for i in range(4000)],
-                                 "doc_id long, text string, source string")
-    window = 1 if shares else 32
-    rows = mixture_packing.pack_documents(docs, path, shares, sequence=128, window_sequences=window).collect()
-    places = sorted((r.sequence_id * 128 + r.offset, r.length) for r in rows)
-    assert all(a + n == b for (a, n), (b, _) in zip(places, places[1:])) and places[0][0] == 0
-    by_doc, totals, served = Counter(), Counter(), Counter()
+    rng = np.random.default_rng(3)
+    docs = spark.createDataFrame([(i, "a " * int(rng.integers(0, 300)), f"s{i % 40}") for i in range(4000)],
+                                 "doc_id long, text string, source string").repartition(5)
+    rows = mixture_packing.pack_documents(docs, path, shares, sequence=128, block_tokens=5000).collect()
+    assert_gapless(rows, 128)
+    totals, served = Counter(), Counter()
     for r in rows:
-        by_doc[r.doc_id] += r.length
         totals[r.source] += r.length
-        served[r.source, r.sequence_id // window] += r.length
-    assert len(by_doc) == 4000 and all(by_doc[r.doc_id] == r.doc_tokens for r in rows)
-    if shares:
-        assert [served["s399", 0], served["s1", 0]] == [32, 96]
-    else:
-        whole = sum(totals.values())
-        assert all(abs(served[source, w] - 4096 * n / whole) < 4 for source, n in totals.items()
-                   for w in range(whole // 4096))
+    weights = shares or totals
+    filled = 0
+    # Every source is within a piece of its target at every point, until one runs out.
+    for r in sorted(rows, key=lambda r: (r.sequence_id, r.offset)):
+        served[r.source] += r.length
+        filled += r.length
+        if any(served[source] == totals[source] for source in weights):
+            break
+        assert all(abs(served[source] - filled * w / sum(weights.values())) <= 128 * (1 + len(weights) * w / sum(
+            weights.values())) for source, w in weights.items())
+    assert filled > 0.9 * sum(totals[source] for source in weights) if shares is None else filled > 5000
+
+
+def test_documents_of_very_many_sources_stay_whole(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    docs = spark.range(20_000).selectExpr(
+        "id AS doc_id", "repeat(' a', IF(id % 1000 = 7, 799, CAST(id % 9 AS INT))) AS text", "CONCAT('host', id) AS source")
+    rows = mixture_packing.pack_documents(docs, path).collect()
+    assert_gapless(rows, 2048)
+    pieces = Counter(r.doc_id for r in rows)
+    assert len(pieces) == 20_000 and max(pieces.values()) <= 2
+    long_docs = sorted(r.sequence_id for r in rows if r.doc_tokens == 800 and r.start == 0)
+    assert len(set(long_docs)) > 10  # spread over the sequences, not in a row
 
 
 def test_packed_pieces_give_the_documents_back(spark, odd):
     from tokenizers import Tokenizer
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    docs = odd.where("doc_id != 3").unionAll(table(spark, [(20, "  a   b \n c  "), (21, "x\x00 \x00y don't")]))
-    rows = mixture_packing.pack_documents(docs, path, sequence=64, window_sequences=4).collect()
+    docs = odd.where("doc_id != 3").unionAll(table(spark, [(20, "  a   b \n c  "), (21, "x\x00 \x00y don't"), (22, "end.  <|endoftext|> Next,<|endoftext|>"),
+                                                          (23, "Ñandú ... naïve, it's 3.5 ǅ ɐ ª² a.,b\n c.\nD\xa0e \u2028 f")]))
+    rows = mixture_packing.pack_documents(docs, path, sequence=64).collect()
     tokenizer = Tokenizer.from_file(path)
     for doc in docs.collect():
         ids = np.array(tokenizer.encode(doc.text or "", add_special_tokens=False).ids + [1], "<u4")
