@@ -2,8 +2,8 @@
 
 The model file's protobuf gives pieces, scores and normaliser settings; from them the
 normaliser, the word marker, the unigram or BPE model and the byte fallback are rebuilt.
-Every new word is also encoded by sentencepiece itself, so parity is checked for all that
-is returned.
+All ids are the rebuilt tokenizer's. Every new word is also encoded by sentencepiece itself,
+and each document tells how many of its words differ.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from learnlytics.llm.chunk_encoder import ChunkEncoder
+from learnlytics.llm.worker_memory import kept
 
 MARK = "▁"
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = 1, 2, 3, 4, 5, 6
@@ -80,10 +81,7 @@ def rebuild(proto):
 
 
 class PieceCodec:
-    """Encodes and decodes texts; ``corrected`` counts words where the backends differed.
-
-    For such words sentencepiece's ids are taken.
-    """
+    """Encodes and decodes texts; ``differing`` holds the words for which sentencepiece has other ids."""
 
     def __init__(self, path: str):
         import sentencepiece
@@ -91,11 +89,10 @@ class PieceCodec:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "true"
         proto = read_model(path)
-        self.tokenizer, self.corrected = rebuild(proto), 0
-        self._normalize = self.tokenizer.normalizer.normalize_str
+        self._words, self.differing = rebuild(proto), set()
+        self._normalizer = self._words.normalizer
+        self._words.normalizer = normalizers.Sequence([])  # words come normalised
         self._peer = sentencepiece.SentencePieceProcessor(model_file=path)
-        self._words = rebuild(proto)
-        self._words.normalizer = normalizers.Sequence([])
         self._bytes = [bytes([int(p.piece[3:5], 16)]) if p.type == BYTE else b"" if p.type == CONTROL
                        else proto.trainer_spec.unk_surface.encode() if p.type == UNKNOWN
                        else p.piece.replace(MARK, " ").encode() for p in proto.pieces]
@@ -113,7 +110,7 @@ class PieceCodec:
         if self._plain and self._prefix:
             text = MARK + text.replace(" ", MARK)
         else:
-            text = self._normalize(text)
+            text = self._normalizer.normalize_str(text)
         if not self._by_word:
             return [text]
         if MARK * 2 in text or text.endswith(MARK):
@@ -125,16 +122,17 @@ class PieceCodec:
         ids = [e.ids for e in self._words.encode_batch_fast(marked, add_special_tokens=False)]
         peers = self._peer.encode([w[1:].replace(MARK, " ") if self._prefix
                                    else w.replace(MARK, " ") for w in marked])
-        for i, (own, peer) in enumerate(zip(ids, peers)):
-            if own != peer and self._plain:
-                ids[i] = peer
-                self.corrected += 1
+        # sentencepiece gives a lone marker no ids: it takes it for an empty text.
+        self.differing.update(word for word, text, own, peer in zip(words, marked, ids, peers)
+                              if own != peer and text != MARK)
         return ids
 
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
+    def encode(self, texts: list[str]) -> tuple[list[np.ndarray], list[int]]:
+        """Ids of each text, and how many of its words differ from sentencepiece's."""
         chunked = [self._chunks(t) for t in texts]
         self._encoder.learn(chunked)
-        return [self._encoder.ids(c) for c in chunked]
+        return ([self._encoder.ids(c) for c in chunked],
+                [sum(map(self.differing.__contains__, c)) if self.differing else 0 for c in chunked])
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of ``ids``; bytes that are not UTF-8 become replacement characters."""
@@ -143,22 +141,26 @@ class PieceCodec:
 
 
 def encode_documents(docs: DataFrame, model_path: str) -> DataFrame:
-    """doc_id, n_tokens, ids and round_trip: whether decoding the ids gives the text back.
+    """doc_id, n_tokens, ids, round_trip and n_differing of every document.
+
+    ``round_trip`` tells whether decoding the ids gives the text back, ``n_differing`` how many of its
+    words sentencepiece itself encodes otherwise.
 
     A null or empty text has no ids. Repeated rows are encoded as often as they occur.
     """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        codec = PieceCodec(model_path)
+        codec = kept("piece_codec", model_path, lambda: PieceCodec(model_path))
         for whole in batches:
             for low in range(0, len(whole), 1000):
                 df = whole.iloc[low:low + 1000]
                 texts = [t or "" for t in df["text"]]
-                ids = codec.encode(texts)
+                ids, differing = codec.encode(texts)
                 yield pd.DataFrame({
                     "doc_id": df["doc_id"].astype("Int64").to_numpy(dtype=object),
                     "n_tokens": [len(x) for x in ids], "ids": ids,
-                    "round_trip": [codec.decode(x) == t for x, t in zip(ids, texts)]})
+                    "round_trip": [codec.decode(x) == t for x, t in zip(ids, texts)],
+                    "n_differing": differing})
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInPandas(
-        run, "doc_id long, n_tokens long, ids array<int>, round_trip boolean")
+        run, "doc_id long, n_tokens long, ids array<int>, round_trip boolean, n_differing long")

@@ -239,11 +239,36 @@ def test_pieces_equal_sentencepiece(spark, odd):
     rows = piece_tokenizer.encode_documents(docs, path).collect()
     assert [r.ids for r in rows] == peer.encode(texts)
     assert [r.round_trip for r in rows] == ["▁" not in t for t in texts]
+    assert not any(r.n_differing for r in rows)
     whole = piece_tokenizer.rebuild(piece_tokenizer.read_model(path))
     assert [whole.encode(t).ids for t in texts] == peer.encode(texts)
     assert [whole.decode(i) for i in peer.encode(texts[:8])] == texts[:8]
 
 
+@pytest.mark.parametrize("tidy", [False, True])
+def test_unigram_pieces_equal_sentencepiece(spark, scratch_dir, tidy):
+    """A small made-up unigram model with byte fallback, with and without removal of extra spaces."""
+    import sentencepiece
+    from sentencepiece import sentencepiece_model_pb2 as pb
+
+    model = pb.ModelProto()
+    special = [("<unk>", 0.0, 2), ("<s>", 0.0, 3), ("</s>", 0.0, 3)]
+    special += [(f"<0x{b:02X}>", 0.0, 6) for b in range(256)]
+    scores = {"▁": -3, "a": -4, "b": -4.1, "ab": -5, "▁ab": -5.5, "ba": -6.3, "abb": -7, "▁a": -6, "é": -6.1, ".": -4.2}
+    for piece, score, kind in special + [(p, float(x), 1) for p, x in scores.items()]:
+        model.pieces.add(piece=piece, score=score, type=kind)
+    model.trainer_spec.model_type, model.trainer_spec.byte_fallback = 1, True
+    model.normalizer_spec.add_dummy_prefix = model.normalizer_spec.escape_whitespaces = True
+    model.normalizer_spec.remove_extra_whitespaces = tidy
+    path = scratch_dir + "/unigram.model"
+    with open(path, "wb") as f:
+        f.write(model.SerializeToString())
+    texts = ["abba ab  baab.", " a é ü", "", "bab 日", "ab " * 500]
+    rows = piece_tokenizer.encode_documents(table(spark, enumerate(texts)).coalesce(1), path).collect()
+    assert [r.ids for r in rows] == sentencepiece.SentencePieceProcessor(model_file=path).encode(texts)
+    assert not any(r.n_differing for r in rows)
+
+
 def test_remembered_results_are_bounded():
     known = chunk_encoder.Remembered(len, keep=3)
     assert [known["a" * n] for n in range(9)] == list(range(9)) and len(known) <= 4
