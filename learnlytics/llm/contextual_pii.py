@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from learnlytics.llm.row_filter import with_match
 from learnlytics.session import new_run_path
 
 KINDS = ["email", "ip", "card", "phone"]
@@ -111,9 +112,9 @@ def scan(docs: DataFrame) -> DataFrame:
             df["candidates"] = [spans(t, other_candidates(t, s)) for t, s in zip(texts, seeds)]
             yield df
 
-    return docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"),
+    return docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("string").alias("doc_id"),
                        "text").mapInPandas(
-        run, f"row long, doc_id long, seeds array<{SPAN}>, candidates array<{SPAN}>")
+        run, f"row long, doc_id string, seeds array<{SPAN}>, candidates array<{SPAN}>")
 
 
 def trusted_values(scanned: DataFrame, rounds: int = 3, min_support: int = 5,
@@ -148,7 +149,7 @@ def trusted_values(scanned: DataFrame, rounds: int = 3, min_support: int = 5,
 
 
 def find_pii(docs: DataFrame, **settings) -> DataFrame:
-    """row, doc_id, ``base`` and ``spans``: arrays of (start, order of kind, end, kind).
+    """row, doc_id (as text), ``base`` and ``spans``: arrays of (start, order of kind, end, kind).
 
     ``base`` holds the checked formats, ``spans`` also what contexts revealed. A null text is
     empty. ``row`` tells repeated rows apart.
@@ -179,7 +180,7 @@ def _joined(spans: str) -> Column:
 def pii_report(docs: DataFrame) -> DataFrame:
     """Counts of checked formats, their digest, and all spans, for every document."""
     count = lambda kind: F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
-    return find_pii(docs).select("doc_id", *[count(k) for k in KINDS],
+    return find_pii(docs).select(F.col("doc_id").cast("long").alias("doc_id"), *[count(k) for k in KINDS],
                                  F.sha2(_joined("base"), 256).alias("base_sha256"), _joined("spans").alias("spans"))
 
 
@@ -190,22 +191,24 @@ def mask_pii(docs: DataFrame, **settings) -> DataFrame:
     after the first.
     """
     spark = docs.sparkSession
-    path = new_run_path(spark, "pii") + "/documents"
-    docs.select(F.monotonically_increasing_id().alias("_source_row"), F.struct("*").alias("_doc")).write.parquet(path)
-    rows = spark.read.parquet(path)
-    # The row number travels as doc_id, so repeated and missing ids do no harm.
-    spans = find_pii(rows.select(F.col("_source_row").alias("doc_id"), F.col("_doc.text").alias("text")),
-                     **settings).where(F.size("spans") > 0).select(F.col("doc_id").alias("_source_row"), "spans")
+    path = new_run_path(spark, "pii") + "/spans"
+    # Spans depend on the text alone, so its digest brings them back, whatever the ids are. Only
+    # texts that may have spans are shuffled.
+    digest = F.md5(F.coalesce("text", F.lit("")))
+    find_pii(docs.select(digest.alias("doc_id"), "text"), **settings).where(F.size("spans") > 0).select(
+        F.col("doc_id").alias("_digest"), "spans").dropDuplicates(["_digest"]).write.parquet(path)
+    spans, key = spark.read.parquet(path), F.xxhash64("_digest")
+    rows = with_match(docs.select(F.struct("*").alias("_doc"), digest.alias("_digest")), key, spans, key, "_match")
     text = F.col("_doc.text")
     done = F.aggregate("spans", F.struct(F.lit("").alias("out"), F.lit(0).alias("at")), lambda a, s: F.when(
         s["start"] < a["at"], F.struct(a["out"].alias("out"), F.greatest(a["at"], s["end"]).alias("at"))).otherwise(
         F.struct(F.concat(a["out"], F.substring(text, a["at"] + 1, s["start"] - a["at"]), F.lit("<"), s["kind"],
                           F.lit(">")).alias("out"), s["end"].alias("at"))))
-    masked = rows.join(spans, "_source_row", "left").withColumn("_done", F.when(F.col("spans").isNotNull(), done))
+    masked = rows.where("_match").join(spans, "_digest", "left").withColumn("_done", F.when(F.col("spans").isNotNull(), done))
     new = F.when(F.col("_done").isNull(), text).otherwise(
         F.concat("_done.out", F.substring(text, F.col("_done.at") + 1, F.length(text))))
     columns = []
     for c in docs.columns:
         old = F.col(f"_doc.`{c}`")
         columns.append((new if c == "text" else F.length(new).cast(docs.schema[c].dataType) if c == "n_chars" else old).alias(c))
-    return masked.select(*columns)
+    return rows.where("NOT _match").select("_doc.*").unionAll(masked.select(*columns))

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from learnlytics.llm.chunk_encoder import Remembered
 from learnlytics.llm.components import connected_components
+from learnlytics.llm.row_filter import may_match, with_match
 from learnlytics.session import new_run_path
 
 CHUNKS, CHUNK = 10, 6
@@ -192,14 +193,17 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     blocks = F.ceil(F.col("total") * 2 / task_shingles).cast("int")
     block = F.pmod(F.xxhash64("class"), "blocks").cast("int")
     # Groups within the limit are one task; otherwise any two blocks meet in one.
-    tasks = (members.join(sizes.withColumn("blocks", F.when(
+    (members.join(sizes.withColumn("blocks", F.when(
         F.col("total") <= task_shingles, 1).otherwise(blocks)), "component")
         .withColumn("block", block)
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .select(F.col("class").alias("doc_id"), "set_hash",
                 F.concat_ws(":", "component", F.least("block", "other"),
-                            F.greatest("block", "other")).alias("task")))
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+                            F.greatest("block", "other")).alias("task")).write.parquet(run + "/tasks"))
+    tasks, key = spark.read.parquet(run + "/tasks"), F.xxhash64("doc_id")
+    # Only texts that have a candidate are shuffled.
+    texts = may_match(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), key,
+                      tasks.select("doc_id").distinct(), key)
     links = (tasks.join(texts, "doc_id").repartition("task").sortWithinPartitions("task")
              .mapInPandas(_compare(shingle_words, percent), "a long, b long"))
     same_id = sets.where("set_hash IS NOT NULL").join(
@@ -216,7 +220,15 @@ def keep_one(docs: DataFrame, **settings) -> DataFrame:
 
     Of rows that repeat this doc_id, one stays; rows without a doc_id all stay.
     """
-    chosen = near_duplicates(docs, **settings).where("kept AND doc_id IS NOT NULL").select(
-        F.col("doc_id").alias("_kept_id")).distinct()
-    kept = docs.join(chosen, docs["doc_id"] == chosen["_kept_id"], "left_semi")
-    return kept.dropDuplicates(["doc_id"]).unionByName(docs.where("doc_id IS NULL"))
+    path = new_run_path(docs.sparkSession, "near-duplicates") + "/decisions"
+    # Ids that go, or that several rows have; all other rows stay where they are.
+    near_duplicates(docs, **settings).where("doc_id IS NOT NULL").groupBy("doc_id").agg(
+        F.bool_and("kept").alias("_stays"), F.count("*").alias("_rows")).where(
+        "NOT _stays OR _rows > 1").drop("_rows").withColumnRenamed("doc_id", "_id").write.parquet(path)
+    unsure = docs.sparkSession.read.parquet(path)
+    key = F.xxhash64(F.col("doc_id").cast("long"))
+    rows = with_match(docs, F.when(F.col("doc_id").isNotNull(), key), unsure, F.xxhash64("_id"), "_match")
+    some = rows.where("_match").drop("_match")
+    gone = unsure.where("NOT _stays")
+    return rows.where("NOT _match").drop("_match").unionByName(
+        some.join(gone, some["doc_id"] == gone["_id"], "left_anti").dropDuplicates(["doc_id"]))

@@ -17,18 +17,23 @@ BITS_PER_KEY = 16
 MAX_ROWS = 8192
 
 
-def may_match(rows: DataFrame, key: Column, wanted: DataFrame, wanted_key: Column) -> DataFrame:
-    """The rows whose ``key`` may be among the keys of ``wanted``; nearly all others are gone.
+def with_match(rows: DataFrame, key: Column, wanted: DataFrame, wanted_key: Column, name: str) -> DataFrame:
+    """``rows`` plus boolean ``name``: false only where ``key`` is not among the keys of ``wanted``.
 
-    Both keys are long columns of well-mixed hashes. A null key matches nothing. Counts
-    ``wanted`` once, so pass a stored table.
+    Both keys are long columns of well-mixed hashes. A null key matches nothing. ``wanted`` is
+    counted once, so pass a stored table.
     """
     n = min(MAX_ROWS, wanted.count() * BITS_PER_KEY // ROW_BITS + 1)
     maps = wanted.select(F.pmod(wanted_key, F.lit(n * ROW_BITS)).alias("_spot")).where(
         "_spot IS NOT NULL").groupBy(F.expr(f"_spot DIV {ROW_BITS}").alias("_map")).agg(
         F.bitmap_construct_agg(F.expr(f"_spot % {ROW_BITS}")).alias("_bits"))
-    spot = F.pmod(key, F.lit(n * ROW_BITS))
     octet = F.expr(f"substring(_bits, CAST(_spot % {ROW_BITS} DIV 8 AS INT) + 1, 1)")
     found = F.getbit(F.conv(F.hex(octet), 16, 10).cast("int"), F.expr("CAST(_spot % 8 AS INT)")) == 1
-    return (rows.withColumn("_spot", spot).withColumn("_map", F.expr(f"_spot DIV {ROW_BITS}"))
-            .join(F.broadcast(maps), "_map").where(found).drop("_spot", "_map", "_bits"))
+    return (rows.withColumn("_spot", F.pmod(key, F.lit(n * ROW_BITS)))
+            .withColumn("_map", F.expr(f"_spot DIV {ROW_BITS}")).join(F.broadcast(maps), "_map", "left")
+            .withColumn(name, F.coalesce(found, F.lit(False))).drop("_spot", "_map", "_bits"))
+
+
+def may_match(rows: DataFrame, key: Column, wanted: DataFrame, wanted_key: Column) -> DataFrame:
+    """The rows whose ``key`` may be among the keys of ``wanted``; nearly all others are gone."""
+    return with_match(rows, key, wanted, wanted_key, "_match").where("_match").drop("_match")

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from learnlytics.llm.line_rules import WORD_BREAK
+from learnlytics.llm.row_filter import may_match
 from learnlytics.session import new_run_path
 
 FEATURES = ["log_words", "word_length", "marks", "separators", "exclamations", "capitals", "digits",
@@ -140,13 +141,12 @@ def keep_good(docs: DataFrame, labels: DataFrame, limit: float = 0.7) -> DataFra
     All are kept if the labels teach no rule, as when there are none or all are alike: every
     document then has the same score, which says nothing about any of them.
     """
-    spark = docs.sparkSession
-    path = new_run_path(spark, "rule-ensemble") + "/documents"
-    # Scores return by row number, so repeated or missing ids keep their own.
-    docs.select(F.monotonically_increasing_id().alias("_row"), F.struct("*").alias("_doc")).write.parquet(path)
-    rows = spark.read.parquet(path)
-    features, model = learn(rows.select("_doc.doc_id", "_doc.text", "_row"), labels)
+    known = labels.where("quality IS NOT NULL").select("doc_id")
+    key = F.xxhash64("doc_id")
+    _, model = learn(may_match(docs.select("doc_id", "text"), key, known, key), labels)
     if not model.rules:
-        return rows.select("_doc.*")
-    good = features.where(model.score() >= limit).select("_row")
-    return rows.join(good, "_row", "left_semi").select("_doc.*")
+        return docs
+    # A score that reads the row number is worked out once, before the filter.
+    score = F.when(F.monotonically_increasing_id() >= 0, model.score())
+    scored = text_features(docs.select("text", F.struct("*").alias("_doc"))).withColumn("_score", score)
+    return scored.where(F.col("_score") >= limit).select("_doc.*")
