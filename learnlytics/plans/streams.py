@@ -16,7 +16,7 @@ from learnlytics.operators.windows import sliding_counts, sliding_top_k
 from learnlytics.session import new_run_path
 from learnlytics.sources.streams import stream_table
 from learnlytics.streaming import jobs as S
-from learnlytics.streaming.state import count_in_state, counts_in_state
+from learnlytics.streaming.state import count_in_state, counts_in_state, publish_windows
 
 LEVEL_WINDOW_SECONDS, LEVEL_SLIDE_SECONDS = 120, 3
 BOARD_WINDOW_SECONDS, BOARD_SLIDE_SECONDS, BOARD_SIZE = 3600, 1, 10
@@ -26,14 +26,21 @@ def _location(spark: SparkSession, job: str, location: str | None) -> str:
     return location or new_run_path(spark, job)
 
 
+def _panes(events: DataFrame, where: str, key: str, time_column: str, slide: int, window: int,
+           trigger: dict, top: int | None = None) -> DataFrame:
+    """Pane counts kept in the stream's state; a live run also publishes the window that ends now."""
+    query = count_in_state(events, where, key, time_column, slide, trigger)
+    if query.isActive:
+        publish_windows(events.sparkSession, where, key, slide, window, top)
+    return counts_in_state(events.sparkSession, where, key)
+
+
 def stream_level_counts(spark: SparkSession, data_dir: str, location: str | None = None,
                         trigger: dict = S.REPLAY) -> DataFrame:
     """Log lines per level in two-minute windows of arrival time sliding every 3 s."""
     where = _location(spark, "stream_level_counts", location)
     lines = S.with_arrival_level(stream_table(spark, data_dir, "log_lines"))
-    S.pane_count_stream(lines, where, "level", "received_at", LEVEL_SLIDE_SECONDS,
-                        window_seconds=LEVEL_WINDOW_SECONDS, trigger=trigger)
-    panes = S.read_panes(spark, where, "level")
+    panes = _panes(lines, where, "level", "received_at", LEVEL_SLIDE_SECONDS, LEVEL_WINDOW_SECONDS, trigger)
     return sliding_counts(panes, "level", LEVEL_WINDOW_SECONDS, LEVEL_SLIDE_SECONDS)
 
 
@@ -42,8 +49,8 @@ def stream_level_panes(spark: SparkSession, data_dir: str, location: str | None
     """Log lines per level in three-second tumbling windows of arrival time."""
     where = _location(spark, "stream_level_panes", location)
     lines = S.with_arrival_level(stream_table(spark, data_dir, "log_lines"))
-    S.pane_count_stream(lines, where, "level", "received_at", LEVEL_SLIDE_SECONDS, trigger=trigger)
-    panes = S.read_panes(spark, where, "level")
+    count_in_state(lines, where, "level", "received_at", LEVEL_SLIDE_SECONDS, trigger)
+    panes = counts_in_state(spark, where, "level")
     return panes.select(F.col("pane_start").alias("window_start"), "level", "count")
 
 
@@ -52,9 +59,7 @@ def stream_level_counts_event_time(spark: SparkSession, data_dir: str, location:
     """Sliding two-minute level counts keyed by the time written in each log line."""
     where = _location(spark, "stream_level_counts_event_time", location)
     lines = S.with_event_time(stream_table(spark, data_dir, "log_lines"))
-    S.pane_count_stream(lines, where, "level", "logged_at", LEVEL_SLIDE_SECONDS,
-                        window_seconds=LEVEL_WINDOW_SECONDS, trigger=trigger)
-    panes = S.read_panes(spark, where, "level")
+    panes = _panes(lines, where, "level", "logged_at", LEVEL_SLIDE_SECONDS, LEVEL_WINDOW_SECONDS, trigger)
     return sliding_counts(panes, "level", LEVEL_WINDOW_SECONDS, LEVEL_SLIDE_SECONDS)
 
 
@@ -63,9 +68,8 @@ def stream_course_leaderboard(spark: SparkSession, data_dir: str, location: str
     """The ten most viewed courses of the trailing hour, for every second-aligned window."""
     where = _location(spark, "stream_course_leaderboard", location)
     views = S.decode_view_events(stream_table(spark, data_dir, "view_records"))
-    S.pane_count_stream(views, where, "course_name", "timestamp", BOARD_SLIDE_SECONDS,
-                        window_seconds=BOARD_WINDOW_SECONDS, top=BOARD_SIZE, trigger=trigger)
-    panes = S.read_panes(spark, where, "course_name")
+    panes = _panes(views, where, "course_name", "timestamp", BOARD_SLIDE_SECONDS, BOARD_WINDOW_SECONDS, trigger,
+                   BOARD_SIZE)
     return sliding_top_k(panes, "course_name", BOARD_WINDOW_SECONDS, BOARD_SLIDE_SECONDS,
                          BOARD_SIZE)
 

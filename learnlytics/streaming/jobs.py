@@ -6,12 +6,9 @@ writes is keyed by micro-batch id (``sources.sinks.write_batch_partition``): a b
 that is replayed after a failure overwrites its own output, so a stop and restart
 neither loses nor double-counts rows.
 
-Window counts (levels per sliding window, the course leaderboard) keep no state in the
-streaming engine: each micro-batch adds its pane counts to a pane changelog, and window
-counts are derived from the summed panes (``operators.windows``). A late row just adds
-to an old pane, so every row counts however late it arrives, and nothing grows with the
-window overlap. The tumbling view totals use the engine's stateful aggregation in
-update mode, as they emit exactly the groups each batch changed.
+Window counts (levels per sliding window, the course leaderboard) are pane counts in Spark's
+state store (``streaming.state``), from which windows are derived (``operators.windows``). The
+tumbling view totals are emitted in update mode: exactly the groups each batch changed.
 
 Triggers: ``{"processingTime": "3 seconds"}`` (or ``"1 second"``) for live refresh,
 ``{"availableNow": True}`` to drain what is there and stop.
@@ -20,7 +17,6 @@ Triggers: ``{"processingTime": "3 seconds"}`` (or ``"1 second"``) for live refre
 from __future__ import annotations
 
 from collections.abc import Callable
-from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from learnlytics.functions.logs import LOG_LEVELS, parse_line_date, split_log_line
 from learnlytics.functions.views import decoded_text
-from learnlytics.operators.windows import pane_counts, rank_windows, tumbling_totals
+from learnlytics.operators.windows import tumbling_totals
 from learnlytics.sources.sinks import (
     compact_changelog,
     read_folded,
@@ -65,68 +61,6 @@ def start_foreach_batch(df: DataFrame, handler: Callable[[DataFrame, int], None]
     return query
 
 
-def _snapshot(panes_path: str, batch_panes: DataFrame, batch_id: int, key: str, newest: datetime,
-              pane_seconds: int, window_seconds: int, top: int | None) -> DataFrame:
-    """Counts (optionally top ``top``) of the window ending at the stream's newest pane.
-
-    Only changelog rows of panes inside that window are read (the pane time filter is
-    pushed into the Parquet scan), so the cost does not grow with the stream's history.
-    """
-    end = F.lit(newest) + F.expr(f"INTERVAL {int(pane_seconds)} SECONDS")
-    start = end - F.expr(f"INTERVAL {int(window_seconds)} SECONDS")
-    panes = read_folded(batch_panes.sparkSession, panes_path, ["pane_start", key], "count",
-                        upto_batch=batch_id)
-    recent = panes.where((F.col("pane_start") >= start) & (F.col("pane_start") < end))
-    counts = recent.groupBy(key).agg(F.sum("count").cast("long").alias("count")).withColumn(
-        "window_end", end)
-    return rank_windows(counts, key, top) if top else counts.select("window_end", key, "count")
-
-
-def pane_count_stream(events: DataFrame, location: str, key: str, time_column: str,
-                      pane_seconds: int, window_seconds: int | None = None,
-                      top: int | None = None, trigger: dict = REPLAY,
-                      compact_every: int = COMPACT_EVERY) -> StreamingQuery:
-    """Count events per ``key`` and pane of ``time_column`` into ``location/panes``.
-
-    With ``window_seconds``, after each micro-batch the counts of the window ending at
-    the newest pane edge of the whole stream (top ``top`` keys if given) go to ``location/snapshots``:
-    the live view that refreshes on every trigger. Every ``compact_every`` batches the
-    pane changelog is folded into a snapshot.
-    """
-    panes_path, snapshots_path = f"{location}/panes", f"{location}/snapshots"
-
-    newest: list[datetime] = []  # of the stream so far; late rows do not turn the view back
-
-    def seen_up_to(panes: DataFrame, batch_id: int) -> datetime | None:
-        if not newest and batch_id:  # after a restart
-            earlier = read_if_written(panes.sparkSession, panes_path)
-            panes = panes.select("pane_start") if earlier is None else earlier.where(
-                F.col("_batch") <= batch_id).select("pane_start").unionAll(panes.select("pane_start"))
-        found = [*newest, panes.agg(F.max("pane_start")).first()[0]]
-        newest[:] = [max(t for t in found if t is not None)] if any(found) else []
-        return newest[0] if newest else None
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        panes = pane_counts(batch, time_column, key, pane_seconds).persist()
-        write_batch_partition(panes, panes_path, batch_id)
-        _maybe_compact(batch.sparkSession, panes_path, ["pane_start", key], batch_id,
-                       compact_every, "count")
-        if window_seconds:
-            end = seen_up_to(panes, batch_id)
-            if end is not None:
-                write_batch_partition(_snapshot(panes_path, panes, batch_id, key, end, pane_seconds,
-                                                window_seconds, top), snapshots_path, batch_id)
-        panes.unpersist()
-
-    return start_foreach_batch(events.select(key, time_column), handle, location, trigger)
-
-
-def read_panes(spark: SparkSession, location: str, key: str) -> DataFrame:
-    """Current pane counts (pane_start, key, count) kept by ``pane_count_stream``."""
-    return read_folded(spark, f"{location}/panes", ["pane_start", key], "count",
-                       schema=f"pane_start timestamp, {key} string, count long")
-
-
 # ---------------------------------------------------------------------------------------
 # Log lines
 # ---------------------------------------------------------------------------------------

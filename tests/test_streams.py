@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import time
 
 from pyspark.sql import functions as F
 
@@ -11,6 +12,7 @@ from learnlytics.operators.windows import pane_counts, sliding_counts
 from learnlytics.sources.streams import stream_folder
 from learnlytics.sources.tables import LOG_LINES, VIEW_RECORDS, read_table
 from learnlytics.streaming import jobs as S
+from learnlytics.streaming.state import count_in_state, counts_in_state, publish_windows
 from tests.oracle import assert_same_rows
 
 
@@ -24,17 +26,15 @@ def test_level_counts_survive_restart(spark, sf001, scratch_dir):
     landing, state = os.path.join(scratch_dir, "in"), os.path.join(scratch_dir, "state")
     _land(first, landing, 2)
     stream = S.with_arrival_level(stream_folder(spark, landing, "log_lines", 1))
-    S.pane_count_stream(stream, state, "level", "received_at", 3, window_seconds=120)
+    count_in_state(stream, state, "level", "received_at", 3, S.REPLAY)
     _land(second, landing, 2)
     _land(first.limit(50), landing)  # the same lines delivered again count again
     stream = S.with_arrival_level(stream_folder(spark, landing, "log_lines", 1))
-    S.pane_count_stream(stream, state, "level", "received_at", 3, window_seconds=120)
-    result = sliding_counts(S.read_panes(spark, state, "level"), "level", 120, 3)
+    count_in_state(stream, state, "level", "received_at", 3, S.REPLAY)
+    result = sliding_counts(counts_in_state(spark, state, "level"), "level", 120, 3)
     everything = S.with_arrival_level(lines.unionByName(first.limit(50)))
     expected = sliding_counts(pane_counts(everything, "received_at", "level", 3), "level", 120, 3)
     assert sorted(map(tuple, result.collect())) == sorted(map(tuple, expected.collect()))
-    snapshots = spark.read.parquet(os.path.join(state, "snapshots"))
-    assert snapshots.select("_batch").distinct().count() >= 2
 
 
 def test_ingest_replay_adds_nothing(spark, sf001, scratch_dir):
@@ -124,18 +124,27 @@ def test_compaction_keeps_results(spark, sf0001, scratch_dir):
     assert os.path.isdir(os.path.join(scratch_dir, "scores-2", "scores_compacted"))
 
 
-def test_pane_compaction_keeps_counts(spark, sf0001, scratch_dir):
-    lines = read_table(spark, sf0001, "log_lines")
+def test_live_window_empties_without_new_rows(spark, scratch_dir):
+    """Made-up lines of the next half minute are counted, then fall out of the five-second window."""
     landing, state = os.path.join(scratch_dir, "in"), os.path.join(scratch_dir, "state")
-    for part in lines.randomSplit([1.0] * 4, seed=9):
-        _land(part, landing)
-    stream = S.with_arrival_level(stream_folder(spark, landing, "log_lines", 1))
-    S.pane_count_stream(stream, state, "level", "received_at", 3, window_seconds=120,
-                        compact_every=2)
-    got = sorted(map(tuple, S.read_panes(spark, state, "level").collect()))
-    want = sorted(map(tuple, pane_counts(S.with_arrival_level(lines), "received_at", "level", 3)
-                      .select("pane_start", "level", "count").collect()))
-    assert got == want
+    start = dt.datetime.now()
+    _land(spark.createDataFrame([("WARN,x", start + dt.timedelta(seconds=i)) for i in range(30)], LOG_LINES), landing)
+    lines = S.with_arrival_level(stream_folder(spark, landing, "log_lines"))
+    queries = [count_in_state(lines, state, "level", "received_at", 1, {"processingTime": "1 second"}, "1 hour"),
+               publish_windows(spark, state, "level", 1, 5)]
+    seen = []
+    try:
+        while time.time() < start.timestamp() + 120 and not (any(seen) and seen[-1] == 0):
+            time.sleep(1)
+            try:
+                rows = spark.read.parquet(f"{state}/now").collect()
+            except Exception:  # the table is being replaced
+                continue
+            seen.append(sum(r["count"] for r in rows))
+    finally:
+        for query in queries:
+            query.stop()
+    assert max(seen) == 5 and seen[-1] == 0
 
 
 def test_text_folder_stream_counts_every_line(spark, scratch_dir):
@@ -150,9 +159,9 @@ def test_text_folder_stream_counts_every_line(spark, scratch_dir):
         handle.write("\n".join(lines) + "\n")
     state = os.path.join(scratch_dir, "state")
     stream = S.with_arrival_level(stream_lines(spark, "text", path=folder))
-    S.pane_count_stream(stream, state, "level", "received_at", 3)
+    count_in_state(stream, state, "level", "received_at", 3, S.REPLAY)
     counts = {}
-    for r in S.read_panes(spark, state, "level").collect():
+    for r in counts_in_state(spark, state, "level").collect():
         counts[r.level] = counts.get(r.level, 0) + r["count"]
     assert counts == {"WARN": 2, "INFO": 1, "": 1, "ERROR": 1}
 
