@@ -44,6 +44,12 @@ def view_time(text: str | Column = "date_and_time") -> Column:
     return F.when(c.rlike(VIEW_TIME_PATTERN) & (parts[5] < 60), ts)
 
 
+def view_day(text: str | Column = "date_and_time") -> Column:
+    """The calendar day as written in a view time; NULL where ``view_time`` is."""
+    c = F.col(text) if isinstance(text, str) else text
+    return F.when(view_time(c).isNotNull(), F.substring(c, 1, 10).try_cast("date"))
+
+
 def view_month(text: str | Column = "date_and_time") -> Column:
     """Month number as written in a ``yyyy-MM-dd HH:mm:ss`` view time."""
     c = F.col(text) if isinstance(text, str) else text

@@ -56,3 +56,27 @@ def subtitle_cues(lines: DataFrame) -> DataFrame:
     return captions.select(
         "track_id", "_head.course_id", "_head.lang", "cue", milliseconds("_line", 1).alias("start_ms"),
         milliseconds("_line", 5).alias("end_ms"), F.array_join("_said.line", "\n").alias("text"))
+
+
+def timing_report(lines: DataFrame) -> DataFrame:
+    """Faults of every subtitle file that a viewer would notice, files without captions included.
+
+    One row per track_id: captions, malformed (lines with an arrow that are no timing line),
+    backwards (captions that end no later than they start), overlaps (that start before the
+    previous one has ended), empty (without text) and fastest, the greatest reading speed in
+    characters per second (NULL without a caption that lasts).
+    """
+    in_file = Window.partitionBy("track_id").orderBy("cue")
+    lasts = F.col("end_ms") > F.col("start_ms")
+    characters = F.length(F.replace("text", F.lit("\n"), F.lit("")))
+    captions = subtitle_cues(lines).select(
+        "track_id", F.lit("caption").alias("kind"), (~lasts).alias("backwards"),
+        (F.col("start_ms") < F.lag("end_ms").over(in_file)).alias("overlaps"), (F.col("text") == "").alias("empty"),
+        F.when(lasts, characters / ((F.col("end_ms") - F.col("start_ms")) / 1000)).alias("speed"))
+    malformed = malformed_timings(lines).select("track_id", F.lit("malformed").alias("kind"))
+    files = lines.select("track_id").distinct()
+    found = captions.unionByName(malformed, allowMissingColumns=True).unionByName(files, allowMissingColumns=True)
+    return found.groupBy("track_id").agg(
+        F.count_if(F.col("kind") == "caption").alias("captions"),
+        F.count_if(F.col("kind") == "malformed").alias("malformed"), F.count_if("backwards").alias("backwards"),
+        F.count_if("overlaps").alias("overlaps"), F.count_if("empty").alias("empty"), F.max("speed").alias("fastest"))

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from learnlytics.functions.engagement import (
     completion_percent,
     completion_points,
+    view_day,
     view_month,
     view_time,
 )
@@ -278,9 +279,7 @@ def active_viewers(views: DataFrame) -> DataFrame:
     and one end per measure, never one row per day of the span. The running sums go over
     one row per calendar day.
     """
-    day = F.when(view_time("date_and_time").isNotNull(),
-                 F.substring("date_and_time", 1, 10).try_cast("date"))
-    days = (known_viewer_views(views).select("user_id", day.alias("day"))
+    days = (known_viewer_views(views).select("user_id", view_day("date_and_time").alias("day"))
             .where(F.col("day").isNotNull()).distinct())
     active = days.withColumn("next", F.lead("day").over(
         Window.partitionBy("user_id").orderBy("day")))
@@ -301,6 +300,15 @@ def active_viewers(views: DataFrame) -> DataFrame:
         F.sum("weekly").over(so_far).alias("weekly"), F.sum("monthly").over(so_far).alias("monthly"))
 
 
+def course_starts(views: DataFrame, chapters: DataFrame) -> DataFrame:
+    """user_id, course_id and ``started``: each viewer's earliest view of a course with a readable time."""
+    timed = (known_viewer_views(views)
+             .select("user_id", "chapter_id", view_time("date_and_time").alias("viewed_at"))
+             .where(F.col("viewed_at").isNotNull()))
+    return (views_with_course(timed, chapters).groupBy("user_id", "course_id")
+            .agg(F.min("viewed_at").alias("started")))
+
+
 def next_courses(views: DataFrame, chapters: DataFrame) -> DataFrame:
     """Which course viewers start next after starting a given one.
 
@@ -309,11 +317,7 @@ def next_courses(views: DataFrame, chapters: DataFrame) -> DataFrame:
     next_course_id (NULL where nothing follows), viewers and their share of the course's
     viewers.
     """
-    timed = (known_viewer_views(views)
-             .select("user_id", "chapter_id", view_time("date_and_time").alias("viewed_at"))
-             .where(F.col("viewed_at").isNotNull()))
-    starts = (views_with_course(timed, chapters).groupBy("user_id", "course_id")
-              .agg(F.min("viewed_at").alias("started")))
+    starts = course_starts(views, chapters)
     in_turn = Window.partitionBy("user_id").orderBy("started", "course_id")
     steps = (starts.withColumn("next_course_id", F.lead("course_id").over(in_turn))
              .groupBy("course_id", "next_course_id").agg(F.count(F.lit(1)).alias("viewers")))
@@ -322,6 +326,28 @@ def next_courses(views: DataFrame, chapters: DataFrame) -> DataFrame:
                         (F.col("viewers") / everyone).alias("share"))
 
 
+def monthly_attention(views: DataFrame, chapters: DataFrame) -> DataFrame:
+    """Each month's viewers divided among the courses they watched, the basis for paying authors.
+
+    Every viewer brings one unit a month, divided by the number of different chapters that they
+    watched of each course. One row per year, month and course: viewers, units (the parts it
+    receives) and share (units / the month's viewers). Only views with a known user, a readable
+    time and a catalogued chapter count. Rewatches collapse before the first shuffle.
+    """
+    month = F.trunc(view_day("date_and_time"), "month")
+    dated = known_viewer_views(views).select("user_id", "chapter_id", month.alias("_month")).where(
+        "_month IS NOT NULL").distinct()
+    watched = views_with_course(dated, chapters).groupBy("_month", "user_id", "course_id").agg(
+        F.count(F.lit(1)).alias("_chapters"))
+    everything = F.sum("_chapters").over(Window.partitionBy("_month", "user_id"))
+    units = watched.withColumn("_part", F.col("_chapters") / everything).groupBy("_month", "course_id").agg(
+        F.count(F.lit(1)).alias("viewers"), F.sum("_part").alias("units"))
+    # A month's units add up to its viewers.
+    everyone = F.round(F.sum("units").over(Window.partitionBy("_month")))
+    return units.select(F.year("_month").alias("year"), F.month("_month").alias("month"), "course_id",
+                        "viewers", "units", (F.col("units") / everyone).alias("share"))
+
+
 def viewer_retention(views: DataFrame) -> DataFrame:
     """Monthly cohort retention of known viewers.
 

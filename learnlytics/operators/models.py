@@ -125,11 +125,11 @@ def completion_predictor(features: DataFrame) -> DataFrame:
 
 
 def caption_classifier(words_per_line: DataFrame) -> DataFrame:
-    """Train on the training lines, predict held-out lines.
+    """Train on the training lines, predict every line.
 
     ``words_per_line`` has track_id, line_no, course_id and ``words`` (array of words).
-    Returns track_id, line_no, course_id, predicted_course_id, correct for test lines.
-    Course ids are indexed to the contiguous class numbers the classifier expects and
+    Returns track_id, line_no, course_id, predicted_course_id, correct and is_test, true for the
+    lines held out of training, on which alone accuracy means anything. Course ids are indexed to the contiguous class numbers the classifier expects and
     mapped back afterwards.
     """
     data = (words_per_line.where(F.size("words") > 0)
@@ -143,9 +143,9 @@ def caption_classifier(words_per_line: DataFrame) -> DataFrame:
     ])
     model = pipeline.fit(data.where(~F.col("is_test")))
     labels = model.stages[0].labels
-    predicted = model.transform(data.where(F.col("is_test")))
+    predicted = model.transform(data)
     named = IndexToString(inputCol="prediction", outputCol="predicted", labels=labels).transform(predicted)
     predicted_id = F.col("predicted").cast("long")
     return named.select("track_id", "line_no", "course_id",
                         predicted_id.alias("predicted_course_id"),
-                        (predicted_id == F.col("course_id")).alias("correct"))
+                        (predicted_id == F.col("course_id")).alias("correct"), "is_test")

@@ -8,7 +8,7 @@ task holds a whole partition of the topic.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from learnlytics.functions.views import decoded_text, floor_to
@@ -51,3 +51,24 @@ def late_records(records: DataFrame, max_lag_seconds: int = 600,
     return (prior.where(lag > int(max_lag_seconds) * 1_000_000)
             .select("partition", "offset", "timestamp",
                     F.floor(lag / 1_000_000).cast("long").alias("lag_seconds")))
+
+
+def hourly_changes(counts: DataFrame) -> DataFrame:
+    """Each course's share of an hour's views, and how it changed since the clock hour before.
+
+    ``counts`` has hour, course_name and views. One row per hour with views and course watched in
+    that hour or the one before: views may be 0, and change is NULL when nothing at all was
+    watched in the hour before. Each count is sent to its own hour and the next, so a sum per
+    hour and course replaces a join of neighbouring hours.
+    """
+    own = F.struct("hour", "views", F.lit(0).cast("long").alias("before"))
+    following = F.struct((F.col("hour") + F.expr("INTERVAL 1 HOUR")).alias("hour"),
+                         F.lit(0).cast("long").alias("views"), F.col("views").alias("before"))
+    both = counts.select("course_name", F.inline(F.array(own, following))).groupBy("hour", "course_name").agg(
+        F.sum("views").alias("views"), F.sum("before").alias("before"))
+    in_hour = Window.partitionBy("hour")
+    totals = both.withColumns({"_all": F.sum("views").over(in_hour), "_all_before": F.sum("before").over(in_hour)})
+    share = F.col("views") / F.col("_all")
+    change = F.when(F.col("_all_before") > 0, share - F.try_divide("before", "_all_before"))
+    return totals.where(F.col("_all") > 0).select(
+        "hour", "course_name", "views", share.alias("share"), change.alias("change"))

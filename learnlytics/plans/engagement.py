@@ -11,9 +11,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from learnlytics.operators import audience as A
+from learnlytics.operators import course_paths as P
 from learnlytics.operators import coviewing as C
 from learnlytics.operators import engagement as E
+from learnlytics.operators import keywords as K
 from learnlytics.operators import models as M
+from learnlytics.operators.course_profiles import course_profiles as profiles
+from learnlytics.operators.return_forecast import monthly_habits, return_forecast
+from learnlytics.plans.keywords import COURSE_TOP_KEYWORDS_SQL
 from learnlytics.session import new_run_path
 from learnlytics.sources.sinks import materialize, write_result
 from learnlytics.sources.tables import read_table
@@ -197,6 +203,39 @@ def course_next_steps(spark: SparkSession, data_dir: str) -> DataFrame:
     return E.next_courses(_views(spark, data_dir), _chapters(spark, data_dir))
 
 
+def frequent_course_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders of two or more courses in which at least 1 % of the viewers start them."""
+    histories = materialize(spark, P.course_histories(_views(spark, data_dir), _chapters(spark, data_dir)),
+                            "course_histories")
+    return materialize(spark, P.frequent_paths(histories), "frequent_course_paths")
+
+
+def course_audience_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct viewers of each course over every span of months, from stored daily summaries."""
+    daily = materialize(spark, A.daily_viewers(_views(spark, data_dir), _chapters(spark, data_dir)),
+                        "daily_viewers")
+    return A.month_spans(daily)
+
+
+def course_payout_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's viewers divided among the courses that they watched."""
+    return E.monthly_attention(_views(spark, data_dir), _chapters(spark, data_dir))
+
+
+def course_profiles(spark: SparkSession, data_dir: str, tags: int = 10) -> DataFrame:
+    """The public catalogue: everything known of each course in one row, written to a result table."""
+    chapters, lines = _chapters(spark, data_dir), read_table(spark, data_dir, "subtitle_lines")
+    words = K.meaningful_words(lines, read_table(spark, data_dir, "boring_words"), ("course_id",))
+    keywords = K.top_words_per_group(K.word_counts(words, ["course_id"]), ["course_id"], tags)
+    progress = E.user_course_progress(_views(spark, data_dir), chapters)
+    return materialize(spark, profiles(chapters, _titles(spark, data_dir), progress, keywords, lines), "course_profiles")
+
+
+def viewer_return_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each viewer of the last two months is to watch again in the month after."""
+    return return_forecast(materialize(spark, monthly_habits(_views(spark, data_dir)), "monthly_habits"))
+
+
 def viewer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly cohort retention: share of each first-view month's viewers active later."""
     return E.viewer_retention(_views(spark, data_dir))
@@ -444,3 +483,33 @@ SELECT course_id, next_course_id, viewers,
        viewers / sum(viewers) OVER (PARTITION BY course_id) AS share
 FROM counts
 """
+
+COURSE_PAYOUT_SHARES_SQL = """
+WITH watched AS (
+  SELECT DISTINCT date_trunc('month', try_strptime(v.date_and_time, '%Y-%m-%d %H:%M:%S')) AS m,
+         v.user_id, c.course_id, v.chapter_id
+  FROM chapter_views v JOIN chapters c ON v.chapter_id = c.chapter_id
+  WHERE v.user_id IS NOT NULL
+    AND regexp_full_match(v.date_and_time, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+    AND try_strptime(v.date_and_time, '%Y-%m-%d %H:%M:%S') IS NOT NULL),
+totals AS (SELECT m, user_id, count(*) AS total FROM watched GROUP BY 1, 2)
+SELECT CAST(year(m) AS INTEGER) AS year, CAST(month(m) AS INTEGER) AS month, course_id,
+       count(DISTINCT user_id) AS viewers, sum(1 / total) AS units,
+       sum(1 / total) / (SELECT count(*) FROM totals t WHERE t.m = w.m) AS share
+FROM watched w JOIN totals USING (m, user_id) GROUP BY m, course_id
+"""
+
+COURSE_PROFILES_SQL = f"""
+SELECT course_id, t.title, coalesce(c.chapters, 0) AS chapters, coalesce(p.viewers, 0) AS viewers,
+       coalesce(p.completers, 0) AS completers, coalesce(s.score, 0) AS score,
+       coalesce(k.tags, []) AS tags, coalesce(l.languages, []) AS languages
+FROM (SELECT course_id FROM chapters UNION SELECT course_id FROM course_titles)
+LEFT JOIN course_titles t USING (course_id)
+LEFT JOIN ({CHAPTERS_PER_COURSE_SQL}) c USING (course_id)
+LEFT JOIN ({COURSE_COMPLETION_SUMMARY_SQL}) p USING (course_id)
+LEFT JOIN ({COURSE_SCORES_SQL}) s USING (course_id)
+LEFT JOIN (SELECT course_id, list(word ORDER BY rank) AS tags
+           FROM ({COURSE_TOP_KEYWORDS_SQL}) GROUP BY course_id) k USING (course_id)
+LEFT JOIN (SELECT course_id, list(DISTINCT lang ORDER BY lang) FILTER (lang IS NOT NULL) AS languages
+           FROM subtitle_lines GROUP BY course_id) l USING (course_id)
+"""

@@ -86,7 +86,7 @@ def top_keywords_by_language(spark: SparkSession, data_dir: str, k: int = 10) ->
 
 
 def subtitle_course_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Held-out caption lines with the course a naive Bayes model predicts for them."""
+    """Every caption line with the course that a naive Bayes model predicts for it."""
     captions = K.caption_lines(_lines(spark, data_dir))
     tokens = K.tokenize(captions, ("track_id", "line_no", "course_id")).drop("position")
     words = K.drop_noise_tokens(tokens)
@@ -109,6 +109,11 @@ def subtitle_cues(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(cues.schema).parquet(f"{root}/cues")
 
 
+def subtitle_timing_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Captions that overlap, run backwards, are empty or pass too fast, for every subtitle file."""
+    return C.timing_report(_lines(spark, data_dir))
+
+
 def subtitle_search_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every meaningful word, the files and lines in which it is said, stored for lookup by word."""
     path = new_run_path(spark, "subtitle_search_index")
@@ -217,6 +222,24 @@ SELECT h.track_id, h.course_id, h.lang, CAST(h.cue AS INTEGER) AS cue, {_ms(1)}
 FROM pieces h WHERE h.timing
 """
 
+SUBTITLE_TIMING_REPORT_SQL = f"""
+WITH cues AS (
+  SELECT *, end_ms > start_ms AS lasts, lag(end_ms) OVER (PARTITION BY track_id ORDER BY cue) AS before
+  FROM ({SUBTITLE_CUES_SQL})),
+faults AS (
+  SELECT track_id, count(*) AS captions, count_if(NOT lasts) AS backwards, count_if(start_ms < before) AS "overlaps",
+         count_if(text = '') AS empty,
+         max(CASE WHEN lasts THEN length(replace(text, chr(10), '')) / ((end_ms - start_ms) / 1000) END) AS fastest
+  FROM cues GROUP BY track_id),
+malformed AS (
+  SELECT track_id, count(DISTINCT line_no) AS malformed FROM subtitle_lines
+  WHERE contains(line, '-->') AND NOT regexp_full_match({_CLEAN}, '{_TIME} --> {_TIME}') GROUP BY track_id)
+SELECT track_id, coalesce(captions, 0) AS captions, coalesce(malformed, 0) AS malformed,
+       CAST(coalesce(backwards, 0) AS BIGINT) AS backwards, CAST(coalesce("overlaps", 0) AS BIGINT) AS "overlaps",
+       CAST(coalesce(empty, 0) AS BIGINT) AS empty, fastest
+FROM (SELECT DISTINCT track_id FROM subtitle_lines) LEFT JOIN faults USING (track_id) LEFT JOIN malformed USING (track_id)
+"""
+
 SUBTITLE_SEARCH_INDEX_SQL = f"""
 SELECT word, course_id, track_id, count(*) AS occurrences, list_sort(list(DISTINCT line_no)) AS line_nos
 FROM ({_MEANINGFUL}) GROUP BY word, course_id, track_id

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from learnlytics.operators.views import hourly_changes
 from learnlytics.operators.windows import sliding_counts, sliding_top_k
 from learnlytics.session import new_run_path
 from learnlytics.sources.streams import stream_table
@@ -129,6 +130,16 @@ def stream_views_and_errors(spark: SparkSession, data_dir: str, location: str |
         total("view").alias("views"), total("line", "error").alias("lines"), total("error").alias("errors"))
 
 
+def stream_trending_courses(spark: SparkSession, data_dir: str, location: str | None = None,
+                            trigger: dict = S.REPLAY, resent_within: str | None = None) -> DataFrame:
+    """Which courses gain or lose attention from hour to hour, counting resent records once."""
+    where = _location(spark, "stream_trending_courses", location)
+    views = S.decode_view_events(stream_table(spark, data_dir, "view_records"))
+    count_in_state(S.without_resent(views, resent_within), where, "course_name", "timestamp", 3600, trigger)
+    hours = counts_in_state(spark, where, "course_name")
+    return hourly_changes(hours.select(F.col("pane_start").alias("hour"), "course_name", F.col("count").alias("views")))
+
+
 _LEVEL = "split_part(line, ',', 1)"
 _ARRIVAL_S = "CAST(floor(epoch_us(received_at) / 1000000) AS BIGINT)"
 
@@ -206,3 +217,16 @@ SELECT minute, sum(v)::BIGINT AS views, sum(l)::BIGINT AS lines, sum(e)::BIGINT
   SELECT time_bucket(INTERVAL 1 MINUTE, received_at), 0, 1, CAST({_LEVEL} IN ('ERROR', 'FATAL') AS INT) FROM log_lines)
 GROUP BY minute
 """
+
+STREAM_TRENDING_COURSES_SQL = f"""
+WITH once AS (SELECT DISTINCT key, course_name, timestamp, ({_RECORD_S} // 3600) AS h FROM {_DECODED}
+              WHERE course_name IS NOT NULL),
+counts AS (SELECT h, course_name, count(*) AS n FROM once GROUP BY 1, 2),
+hours AS (SELECT h, count(*) AS total FROM once GROUP BY 1),
+shown AS (SELECT h, course_name FROM counts UNION SELECT h + 1, course_name FROM counts)
+SELECT to_timestamp(s.h * 3600)::TIMESTAMP AS hour, s.course_name, coalesce(c.n, 0) AS views,
+       coalesce(c.n, 0) / t.total AS share, coalesce(c.n, 0) / t.total - coalesce(b.n, 0) / p.total AS change
+FROM shown s JOIN hours t ON t.h = s.h LEFT JOIN hours p ON p.h = s.h - 1
+LEFT JOIN counts c ON c.h = s.h AND c.course_name = s.course_name
+LEFT JOIN counts b ON b.h = s.h - 1 AND b.course_name = s.course_name
+"""

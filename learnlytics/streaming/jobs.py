@@ -119,6 +119,20 @@ def decode_view_events(records: DataFrame) -> DataFrame:
             .where(F.col("course_name").isNotNull()))
 
 
+def without_resent(records: DataFrame, within: str | None = None) -> DataFrame:
+    """View records, each once: a producer that retries sends the same view again at a later offset.
+
+    Records equal in key, course name and timestamp are one view; missing keys equal each other.
+    What was seen is kept in the stream's state, by default for good. ``within``, such as
+    ``"1 hour"``, bounds that state: copies are recognised for that long, and records that are
+    older than the newest by more are ignored.
+    """
+    same = ["key", "course_name", "timestamp"]
+    if within:
+        return records.withWatermark("timestamp", within).dropDuplicatesWithinWatermark(same)
+    return records.dropDuplicates(same)
+
+
 def view_totals_stream(records: DataFrame, location: str, size: str = "2 minutes",
                        weight: int = 5, watermark: str | None = None,
                        trigger: dict = REPLAY, compact_every: int = COMPACT_EVERY) -> StreamingQuery:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import glob
 import math
 import os
+from functools import partial
 
 import duckdb
 
@@ -29,6 +30,12 @@ def _norm(v, digits):
     return v
 
 
+def _same(g, w, within):
+    """Equal, or floats that differ only in a last digit that was rounded the other way."""
+    floats = isinstance(g, float) and isinstance(w, float)
+    return g == w or floats and math.isclose(g, w, rel_tol=1e-12, abs_tol=1.001 * within)
+
+
 def _key(row):
     return tuple((x is None, str(type(x)), x if x is not None else 0) for x in row)
 
@@ -43,4 +50,4 @@ def assert_same_rows(spark_df, data_dir: str, sql: str, ordered: bool = False, d
         got, want = sorted(got, key=_key), sorted(want, key=_key)
     assert len(got) == len(want), (len(got), len(want))
     for g, w in zip(got, want):
-        assert g == w, (g, w)
+        assert all(map(partial(_same, within=10.0 ** -digits), g, w)), (g, w)

@@ -140,7 +140,9 @@ def test_recommendations_follow_co_viewing(spark):
 
 
 def test_caption_classifier_beats_majority(spark, sf001):
-    predicted = keywords.subtitle_course_classifier(spark, sf001).cache()
+    every_line = keywords.subtitle_course_classifier(spark, sf001).cache()
+    predicted = every_line.where("is_test")
+    assert 0 < predicted.count() < every_line.count() / 3
     n = predicted.count()
     accuracy = predicted.agg(F.avg(F.col("correct").cast("double"))).first()[0]
     majority = predicted.groupBy("course_id").count().agg(F.max("count")).first()[0] / n

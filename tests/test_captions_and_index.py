@@ -66,3 +66,11 @@ def test_vanished_words_and_skipped_months(spark):
     assert {(r.year, r.month, r.word): (r["count"], round(r.frequency, 6), r.change and round(r.change, 6)) for r in rows} == {
         (2025, 11, "knot"): (2, 0.666667, None), (2025, 11, "rope"): (1, 0.333333, None),
         (2026, 2, "knot"): (0, 0.0, -0.666667), (2026, 2, "rope"): (3, 0.75, 0.416667), (2026, 2, "sail"): (1, 0.25, 0.25)}
+
+
+def test_timing_faults_of_each_file(spark):
+    faulty = ["00:00:01,000 --> 00:00:03,000", "abcd", "efgh", "", "00:00:02,999 --> 00:00:02,999", "x", "",
+              "00:00:02,000 --> 00:00:04,000", "", "-->", "0 --> 1"]
+    df = lines(spark, faulty, ["no captions"], ["00:00:02,000 --> 00:00:01,000", "x"])
+    report = captions.timing_report(df.unionByName(df)).orderBy("track_id").collect()
+    assert [tuple(r) for r in report] == [(0, 3, 2, 1, 2, 1, 4.0), (1, 0, 0, 0, 0, 0, None), (2, 1, 0, 1, 0, 0, None)]

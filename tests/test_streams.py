@@ -179,3 +179,25 @@ def test_two_streams_in_one_count_survive_a_restart(spark, sf0001, scratch_dir):
         assert tuple(seen) == tuple(sum(p.count() for p in halves[n][:part + 1]) for n in ("view_records", "log_lines"))
     straight = stream_views_and_errors(spark, sf0001)
     assert sorted(map(tuple, result.collect())) == sorted(map(tuple, straight.collect()))
+
+
+def test_resent_views_count_once_across_a_restart(spark, scratch_dir):
+    from learnlytics.operators.views import hourly_changes
+
+    def record(offset, minute, course, key=None):
+        return key, bytearray(course.encode()), "course-views", 0, offset, dt.datetime(2026, 3, 2, 8, minute), 0
+
+    landing = os.path.join(scratch_dir, "in")
+    first = [record(0, 1, "Knots"), record(1, 1, "Knots", bytearray(b"k")), record(2, 5, "Sails")]
+    second = [record(7, 1, "Knots"), record(8, 5, "Sails"), record(9, 6, "Sails")]  # two of them sent again
+    for within in (None, "1 hour"):
+        state = os.path.join(scratch_dir, f"state-{within}".replace(" ", "-"))
+        folder = f"{landing}-{bool(within)}"
+        for rows in (first, second):
+            _land(spark.createDataFrame(rows, VIEW_RECORDS), folder)
+            views = S.decode_view_events(stream_folder(spark, folder, "view_records", 1))
+            count_in_state(S.without_resent(views, within), state, "course_name", "timestamp", 3600, S.REPLAY)
+        counts = counts_in_state(spark, state, "course_name")
+        assert sorted((r.course_name, r["count"]) for r in counts.collect()) == [("Knots", 2), ("Sails", 2)]
+    changes = hourly_changes(counts.selectExpr("pane_start AS hour", "course_name", "count AS views"))
+    assert sorted((r.course_name, r.share, r.change) for r in changes.collect()) == [("Knots", 0.5, None), ("Sails", 0.5, None)]
