@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 from learnlytics.llm.chunk_encoder import Remembered
 
 PATH_SIZE, WORD_SIZE, HIDDEN = 96, 32, 24
+# Pages are labelled side by side while they hold no more blocks than this, padding included.
+BLOCKS_TOGETHER = 16384
 
 _PART = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>?"
                    r"|<[!?][^>]*>?|[^<]+|<", re.S)
@@ -140,8 +142,8 @@ class Labeller:
         w["out"], w["out0"] = rng.normal(0, 0.1, 2 * HIDDEN), np.zeros(1)
         return cls({k: v.astype(np.float32) for k, v in w.items()})
 
-    def _pass(self, d: str, x: np.ndarray, mask: np.ndarray) -> tuple[np.ndarray, list]:
-        """x: steps, pages, inputs. Padding leaves the state as it is."""
+    def _pass(self, d: str, x: np.ndarray, mask: np.ndarray, keep: bool = False) -> tuple[np.ndarray, list]:
+        """x: steps, pages, inputs. Padding leaves the state as it is. ``keep`` what training needs."""
         h = c = np.zeros((x.shape[1], HIDDEN), np.float32)
         out, kept = np.zeros((*x.shape[:2], HIDDEN), np.float32), []
         ahead = x @ self.w[d + "x"] + self.w[d + "0"]
@@ -150,7 +152,8 @@ class Labeller:
             i, f, o = np.split(_sigmoid(z[:, :3 * HIDDEN]), 3, 1)
             g, m = np.tanh(z[:, 3 * HIDDEN:]), mask[t][:, None]
             new = f * c + i * g
-            kept.append((t, h, c, i, f, o, g, np.tanh(new), m))
+            if keep:
+                kept.append((t, h, c, i, f, o, g, np.tanh(new), m))
             c = m * new + (1 - m) * c
             h = m * o * np.tanh(new) + (1 - m) * h
             out[t] = h
@@ -161,7 +164,7 @@ class Labeller:
         return _sigmoid(both @ self.w["out"] + self.w["out0"])
 
     def gradients(self, x: np.ndarray, mask: np.ndarray, y: np.ndarray) -> dict[str, np.ndarray]:
-        passes = {d: self._pass(d, x, mask) for d in "fb"}
+        passes = {d: self._pass(d, x, mask, keep=True) for d in "fb"}
         both = np.concatenate([passes[d][0] for d in "fb"], 2)
         error = (_sigmoid(both @ self.w["out"] + self.w["out0"]) - y) * mask / mask.sum()
         grad = {"out": np.einsum("tp,tph->h", error, both), "out0": error.sum(keepdims=True)[0]}
@@ -269,12 +272,20 @@ def train_labeller(pages: int = 1500, rounds: int = 8, seed: int = 3) -> Labelle
 
 def label_pages(model: Labeller, pages: list[list[tuple]], features: BlockFeatures | None = None,
                 together: int = 64) -> list[np.ndarray]:
-    """Probability of main text for every block of every page."""
+    """Probability of main text for every block of every page.
+
+    Pages of like length are labelled together, a very long one by itself: a page of 100,000
+    blocks takes about 150 MB.
+    """
     out: list[np.ndarray] = [np.zeros(0)] * len(pages)
     features = features or BlockFeatures()
     order = sorted((i for i, p in enumerate(pages) if p), key=lambda i: len(pages[i]))
-    for low in range(0, len(order), together):
-        part = order[low:low + together]
+    low = 0
+    while low < len(order):
+        high = low + 1
+        while high < min(low + together, len(order)) and (high + 1 - low) * len(pages[order[high]]) <= BLOCKS_TOGETHER:
+            high += 1
+        part, low = order[low:high], high
         x, mask = padded([features(pages[i]) for i in part])
         found = model.predict(x, mask)
         for column, i in enumerate(part):

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
 import pytest
 
@@ -44,6 +46,19 @@ def test_gradients_equal_differences():
         net.w[name][at] += 1e-4
 
 
+def test_one_very_long_page_among_short_ones(model):
+    long = "<article>" + "<p>One more line of the story.</p>" * 20_000 + "</article><footer><p>Imprint</p></footer>"
+    pages = [block_labeller.read_blocks(page) for page in ["<p>a</p>"] * 63 + [long]]
+    tracemalloc.start()
+    found = block_labeller.label_pages(model, pages)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert [len(p) for p in found] == [1] * 63 + [20_001]
+    assert peak < 80e6
+    alone = block_labeller.label_pages(model, pages[-1:])[0]
+    np.testing.assert_allclose(found[-1], alone, atol=1e-5)
+
+
 PAGE = """<html><head><title>T</title><style>p{}</style></head><body><nav><ul><li><a href="/a">Home</a></li></ul></nav>
 <div class="cookie-notice"><p>We use cookies</p></div><article><h1>A &amp; B</h1><script>"</p>"</script>
 <p>First <b>part<br>of</b>
