@@ -28,6 +28,8 @@ from learnlytics.session import new_run_path
 
 #: Courses that one summed vector covers.
 BLOCK_COURSES = 1024
+#: Started courses times the courses linked with them that one task scores.
+TASK_SCORES = 2_000_000
 
 
 def course_viewers(views: DataFrame, chapters: DataFrame) -> DataFrame:
@@ -127,7 +129,8 @@ def weighted_pagerank(vertices: DataFrame, pairs: DataFrame, damping: float = 0.
     raise RuntimeError(f"ranks still change after {max_iterations} iterations")
 
 
-def coviewing_recommendations(viewers: DataFrame, pairs: DataFrame, k: int = 10) -> DataFrame:
+def coviewing_recommendations(viewers: DataFrame, pairs: DataFrame, k: int = 10,
+                              task_scores: int = TASK_SCORES) -> DataFrame:
     """Top ``k`` unstarted courses per user, scored by co-viewing with the user's courses.
 
     score(user, course) = sum over the user's started courses c of shared_viewers(c,
@@ -137,20 +140,33 @@ def coviewing_recommendations(viewers: DataFrame, pairs: DataFrame, k: int = 10)
     ``viewers``: distinct (user_id, course_id) started; ``pairs``: co-viewing pairs. The
     started courses are partitioned by user once; the course graph (at most courses²
     edges) is broadcast after a size check, so scoring, dropping started courses and the
-    per-user ranking all run without another shuffle. A user whose courses share no
-    viewer with any other course gets no rows.
+    per-user ranking all run without another shuffle. Each started course meets all courses
+    linked with it, so the users are dealt over as many tasks as keep each at about
+    ``task_scores`` such meetings. A user whose courses share no viewer with any other
+    course gets no rows.
     """
-    edges = pairs.select(F.col("course_a").alias("course_id"), F.col("course_b").alias("candidate"),
-                         "shared_viewers").unionByName(
-        pairs.select(F.col("course_b").alias("course_id"), F.col("course_a").alias("candidate"),
-                     "shared_viewers"))
-    started = viewers.select("user_id", "course_id").repartition("user_id")
-    scored = lookup_join(started, edges, "course_id", small=is_small(pairs)).select(
-        "user_id", F.col("candidate").alias("course_id"),
-        F.col("shared_viewers").cast("double").alias("score"), F.lit(False).alias("_started"))
-    own = started.select("user_id", "course_id", F.lit(0.0).alias("score"), F.lit(True).alias("_started"))
-    totals = (scored.unionByName(own).groupBy("user_id", "course_id")
-              .agg(F.sum("score").alias("score"), F.max("_started").alias("_started"))
+    spark = viewers.sparkSession
+    path = new_run_path(spark, "coviewing") + "/pairs"
+    pairs.select("course_a", "course_b", "shared_viewers").write.parquet(path)
+    pairs = spark.read.parquet(path)
+    small = is_small(pairs)
+    linked = pairs.select(F.explode(F.array(
+        F.struct(F.col("course_a").alias("course_id"), F.col("course_b").alias("candidate"), "shared_viewers"),
+        F.struct(F.col("course_b").alias("course_id"), F.col("course_a").alias("candidate"), "shared_viewers")
+    )).alias("edge")).select("edge.*", F.lit(False).alias("_started"))
+    # Every course also meets itself, which marks it as started.
+    itself = linked.select("course_id").distinct().select(
+        "course_id", F.col("course_id").alias("candidate"), F.lit(0).cast("long").alias("shared_viewers"),
+        F.lit(True).alias("_started"))
+    edges = linked.unionByName(itself)
+
+    meetings = viewers.groupBy("course_id").agg(F.count(F.lit(1)).alias("users")).join(
+        edges.groupBy("course_id").agg(F.count(F.lit(1)).alias("edges")), "course_id").agg(
+        F.sum(F.col("users") * F.col("edges"))).first()[0] or 0
+    started = viewers.select("user_id", "course_id").repartition(meetings // task_scores + 1, "user_id")
+    totals = (lookup_join(started, edges, "course_id", small=small)
+              .groupBy("user_id", F.col("candidate").alias("course_id"))
+              .agg(F.sum(F.col("shared_viewers").cast("double")).alias("score"), F.max("_started").alias("_started"))
               .where(~F.col("_started")))
     ranked = top_k_per_group(totals, ["user_id"], [F.desc("score"), F.asc("course_id")], k)
     return ranked.select("user_id", "course_id", "score", F.col("rank").cast("int").alias("rank"))

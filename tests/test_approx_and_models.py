@@ -168,3 +168,23 @@ def test_completion_predictor_ranks_completers_first(spark, sf001):
     auc = BinaryClassificationEvaluator(labelCol="completed", rawPredictionCol="probability",
                                         metricName="areaUnderROC").evaluate(held_out)
     assert auc > 0.65
+
+
+def test_recommendations_are_scored_in_bounded_tasks(spark):
+    """More meetings of started with linked courses mean more tasks, not larger ones."""
+    from learnlytics.operators.coviewing import coviewing_pairs, coviewing_recommendations
+
+    started = {user: {user % 5, user % 7, 9} for user in range(40)}
+    viewers = spark.createDataFrame([(u, c) for u, cs in started.items() for c in cs], "user_id long, course_id long")
+    pairs = coviewing_pairs(viewers)
+    shared = {(a, b): sum({a, b} <= cs for cs in started.values()) for a in range(10) for b in range(10) if a != b}
+    expected = set()
+    for user, own in started.items():
+        scores = {c: sum(shared[c, o] for o in own) for c in set(range(10)) - own}
+        best = sorted((-n, c) for c, n in scores.items() if n)[:3]
+        expected |= {(user, c, float(-n), rank) for rank, (n, c) in enumerate(best, 1)}
+    few = coviewing_recommendations(viewers, pairs, k=3)
+    many = coviewing_recommendations(viewers, pairs, k=3, task_scores=20)
+    assert set(map(tuple, few.collect())) == set(map(tuple, many.collect())) == expected
+    assert few.rdd.getNumPartitions() == 1
+    assert many.rdd.getNumPartitions() > 20
