@@ -28,6 +28,7 @@ from learnlytics.functions.engagement import view_time
 from learnlytics.operators.engagement import known_viewer_views, views_with_course
 from learnlytics.operators.relational import is_small, lookup_join, top_k_per_group
 from learnlytics.session import ensure_checkpoint_root
+from learnlytics.sources.sinks import materialize
 
 SEED = 42
 TEST_FRACTION_PERCENT = 20
@@ -71,22 +72,24 @@ def course_recommendations(progress: DataFrame, k: int = 10, rank: int = 12,
 
 def first_view_features(views: DataFrame, chapters: DataFrame, first: int = FIRST_VIEWS) -> DataFrame:
     """Per (course, user): features of the user's first ``first`` timed views of the course,
-    and ``completed`` (every chapter watched, over all views) as the label."""
+    and ``completed`` (every chapter watched, over all views) as the label.
+
+    The views with their read times are written out once, as both parts need them.
+    """
     timed = (known_viewer_views(views)
              .withColumn("viewed_at", view_time("date_and_time"))
              .where(F.col("viewed_at").isNotNull())
              .select("user_id", "chapter_id", "viewed_at"))
     small = is_small(chapters)
-    attached = views_with_course(timed, chapters, small=small)
+    attached = materialize(views.sparkSession, views_with_course(timed, chapters, small=small), "timed_views")
     positions = chapters.select(
         "chapter_id", "course_id",
         F.row_number().over(Window.partitionBy("course_id").orderBy("chapter_id")).alias("position"))
     sizes = chapters.groupBy("course_id").agg(F.count(F.lit(1)).alias("total"))
     with_pos = lookup_join(attached, positions.drop("course_id"), "chapter_id", small=small)
-    earliest = top_k_per_group(
-        with_pos.withColumn("_h", F.xxhash64("viewed_at", "chapter_id")),
-        ["course_id", "user_id"], [F.asc("viewed_at"), F.asc("chapter_id"), F.asc("_h")], first,
-        split_by="_h", buckets=8)
+    # Each task keeps a viewer's first views before the shuffle, so no course or viewer is too large.
+    earliest = top_k_per_group(with_pos, ["course_id", "user_id"],
+                               [F.asc("viewed_at"), F.asc("chapter_id")], first)
     early = earliest.groupBy("course_id", "user_id").agg(
         F.count_distinct("chapter_id").alias("early_chapters"),
         F.min("position").alias("first_position"),
@@ -94,7 +97,7 @@ def first_view_features(views: DataFrame, chapters: DataFrame, first: int = FIRS
         ((F.unix_seconds(F.max("viewed_at")) - F.unix_seconds(F.min("viewed_at"))) / 3600.0)
         .alias("early_span_hours"))
     watched = attached.groupBy("course_id", "user_id").agg(
-        F.count_distinct("chapter_id").alias("watched"))
+        F.size(F.collect_set("chapter_id")).alias("watched"))
     joined = lookup_join(early.join(watched, ["course_id", "user_id"]), sizes, "course_id",
                          small=small)
     return joined.select(
@@ -109,9 +112,13 @@ def first_view_features(views: DataFrame, chapters: DataFrame, first: int = FIRS
 
 def completion_predictor(features: DataFrame) -> DataFrame:
     """Train on the training users, score everyone: course_id, user_id, is_test,
-    completed, probability, prediction."""
+    completed, probability, prediction.
+
+    Training and scoring read the features several times, so they are written out once.
+    """
     inputs = ["early_share", "first_position", "furthest_share", "early_span_hours", "course_size"]
-    data = features.withColumn("is_test", _in_test("user_id"))
+    data = materialize(features.sparkSession, features.withColumn("is_test", _in_test("user_id")),
+                       "completion_features")
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=inputs, outputCol="features"),
         LogisticRegression(labelCol="completed", featuresCol="features", maxIter=50,

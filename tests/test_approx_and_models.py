@@ -188,3 +188,23 @@ def test_recommendations_are_scored_in_bounded_tasks(spark):
     assert set(map(tuple, few.collect())) == set(map(tuple, many.collect())) == expected
     assert few.rdd.getNumPartitions() == 1
     assert many.rdd.getNumPartitions() > 20
+
+
+def test_completion_features_are_computed_once(spark):
+    """Training passes and scoring read stored features instead of deriving them again."""
+    from learnlytics.operators.models import completion_predictor
+
+    derived = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def counted(x):
+        derived.add(1)
+        return float(x)
+
+    rows = spark.range(60).select(
+        F.lit(1).cast("long").alias("course_id"), F.col("id").alias("user_id"),
+        (F.col("id") % 4 / 4).alias("early_share"), F.lit(1.0).alias("first_position"),
+        counted("id").alias("furthest_share"), F.lit(2.0).alias("early_span_hours"),
+        F.lit(4.0).alias("course_size"), (F.col("id") % 4 == 3).cast("double").alias("completed"))
+    assert completion_predictor(rows).count() == 60
+    assert derived.value == 60
