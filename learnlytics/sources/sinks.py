@@ -59,6 +59,8 @@ def read_changelog(spark: SparkSession, path: str) -> DataFrame:
 def latest_revision(changelog: DataFrame, keys: list[str]) -> DataFrame:
     """Fold an upsert changelog: for each key, the row written by the newest batch."""
     values = [c for c in changelog.columns if c not in keys and c != BATCH_COLUMN]
+    if not values:
+        return changelog.select(*keys).distinct()
     latest = (changelog.groupBy(*keys)
               .agg(F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("_row")))
     return latest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values])
@@ -124,6 +126,15 @@ def read_folded(spark: SparkSession, path: str, keys: list[str], measure: str |
                 schema: str | None = None) -> DataFrame:
     """The folded changelog: the newest snapshot plus every later batch, folded by key.
 
+    The arguments after ``measure`` are those of ``read_revisions``.
+    """
+    return _fold(read_revisions(spark, path, upto_batch, snapshot_before, schema), keys, measure)
+
+
+def read_revisions(spark: SparkSession, path: str, upto_batch: int | None = None,
+                   snapshot_before: int | None = None, schema: str | None = None) -> DataFrame:
+    """The newest snapshot of a changelog and the rows of every later batch, not folded.
+
     ``upto_batch`` limits the batches read (a micro-batch reads only its predecessors);
     ``snapshot_before`` ignores snapshots taken at or after that batch. With ``schema``, a
     changelog without any row is an empty table.
@@ -141,4 +152,4 @@ def read_folded(spark: SparkSession, path: str, keys: list[str], measure: str |
         if newest is not None:
             base = usable.where(F.col("upto") == newest).drop("upto")
             rows = base.unionByName(rows.where(F.col(BATCH_COLUMN) > newest))
-    return _fold(rows, keys, measure)
+    return rows

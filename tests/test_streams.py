@@ -124,6 +124,27 @@ def test_compaction_keeps_results(spark, sf0001, scratch_dir):
     assert os.path.isdir(os.path.join(scratch_dir, "scores-2", "scores_compacted"))
 
 
+def test_incremental_scores_keep_each_watched_chapter_once(spark, scratch_dir):
+    """Rewatches and re-sent files add neither rows nor points; scores follow the newest progress."""
+    from learnlytics.streaming import incremental
+
+    landing, state = os.path.join(scratch_dir, "in"), os.path.join(scratch_dir, "state")
+    chapters = spark.createDataFrame([(c, 1) for c in range(4)] + [(c, 2) for c in range(4, 7)],
+                                     "chapter_id long, course_id long")
+    arrivals = [([(1, 0), (1, 1), (2, 4), (None, 5)], {1: 0, 2: 2}),
+                ([(1, 0), (1, 2), (2, 4), (3, 99)], {1: 4, 2: 2}),
+                ([(1, 0), (1, 1), (2, 4)], {1: 4, 2: 2}),
+                ([(1, 3), (2, 5), (2, 6), (3, 4)], {1: 10, 2: 12})]
+    for views, scores in arrivals:
+        _land(spark.createDataFrame([(*v, None) for v in views],
+                                    "user_id long, chapter_id long, date_and_time string"), landing)
+        incremental.course_scores_stream(stream_folder(spark, landing, "chapter_views"), chapters, state,
+                                         compact_every=3)
+        assert dict(map(tuple, incremental.read_course_scores(spark, state).collect())) == scores
+    watched = spark.read.parquet(f"{state}/watched").select("user_id", "chapter_id")
+    assert sorted(map(tuple, watched.collect())) == [(1, 0), (1, 1), (1, 2), (1, 3), (2, 4), (2, 5), (2, 6), (3, 4)]
+
+
 def test_live_window_empties_without_new_rows(spark, scratch_dir):
     """Made-up lines of the next half minute are counted, then fall out of the five-second window."""
     landing, state = os.path.join(scratch_dir, "in"), os.path.join(scratch_dir, "state")
