@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import glob
 import heapq
+import os
 import random
+import tempfile
+import time
 from collections import defaultdict
 
 import pytest
@@ -26,6 +30,17 @@ def decided(spark, source, memory):
     return sorted(map(tuple, rows), key=str)
 
 
+def test_small_state_stores_take_little_disk(spark, scratch_dir):
+    """A store for few digests must not set aside megabytes for logs that it never fills."""
+    began = time.time() - 1
+    write(spark, f"{scratch_dir}/docs", [(i, f"text {i}") for i in range(20)])
+    stream_dedup.follow(spark, f"{scratch_dir}/docs", f"{scratch_dir}/memory")
+    local = spark.conf.get("spark.local.dir", tempfile.gettempdir())
+    logs = [os.stat(f) for f in glob.glob(f"{local}/**/spark-*/**/MANIFEST-*", recursive=True)]
+    sizes = [s.st_blocks * 512 for s in logs if s.st_mtime >= began]
+    assert sizes and max(sizes) < 1_000_000
+
+
 def test_copies_equal_the_window_query(spark, sf0001):
     assert_same_rows(queries.document_copies(spark, sf0001), sf0001, queries.DOCUMENT_COPIES_SQL)
 
