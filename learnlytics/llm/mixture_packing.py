@@ -12,6 +12,7 @@ starts, so every block is laid out on its own.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 import zlib
@@ -35,9 +36,12 @@ BLOCK_TOKENS = 2_000_000
 #: A byte-level tokenizer may be cut before a space that a word follows.
 _CUT = re.compile(r" (?=\S)")
 _LOOSE_SPACE = re.compile(r" (?!\S)")
-#: Letters of the Latin blocks and marks after them: a word's own piece, and the marks' piece.
-_MARKS = ".,;:!?"
-_LAST_LATIN = "\u024f"
+#: Characters up to the Latin blocks, by kind, and the pieces that a byte-level tokenizer merges within.
+_LETTER, _NUMBER, _BLANK = "A-Za-zªµºÀ-ÖØ-öø-\u024f", "0-9²³¹¼-¾", "\t-\r \x85\xa0"
+_PIECE = re.compile(f"'(?:[sdmt]|ll|ve|re)| ?[{_LETTER}]+| ?[{_NUMBER}]+| ?[^{_BLANK}{_LETTER}{_NUMBER}]+"
+                    f"|[{_BLANK}]+(?![^{_BLANK}])|[{_BLANK}]+")
+_LATIN_WORD = re.compile("[\0-\x1f!-\u024f]+")
+_BORDER = "\uffff"
 
 
 def chunks(text: str) -> list[str]:
@@ -52,49 +56,53 @@ def chunks(text: str) -> list[str]:
 
 
 def _byte_letters() -> dict[int, str]:
-    """The letter that a byte-level vocabulary writes for each byte: itself where it is visible."""
+    """How a byte-level vocabulary writes Latin characters: a letter for each byte, itself where it is visible."""
     visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
     hidden = [b for b in range(256) if b not in visible]
-    return {b: chr(b) for b in visible} | {b: chr(256 + i) for i, b in enumerate(hidden)}
+    letters = {b: chr(b) for b in visible} | {b: chr(256 + i) for i, b in enumerate(hidden)}
+    return {c: "".join(letters[b] for b in chr(c).encode()) for c in range(0x250)}
 
 
 class ByteTokenizer:
     """Ids of texts by a byte-level BPE tokenizer, special tokens in the text included."""
 
     def __init__(self, path: str):
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, models
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         self._tokenizer = Tokenizer.from_file(path)
         special = [re.escape(t.content) for t in self._tokenizer.get_added_tokens_decoder().values()]
         self._special = re.compile(f"({'|'.join(special)})") if special else None
         self._letters = _byte_letters()
+        with open(path, encoding="utf-8") as file:
+            model = json.load(file)["model"]
+        # Pieces are merged once each, so the vocabulary's own memory of them would only cost time.
+        self._merges = models.BPE(model["vocab"], [tuple(m) if isinstance(m, list) else tuple(m.split(" "))
+                                                   for m in model["merges"]],
+                                  cache_capacity=0, ignore_merges=model.get("ignore_merges", False))
         self._encoder = ChunkEncoder(self._encode_new)
 
-    def _merge(self, text: str) -> list[int]:
-        letters = text.encode().decode("latin1").translate(self._letters)
-        return [token.id for token in self._tokenizer.model.tokenize(letters)]
-
-    def _encode_new(self, parts: list[str]) -> list[list[int]]:
-        """Plain words, with or without marks, go straight to the vocabulary's merges."""
-        out, words, others = [], {}, []
-        for i, part in enumerate(parts):
-            word = part.rstrip(_MARKS)
-            if word.isalpha() and max(word) <= _LAST_LATIN:
-                ids = []
-                for piece in (" " + word, part[len(word):]):
-                    if piece not in words:
-                        words[piece] = self._merge(piece) if piece else []
-                    ids += words[piece]
-                out.append(ids)
+    def _encode_latin(self, words: list[str]) -> list[list[int]]:
+        """Ids of words with a space before each and none inside."""
+        pieces = _BORDER.join(_PIECE.findall(" " + " ".join(words))).translate(self._letters).split(_BORDER)
+        ids = {piece: [token.id for token in self._merges.tokenize(piece)] for piece in set(pieces)}
+        space, out = self._letters[ord(" ")], []
+        for piece in pieces:
+            if piece[0] == space:
+                out.append(ids[piece])
             else:
-                out.append([])
-                others.append(i)
-        texts = [parts[i][1:] if parts[i][:1] == " " else " " + parts[i] for i in others]
-        for i, found in zip(others, self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
-            out[i] = found.ids
+                out[-1] = out[-1] + ids[piece]
         return out
 
+    def _encode_new(self, parts: list[str]) -> list[list[int]]:
+        """Latin words go straight to the vocabulary's merges."""
+        latin = [part for part in parts if _LATIN_WORD.fullmatch(part)]
+        found = dict(zip(latin, self._encode_latin(latin))) if latin else {}
+        others = [part for part in parts if part not in found]
+        texts = [part[1:] if part[:1] == " " else " " + part for part in others]
+        found.update(zip(others, (x.ids for x in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False))))
+        return [found[part] for part in parts]
+
     def _chunks(self, text: str) -> list[str]:
         if self._special is None or not self._special.search(text):
             return chunks(text)
@@ -102,9 +110,7 @@ class ByteTokenizer:
                 for chunk in ([" " + part] if self._special.fullmatch(part) else chunks(part))]
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        chunked = [self._chunks(text) for text in texts]
-        self._encoder.learn(chunked)
-        return [self._encoder.ids(c) for c in chunked]
+        return self._encoder.encode([self._chunks(text) for text in texts])
 
 
 def pack_ids(ids: np.ndarray) -> bytes:

@@ -130,8 +130,7 @@ class PieceCodec:
     def encode(self, texts: list[str]) -> tuple[list[np.ndarray], list[int]]:
         """Ids of each text, and how many of its words differ from sentencepiece's."""
         chunked = [self._chunks(t) for t in texts]
-        self._encoder.learn(chunked)
-        return ([self._encoder.ids(c) for c in chunked],
+        return (self._encoder.encode(chunked),
                 [sum(map(self.differing.__contains__, c)) if self.differing else 0 for c in chunked])
 
     def decode(self, ids: np.ndarray) -> str:

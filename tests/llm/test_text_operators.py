@@ -229,6 +229,33 @@ def test_packed_pieces_give_the_documents_back(spark, odd):
     assert mixture_packing.pack_documents(docs.limit(0), path).count() == 0
 
 
+def test_latin_words_are_merged_without_splitting_texts_anew():
+    """Made-up words with every Latin character, marks and line breaks have the tokenizer's own ids."""
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    whole, encoder, slow = Tokenizer.from_file(path), mixture_packing.ByteTokenizer(path), []
+
+    class Recorder:
+        def encode_batch_fast(self, texts, **options):
+            slow.extend(texts)
+            return whole.encode_batch_fast(texts, **options)
+
+    encoder._tokenizer = Recorder()
+    texts = [f"First a{c}1{c}.{c}\n{c}{c}b it's{c} {c}x end.\n\nNext***" for c in map(chr, range(0x250))]
+    assert [x.tolist() for x in encoder.encode(texts)] == [
+        x.ids for x in whole.encode_batch(texts, add_special_tokens=False)]
+    assert all(text == "First" or " " in text.strip(" ") or "  " in text for text in slow)
+
+
+def test_chunks_are_encoded_once_until_forgotten():
+    asked = []
+    encoder = chunk_encoder.ChunkEncoder(lambda new: asked.extend(new) or [[len(c)] * len(c) for c in new], keep=3)
+    for texts in ([["a", "bb", "a"], [], ["bb", ""]], [["bb", "ccc"]], [["dddd", "bb"]], [["a", "ccc"]]):
+        assert [x.tolist() for x in encoder.encode(texts)] == [[len(c) for c in t for _ in c] for t in texts]
+    assert asked.count("bb") == 1 and asked.count("a") == 2
+
+
 def test_pieces_equal_sentencepiece(spark, odd):
     import sentencepiece
 
