course_scores_incremental: merge the progress of each batch once

Symptom: From the second batch on, the progress of all viewers was read and merged twice for every batch.
Evidence: The stages that read, shuffle and merge earlier progress ran two times per batch. Writing the progress table made Spark drop the cached merge, because it was computed from that same table, so the score changes computed it again.
Fix: The score changes are written first, while the merge is cached, and the progress table last.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1773 -> 1078 s, shuffle 4.23 -> 3.45 GB, spill 0.00 -> 0.00 GB, read 4.78 -> 4.30 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 9336 -> 6232 s, shuffle 23.11 -> 18.09 GB, spill 4.46 -> 4.47 GB, read 28.49 -> 25.68 GB, longest task 102 -> 67 s, peak JVM execution memory of a task 1342 -> 1342 MB; with hot keys, at 1 GB of input CPU 1022 -> 1064 s, shuffle 3.30 -> 2.63 GB, spill 0.00 -> 0.00 GB, read 4.31 -> 3.89 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -105,10 +105,11 @@ def course_scores_stream(views: DataFrame, chapters: DataFrame, location: str,
         merged = merge_progress(written.where(F.col(BATCH_COLUMN) == batch_id),
                                 _earlier(spark, progress_path, batch_id), totals, inclusive,
                                 small_totals=small).persist()
-        write_batch_partition(merged.drop("old_points"), progress_path, batch_id)
         changes = merged.groupBy("course_id").agg(
             F.sum(F.col("points") - F.col("old_points")).cast("long").alias("score"))
         write_batch_partition(changes, scores_path, batch_id)
+        # Last: writing to a table makes Spark drop what it has cached from reading that table.
+        write_batch_partition(merged.drop("old_points"), progress_path, batch_id)
         merged.unpersist()
         if compact_every and batch_id % compact_every == compact_every - 1:
             compact_changelog(spark, watched_path, WATCHED_KEYS, batch_id)

@@ -145,6 +145,31 @@ def test_incremental_scores_keep_each_watched_chapter_once(spark, scratch_dir):
     assert sorted(map(tuple, watched.collect())) == [(1, 0), (1, 1), (1, 2), (1, 3), (2, 4), (2, 5), (2, 6), (3, 4)]
 
 
+def test_incremental_scores_merge_each_batch_once(spark, scratch_dir):
+    """A later batch reads the catalogue as often as the first: its progress is not computed again."""
+    from learnlytics.streaming import incremental
+
+    landing, state = os.path.join(scratch_dir, "in"), os.path.join(scratch_dir, "state")
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(course_id):
+        read.add(1)
+        return course_id
+
+    chapters = spark.createDataFrame([(c, 1) for c in range(4)], "chapter_id long, course_id long").withColumn(
+        "course_id", F.udf(counted, "long")("course_id"))
+    reads, scores = [], []
+    for views in ([(1, 0), (1, 1), (2, 0)], [(1, 2), (2, 0), (3, 3)]):
+        _land(spark.createDataFrame([(*v, None) for v in views],
+                                    "user_id long, chapter_id long, date_and_time string"), landing)
+        before = read.value
+        incremental.course_scores_stream(stream_folder(spark, landing, "chapter_views"), chapters, state)
+        reads.append(read.value - before)
+        scores.append(dict(map(tuple, incremental.read_course_scores(spark, state).collect())))
+    assert scores == [{1: 0}, {1: 4}]
+    assert reads[1] == reads[0] > 0
+
+
 def test_live_window_empties_without_new_rows(spark, scratch_dir):
     """Made-up lines of the next half minute are counted, then fall out of the five-second window."""
     landing, state = os.path.join(scratch_dir, "in"), os.path.join(scratch_dir, "state")
