stream_course_leaderboard: share the shuffles of the ranking

Symptom: Ranking the sliding windows shuffled many times the size of the view records.
Evidence: The pane counts were read from the stream's state 12 times, because Spark cannot see that two reads of that state are equal, and so shuffled the changes of every count 6 times. The hour of a change was computed anew after each step, so the next step shuffled all rows again.
Fix: The pane counts are stored as a table and ranked from there, which lets Spark reuse one shuffle for all uses. The hour is kept as a column, so later steps per course and hour keep their rows in place. The pruning limit of an hour comes from a window instead of a join.
Effect: at 1 GB of input CPU 826 -> 392 s, shuffle 1.23 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.12 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 102 -> 110 MB; at 6 GB of input CPU 954 -> 513 s, shuffle 1.92 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.50 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 134 -> 134 MB; with hot keys, at 1 GB of input CPU 813 -> 416 s, shuffle 1.23 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.12 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 102 -> 110 MB.

@@ -157,10 +157,14 @@ def blocked_running(df: DataFrame, partition: Sequence[str], order: str, value:
     its running value inside its block. Rows with equal ``order`` in a partition are
     combined in an arbitrary order, so ``order`` should be unique there. With
     ``include_current=False`` a row's own value is left out (NULL when nothing precedes).
+
+    When ``df`` already has the blocks as ``_block``, they are used and kept, and the result
+    stays partitioned by ``partition`` and ``_block``: later steps per block shuffle nothing.
     """
+    has_block = "_block" in df.columns
     agg = {"sum": F.sum, "max": F.max}[how]
     block = F.floor(F.col(order) / int(block_size)).cast("long")
-    with_block = df.withColumn("_block", block)
+    with_block = df if has_block else df.withColumn("_block", block)
     per_block = with_block.groupBy(*partition, "_block").agg(agg(value).alias("_block_agg"))
     earlier = Window.partitionBy(*partition).orderBy("_block").rowsBetween(
         Window.unboundedPreceding, -1)
@@ -175,4 +179,5 @@ def blocked_running(df: DataFrame, partition: Sequence[str], order: str, value:
             F.coalesce(F.col("_within"), F.lit(0)) + F.coalesce(F.col("_carry"), F.lit(0)))
     else:
         combined = F.greatest(F.col("_within"), F.col("_carry"))
-    return joined.withColumn(name, combined).drop("_block", "_within", "_carry")
+    running = joined.withColumn(name, combined).drop("_within", "_carry")
+    return running if has_block else running.drop("_block")

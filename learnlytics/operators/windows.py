@@ -80,7 +80,8 @@ def _stretches(panes: DataFrame, key: str, size: int, slide: int, measure: str)
     """Constant stretches of each key's window sum: key, _block, e, _next, _value > 0.
 
     The sum holds ``_value`` for window ends in ``[e, _next)``; every stretch lies inside
-    one block of ``size`` seconds of window ends (``_block``).
+    one block of ``size`` seconds of window ends (``_block``). The result is partitioned by key
+    and block.
     """
     p = _seconds(F.col("pane_start"))
     changes = panes.select(
@@ -95,13 +96,16 @@ def _stretches(panes: DataFrame, key: str, size: int, slide: int, measure: str)
                .select(F.col(key), F.explode(F.array(*[
                    ((F.col("_b") + i) * size).alias("e") for i in (0, 1, 2)])).alias("e"))
                .withColumn("d", F.lit(0).cast("long")))
-    points = changes.unionByName(markers).groupBy(key, "e").agg(F.sum("d").alias("d"))
+    # Without the filter, the joins that follow add it to some uses of these rows only, and
+    # Spark shuffles them once for each use.
+    points = (changes.unionByName(markers)
+              .withColumn("_block", F.floor(F.col("e") / size).cast("long"))
+              .where(F.col("_block").isNotNull())
+              .groupBy(key, "_block", "e").agg(F.sum("d").alias("d")))
     running = blocked_running(points, [key], "e", "d", how="sum", block_size=size,
                               name="_value")
-    block = F.floor(F.col("e") / size).cast("long")
-    next_point = F.lead("e").over(Window.partitionBy(key, block).orderBy("e"))
-    return (running.withColumn("_block", block)
-            .withColumn("_next", F.coalesce(next_point, (F.col("_block") + 1) * size))
+    next_point = F.lead("e").over(Window.partitionBy(key, "_block").orderBy("e"))
+    return (running.withColumn("_next", F.coalesce(next_point, (F.col("_block") + 1) * size))
             .where(F.col("_value") > 0))
 
 
@@ -125,23 +129,22 @@ def sliding_top_k(panes: DataFrame, key: str, size_seconds: int, slide_seconds:
     ends: if ``L`` is the ``k``-th largest lowest sum of any key over the block, at least
     ``k`` keys reach ``L`` at every window end of the block, so a key whose highest sum
     in the block stays below ``L`` never ranks there. With skewed popularity most keys
-    drop out before their per-second rows are made.
+    drop out before their per-second rows are made. A NULL key never ranks.
     """
     size, slide = int(size_seconds), int(slide_seconds)
     if size % slide:
         raise ValueError("the window size must be a multiple of the slide")
-    stretches = _stretches(panes, key, size, slide, measure)
+    stretches = _stretches(panes.where(F.col(key).isNotNull()), key, size, slide, measure)
     per_key = stretches.groupBy("_block", key).agg(
         F.max("_value").alias("_high"),
         F.min("_value").alias("_low_seen"),
         F.sum(F.col("_next") - F.col("e")).alias("_covered"))
     # A key not positive over the whole block has a lowest sum of 0.
     low = F.when(F.col("_covered") >= size, F.col("_low_seen")).otherwise(F.lit(0))
-    by_low = Window.partitionBy("_block").orderBy(F.desc("_low"), F.asc(key))
-    floors = (per_key.withColumn("_low", low)
-              .withColumn("_r", F.row_number().over(by_low))
-              .where(F.col("_r") == int(k)).select("_block", F.col("_low").alias("_floor")))
-    keep = (per_key.join(floors, "_block", "left")
+    by_low = (Window.partitionBy("_block").orderBy(F.desc("_low"))
+              .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    keep = (per_key.withColumn("_low", low)
+            .withColumn("_floor", F.nth_value("_low", int(k)).over(by_low))
             .where(F.col("_floor").isNull() | (F.col("_high") >= F.col("_floor")))
             .select("_block", key))
     pruned = stretches.join(keep, ["_block", key], "left_semi")

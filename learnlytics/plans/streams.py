@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from learnlytics.operators.views import hourly_changes
 from learnlytics.operators.windows import sliding_counts, sliding_top_k
 from learnlytics.session import new_run_path
+from learnlytics.sources.sinks import materialize
 from learnlytics.sources.streams import stream_table
 from learnlytics.streaming import jobs as S
 from learnlytics.streaming.state import count_in_state, counts_in_state, publish_windows
@@ -71,6 +72,8 @@ def stream_course_leaderboard(spark: SparkSession, data_dir: str, location: str
     views = S.decode_view_events(stream_table(spark, data_dir, "view_records"))
     panes = _panes(views, where, "course_name", "timestamp", BOARD_SLIDE_SECONDS, BOARD_WINDOW_SECONDS, trigger,
                    BOARD_SIZE)
+    # Ranking goes over the panes several times; from a table, Spark shares these steps, from the state it cannot.
+    panes = materialize(spark, panes, "course_view_panes")
     return sliding_top_k(panes, "course_name", BOARD_WINDOW_SECONDS, BOARD_SLIDE_SECONDS,
                          BOARD_SIZE)
 

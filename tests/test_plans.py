@@ -79,3 +79,20 @@ def test_aggregate_reports_scan_their_table_once(spark, sf001):
         plan = _plan(job(spark, sf001))
         assert plan.count("Scan parquet") == tables, job.__name__
         assert plan.count(fact) == 1, job.__name__
+
+
+def test_leaderboard_ranking_shuffles_its_panes_once(spark, scratch_dir):
+    from learnlytics.operators.windows import sliding_top_k
+
+    (spark.range(100).selectExpr("concat('c', id % 5) AS key", "timestamp_seconds(id * 60) AS pane_start", "id AS count")
+     .write.parquet(f"{scratch_dir}/panes"))
+    adaptive = "spark.sql.adaptive.enabled"
+    before = spark.conf.get(adaptive)
+    spark.conf.set(adaptive, "false")  # so that the plan shows what is shared before it runs
+    try:
+        plan = _plan(sliding_top_k(spark.read.parquet(f"{scratch_dir}/panes"), "key", 3600, 1, 3))
+    finally:
+        spark.conf.set(adaptive, before)
+    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning(key" in line and "Reused" not in line]
+    # The distinct hours of each key, the changes, and these and their carried sums by key and hour.
+    assert len(shuffles) <= 5

@@ -91,3 +91,17 @@ def test_pruned_top_k_equals_full_ranking(spark, seed, k):
     full = rank_windows(sliding_counts(panes, "key", 60, 1, keep_block=True), "key", k)
     pruned = sliding_top_k(panes, "key", 60, 1, k)
     assert sorted(map(tuple, pruned.collect())) == sorted(map(tuple, full.collect()))
+
+
+def test_top_k_of_panes_without_key_or_time(spark):
+    """Panes without a key or a start never rank and leave the ranks of the others alone; repeated panes add up."""
+    from learnlytics.operators.windows import rank_windows, sliding_top_k
+
+    t0 = dt.datetime(2026, 3, 2)
+    rows = [(f"c{i % 3}", t0 + dt.timedelta(seconds=7 * i), 1 + i % 4) for i in range(40)]
+    schema = "key string, pane_start timestamp, count long"
+    odd = spark.createDataFrame([*rows, *rows[:5], (None, t0, 1), ("c0", None, 9), (None, None, 9)], schema)
+    clean = spark.createDataFrame([*rows, *rows[:5]], schema)
+    expected = rank_windows(sliding_counts(clean, "key", 60, 1, keep_block=True), "key", 2)
+    assert sorted(map(tuple, sliding_top_k(odd, "key", 60, 1, 2).collect())) == sorted(map(tuple, expected.collect()))
+    assert sliding_top_k(clean.limit(0), "key", 60, 1, 2).count() == 0
